@@ -1,0 +1,53 @@
+"""Working data of a run: its place on shared storage, and small tables held in Python."""
+
+import tempfile
+import uuid
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
+
+    Only a single-machine session without that setting gets a temporary folder instead.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="feedwarden-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path on shared storage that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and keep it on shared storage, where it outlives any executor."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that has to be small. More than `limit` is an error, never a cut."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"There are more than {limit} {what}")
+    return rows
+
+
+def local_table(
+    spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType
+) -> DataFrame:
+    """A table of a few local records, nested ones included, that needs no Python workers."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
