@@ -22,6 +22,15 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value as a generated column, for one that is costly and is filtered or joined on later.
+
+    Spark pushes a filter down by copying the expressions behind it, even from an aggregate's few
+    rows to all its input. It can't push one past the generator that makes the column.
+    """
+    return F.explode(F.array(value))
+
+
 def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite. Spark orders NaN above infinity."""
     return F.when(F.abs(number) < float("inf"), number)

@@ -6,29 +6,27 @@ from pyspark.sql import functions as F
 _FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
-def raw_fields(record: Column) -> Column:
-    """All fields of a record, however many, each still in its quotes if it has any.
+def split_fields(record: Column) -> Column:
+    """The text of all fields of a record, however many, without their quotes.
 
     Unlike ``from_csv`` this needs no schema, so it shows surplus and missing fields.
     """
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(
+        F.split(record, ",")
+    )
 
 
-def unquoted(field: Column) -> Column:
-    """The text that a raw field stands for."""
+def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """The value of a raw field: its text, or null if it is empty, quoted or not."""
-    return F.when(~field.isin("", '""'), unquoted(field))
-
-
-def header_names(record: Column) -> Column:
-    """The column names in a header record."""
-    return F.transform(raw_fields(record), unquoted)
+def field_count(record: Column) -> Column:
+    """The number of `split_fields`, without the cost of splitting."""
+    quote_aware = F.regexp_count(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), quote_aware).otherwise(commas + 1)
 
 
 def places_in(header: Column, names: Column) -> Column:

@@ -1,18 +1,50 @@
-"""Tests on raw lines of JSON."""
+"""Expressions on raw lines of JSON."""
+
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Spark's reader accepts single quotes and NaN unless told otherwise; JSON has neither.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that no line can know, so none can imitate the text that `whole_object` puts around it.
+_MARK = uuid.uuid4().hex
 
-def is_json_object(line: Column) -> Column:
-    """Whether the whole line is exactly one well-formed JSON object.
+# A key around its end (groups 1 and 2), the quotes of a text value (3 and 4), or digits.
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_KEY_OR_LITERAL = rf'("{_STRING_BODY})("\s*+:)|("){_STRING_BODY}(")|[1-9][0-9]*+'
+
+
+def whole_object(line: Column, schema: StructType) -> Column:
+    """The line parsed for `object_of`.
 
     Spark stops reading after the first value, so ``{} junk`` would pass. Placing the line in a
-    list, ahead of a null, makes the parser account for every character of it.
+    list, ahead of an end mark, makes the parser account for every character of it.
+    """
+    marked = StructType([*schema]).add(_MARK, "boolean")
+    wrapper = StructType().add(_MARK, ArrayType(marked)).add("fault", "string")
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), line, F.lit(f',{{"{_MARK}":true}}]}}'))
+    return F.from_json(wrapped, wrapper, STRICT_JSON | {"columnNameOfCorruptRecord": "fault"})
+
+
+def object_of(parsed: Column) -> Column:
+    """From `whole_object`: the fields, if the line is one JSON object and all its values fit."""
+    listed = parsed[_MARK]
+    return F.when(parsed["fault"].isNull() & F.get(listed, 1)[_MARK], F.get(listed, 0))
+
+
+def is_json_object(line: Column) -> Column:
+    """Whether the whole line is exactly one well-formed JSON object."""
+    parsed = F.array(whole_object(line, StructType()))
+    return F.exists(parsed, lambda outcome: object_of(outcome).isNotNull())
+
+
+def shape(line: Column) -> Column:
+    """The line with its text values emptied and its digits zeroed: ``{"a":"","b":[0.0]}``.
+
+    Keys and types stay, and so does every fault. Lines of one layout have few shapes between them.
     """
-    listed = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), "array<struct<>>", STRICT_JSON)
-    object_then_null = F.array(F.struct(), F.lit(None))
-    return line.rlike(r"(?s)\A.*\}[ \t\r\n]*\z") & listed.eqNullSafe(object_then_null)
+    marked = F.regexp_replace(line, _KEY_OR_LITERAL, r"$1$3\0$2$4")
+    return F.replace(marked, F.lit('0"'), F.lit('"'))

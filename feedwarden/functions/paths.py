@@ -19,8 +19,8 @@ def batch_number(path: Column, *formats: str) -> Column:
     delivery format).
     """
     endings = "|".join(formats or DELIVERY_FORMATS)
-    digits = F.regexp_extract(path, rf"([0-9]++)\.(?:{endings})\z", 1)
-    return digits.try_cast("bigint")
+    name = F.substring_index(path, "/", -1)
+    return F.regexp_extract(name, rf"([0-9]++)\.(?:{endings})\z", 1).try_cast("bigint")
 
 
 def decoded_uri(uri: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwarden.functions.columns import column, finite, quoted
+from feedwarden.functions.columns import column, evaluated_once, finite, quoted
 from feedwarden.functions.paths import batch_number
 from feedwarden.functions.sketches import estimate_sql, sketch_sql
 from feedwarden.operators.ordering import Running, running
@@ -13,8 +13,8 @@ from feedwarden.sources.workspace import materialize
 
 def with_batch(df: DataFrame, file_format: str) -> DataFrame:
     """The rows whose ``file_name`` is a numbered file of this format, with its ``batch``."""
-    numbered = df.withColumn("batch", batch_number(F.col("file_name"), file_format))
-    return numbered.where("batch IS NOT NULL")
+    number = evaluated_once(batch_number(F.col("file_name"), file_format))
+    return df.withColumn("batch", number).where("batch IS NOT NULL")
 
 
 def cumulative_metrics(records: DataFrame, amount: str, key: str) -> DataFrame:

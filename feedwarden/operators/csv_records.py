@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
-from feedwarden.functions.columns import constant, quoted
-from feedwarden.functions.csv_text import field_value, header_names, places_in, raw_fields
+from feedwarden.functions.columns import constant, evaluated_once, quoted
+from feedwarden.functions.csv_text import field_count, places_in, split_fields
 from feedwarden.functions.parsing import SCIENTIFIC_DECIMAL, WHOLE_NUMBER, parse_as
 from feedwarden.operators.batches import with_batch
 from feedwarden.operators.joins import lookup_join
@@ -25,12 +25,12 @@ _TYPES = ("int", "bigint", "double", "timestamp", "string")
 
 
 def _headers(records: DataFrame) -> DataFrame:
-    names = header_names(F.col("record_text"))
+    names = split_fields(F.col("record_text"))
     return records.where("record_no = 0").select(*FILE_KEY, names.alias("header"))
 
 
 def _bodies(records: DataFrame) -> DataFrame:
-    return records.where("record_no != 0").withColumn("_fields", raw_fields(F.col("record_text")))
+    return records.where("record_no != 0").withColumn("_fields", split_fields(F.col("record_text")))
 
 
 def _with_values(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -39,16 +39,13 @@ def _with_values(records: DataFrame, names: Sequence[str]) -> DataFrame:
     layouts = _headers(records).select(
         *FILE_KEY, F.size("header").alias("_width"), places.alias("_places")
     )
-    values = [f"_value_{no}" for no in range(len(names))]
-    picked = lookup_join(_bodies(records), layouts, FILE_KEY).selectExpr(
-        "*", *(f"get(_fields, _places[{no}]) AS {value}" for no, value in enumerate(values))
-    )
-    return picked.withColumns({value: field_value(F.col(value)) for value in values})
+    values = (f"get(_fields, _places[{no}]) AS _value_{no}" for no in range(len(names)))
+    return lookup_join(_bodies(records), layouts, FILE_KEY).selectExpr("*", *values)
 
 
 def select_by_header(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each record's key and its text under each of `names`; null if that is empty or absent."""
-    renamed = (f"_value_{no} AS {quoted(name)}" for no, name in enumerate(names))
+    renamed = (f"nullif(_value_{no}, '') AS {quoted(name)}" for no, name in enumerate(names))
     return _with_values(records, names).selectExpr(*RECORD_KEY, *renamed)
 
 
@@ -61,23 +58,17 @@ def bad_records(records: DataFrame, schema: StructType) -> DataFrame:
     reason = F.when(F.size("_fields") != F.col("_width"), "field_count")
     for no, field in enumerate(typed):
         text = F.col(f"_value_{no}")
-        reason = reason.when(text.isNotNull() & parse_as(text, field.dataType).isNull(), field.name)
-    judged = _with_values(records, [field.name for field in typed])
-    return judged.select(*RECORD_KEY, _if_present(reason).alias("reason"), "record_text")
-
-
-def _if_present(value: Column) -> Column:
-    """The value, dropping rows where it is null.
-
-    A filter would be pushed below the projections that split the record, and would then split it
-    again for every field it mentions.
-    """
-    return F.explode(F.array_compact(F.array(value)))
+        reason = reason.when((text != "") & parse_as(text, field.dataType).isNull(), field.name)
+    judged = _with_values(records, [field.name for field in typed]).select(
+        *RECORD_KEY, evaluated_once(reason).alias("reason"), "record_text"
+    )
+    return judged.where("reason IS NOT NULL")
 
 
 def header_drift(records: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Per file, how its header differs from `expected` and how many records are ragged."""
-    widths = _bodies(records).groupBy(*FILE_KEY, F.size("_fields").alias("width")).count()
+    width = field_count(F.col("record_text")).alias("width")
+    widths = _bodies(records).groupBy(*FILE_KEY, width).count()
     files = (
         _headers(records)
         .join(widths, list(FILE_KEY), "left")
@@ -101,11 +92,12 @@ def header_drift(records: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def infer_batch_types(records: DataFrame) -> DataFrame:
     """Per batch and column, the narrowest type that fits all values, and the type before that."""
+    # Most records of a file have the same list of types, so few lists are left to explode.
     values = (
         _bodies(records)
-        .select(*FILE_KEY, F.posexplode("_fields").alias("place", "field"))
-        .select(*FILE_KEY, "place", field_value(F.col("field")).alias("text"))
-        .select(*FILE_KEY, "place", _narrowest_type(F.col("text")).alias("type_no"))
+        .select(*FILE_KEY, F.transform("_fields", _narrowest_type).alias("types"))
+        .distinct()
+        .select(*FILE_KEY, F.posexplode("types").alias("place", "type_no"))
     )
     columns = with_batch(_headers(records), "csv").select(
         *FILE_KEY, "batch", F.posexplode("header").alias("place", "column_name")
@@ -114,7 +106,7 @@ def infer_batch_types(records: DataFrame) -> DataFrame:
     holds_all = (widest <= _TYPES.index("double")) | (narrowest == widest)
     data_type = F.when(holds_all, constant(_TYPES, "array<string>")[widest]).otherwise("string")
     types = (
-        columns.join(values.distinct(), [*FILE_KEY, "place"], "left")
+        columns.join(values, [*FILE_KEY, "place"], "left")
         .groupBy(*BATCH_KEY, "column_name")
         .agg(data_type.alias("data_type"))
     )
@@ -123,16 +115,18 @@ def infer_batch_types(records: DataFrame) -> DataFrame:
 
 
 def _narrowest_type(text: Column) -> Column:
-    """The place in `_TYPES` of the first type that the text fits; null for null."""
+    """The place in `_TYPES` of the first type that the text fits; null for empty text."""
     whole = (
-        F.when(text.try_cast("int").isNotNull(), _TYPES.index("int"))
+        F.when(text.try_cast("bigint").between(-(2**31), 2**31 - 1), _TYPES.index("int"))
         .when(text.try_cast("bigint").isNotNull(), _TYPES.index("bigint"))
         .otherwise(_TYPES.index("double"))
     )
     return (
-        F.when(~F.ascii(text).between(ord("-"), ord("9")), _TYPES.index("string"))
+        F.when(text == "", None)
+        # What starts with neither a minus nor a digit needs no pattern tried on it.
+        .when(~text.between("-", ":"), _TYPES.index("string"))
         .when(text.rlike(WHOLE_NUMBER), whole)
         .when(text.rlike(SCIENTIFIC_DECIMAL), _TYPES.index("double"))
         .when(parse_as(text, TimestampType()).isNotNull(), _TYPES.index("timestamp"))
-        .when(text.isNotNull(), _TYPES.index("string"))
+        .otherwise(_TYPES.index("string"))
     )

@@ -39,10 +39,14 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), on, how)
 
     hot_keys = F.broadcast(materialize(_hot_keys(rows, on)))
+    # The hint stops Spark from broadcasting, on a mere estimate, what was just measured too large.
+    shuffled_lookup = lookup.hint("merge")
+    if hot_keys.isEmpty():
+        return rows.join(shuffled_lookup, on, how)
     is_hot = F.struct(*on) == F.col("_hot_key")
     hot_lookup = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
     hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, on, how)
-    rest = rows.join(hot_keys, is_hot, "left_anti").join(lookup.hint("merge"), on, how)
+    rest = rows.join(hot_keys, is_hot, "left_anti").join(shuffled_lookup, on, how)
     return hot.unionByName(rest)
 
 

@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField, StructType
 
-from feedwarden.functions.json_text import STRICT_JSON, is_json_object
+from feedwarden.functions.columns import evaluated_once, quoted
+from feedwarden.functions.json_text import (
+    STRICT_JSON,
+    is_json_object,
+    object_of,
+    shape,
+    whole_object,
+)
 from feedwarden.functions.text import has_no_content
 from feedwarden.sources.workspace import materialize
 
-# A JSON string that is a key (group 1), or else the two quotes of one that is a value.
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_KEY_OR_TEXT = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 _LEVELS_PER_PASS = 4
 
 
@@ -29,27 +33,37 @@ def parse_objects(
     An absent key gives null, and so does a value that doesn't fit its field; the line's other
     values stay. Of a repeated key the last value counts.
     """
-    flagged = StructType([*schema, StructField("_misfit", StringType())])
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    options = STRICT_JSON | {"columnNameOfCorruptRecord": "_misfit"}
-    parsed = (
-        lines.where(is_json_object(F.col(text)))
-        .select(*keep, F.from_json(text, flagged, options).alias("_typed"))
-        .withColumn("_written", F.from_json("_typed._misfit", as_text, STRICT_JSON))
+    line = F.col(text)
+    parsed = lines.select(*keep, text, evaluated_once(whole_object(line, schema)).alias("_parsed"))
+    # Nearly all lines are settled by that one parse. Only the others are read again.
+    fields = F.coalesce(
+        object_of(F.col("_parsed")), F.when(is_json_object(line), _fitting_fields(line, schema))
+    )
+    objects = parsed.select(*keep, evaluated_once(fields).alias("_fields"))
+    return objects.where("_fields IS NOT NULL").selectExpr(
+        *keep, *(f"_fields.{quoted(name)}" for name in schema.names)
     )
-    return parsed.select(*keep, *map(_last_value, schema))
 
 
-def _last_value(field: StructField) -> Column:
-    """Where the last value of a key doesn't fit, Spark falls back on an earlier one. Undo that.
+def _fitting_fields(line: Column, schema: StructType) -> Column:
+    """The fields of an object in which some values don't fit.
 
-    Only lines with such a misfit are parsed a second time, as text.
+    Where the last value of a repeated key doesn't fit, Spark falls back on an earlier one.
+    Comparing with the last value as it is written undoes that.
     """
-    value, written = F.col("_typed")[field.name], F.col("_written")
-    if isinstance(field.dataType, (NumericType, BooleanType)):
-        is_last = written.isNull() | (written[field.name].try_cast(field.dataType) == value)
-        value = F.when(is_last, value)
-    return value.alias(field.name)
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+
+    def last_value(field: StructField, typed: Column, written: Column) -> Column:
+        value = typed[field.name]
+        if isinstance(field.dataType, (NumericType, BooleanType)):
+            value = F.when(written[field.name].try_cast(field.dataType) == value, value)
+        return value.alias(field.name)
+
+    return F.zip_with(
+        F.array(F.from_json(line, schema, STRICT_JSON)),
+        F.array(F.from_json(line, as_text, STRICT_JSON)),
+        lambda typed, written: F.struct(*(last_value(field, typed, written) for field in schema)),
+    )[0]
 
 
 def infer_types(lines: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
@@ -59,16 +73,17 @@ def infer_types(lines: DataFrame, text: str, by: Sequence[str] = ()) -> DataFram
     empty objects and the keys below a path of mixed type. This keeps them, and the number of
     paths may grow with the data.
 
-    Values are unfolded `_LEVELS_PER_PASS` levels at a time and reduced to their kinds within
-    each task; only data nested deeper than that takes another pass.
+    Each task first reduces its lines to their distinct shapes. Those are unfolded
+    `_LEVELS_PER_PASS` levels at a time, so only deeper data takes another pass, over shapes alone.
     """
-    nodes = lines.where(is_json_object(F.col(text))).select(
+    shapes = lines.select(*by, shape(F.col(text)).alias("shape")).distinct()
+    well_formed = F.when(is_json_object(F.col("shape")), F.col("shape"))
+    nodes = shapes.select(
         *by,
         F.lit(None).cast("string").alias("path"),
         F.lit(0).alias("list_depth"),
         F.lit("struct").alias("kind"),
-        # With every text value emptied, what a value looks like says what it is.
-        F.regexp_replace(text, _KEY_OR_TEXT, "$1$2$3").alias("unopened"),
+        evaluated_once(well_formed).alias("unopened"),
     )
     while True:
         for _ in range(_LEVELS_PER_PASS):

@@ -11,23 +11,28 @@ that can't be computed has success false and value 0, and never stops the others
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedwarden.functions.columns import constant, quoted
+from feedwarden.functions.columns import column, constant, quoted
 from feedwarden.operators.analyzers import (
     Analyzer,
     Completeness,
+    Correlation,
     Figures,
     KeyAnalyzer,
     RowAnalyzer,
     Size,
 )
+from feedwarden.sources.workspace import local_table
 
 _LABELS_TYPE = (
     "array<struct<entity:string, name:string, instance:string, cause:string, fallback:double>>"
 )
+_PAIR_TYPE = "struct<pair_no:int, first:int, second:int, pair:string>"
 _NO_FIGURES = "CAST(NULL AS struct<value:double, measured_rows:bigint, matching_rows:bigint>)"
 _VALUE = "if(abs(figures.value) < double('inf'), figures.value, label.fallback)"
 _READING = f"""named_struct(
@@ -70,6 +75,49 @@ def profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return analyze(df, profile_analyzers(name for name in df.columns if name not in by), by)
 
 
+def column_overview(df: DataFrame) -> DataFrame:
+    """One row per column: its position, its type, its ``filled`` rows and its completeness."""
+    types = constant([data_type for _, data_type in df.dtypes], "array<string>")
+    return (
+        measure(df, [Completeness(name) for name in df.columns])
+        .selectExpr("posexplode(readings) AS (place, reading)")
+        .select(
+            F.expr("reading.instance AS column_name"),
+            F.expr("place + 1 AS position"),
+            types[F.col("place")].alias("data_type"),
+            F.expr("reading.matching_rows AS filled"),
+            F.expr("reading.value AS completeness"),
+        )
+    )
+
+
+def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One Correlation reading for each two of the numeric `columns`, from one scan.
+
+    Side by side, so many correlations would make an aggregate too wide for generated code.
+    Stacked, they are the groups of a narrow one.
+    """
+    pairs = [
+        {"pair_no": no, "first": i, "second": j, "pair": Correlation(x, y).instance}
+        for no, ((i, x), (j, y)) in enumerate(combinations(enumerate(columns), 2))
+    ]
+    each_pair = F.inline(constant(pairs, f"array<{_PAIR_TYPE}>"))
+    numbers = F.array(*(column(name).cast("double") for name in columns))
+    stacked = (
+        df.select(numbers.alias("numbers"))
+        .select("numbers", each_pair)
+        .selectExpr("pair_no", "numbers[first] AS x", "numbers[second] AS y")
+        .where("x IS NOT NULL AND y IS NOT NULL")
+    )
+    groups = local_table(df.sparkSession, pairs, StructType.fromDDL(_PAIR_TYPE))
+    return (
+        measure(stacked, [Correlation("x", "y")], ["pair_no"], groups)
+        .selectExpr("pair", "inline(readings)")
+        .withColumn("instance", F.col("pair"))
+        .drop("pair")
+    )
+
+
 def successful(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Only the metrics that could be computed, as entity, instance, name and value."""
     return readings.where("success").select(*map(quoted, by), "entity", "instance", "name", "value")

@@ -14,6 +14,7 @@ from feedwarden.sources.workspace import collect_bounded, local_table
 
 SEPARATOR = "__"
 MOST_MAP_KEYS = 10_000
+_MOST_FUSED_LOOKUPS = 8
 
 _SCHEMA_LISTING = (
     StructType()
@@ -75,7 +76,12 @@ def widen_map(df: DataFrame, map_column: str, keys: Iterable[Any] | None = None)
     names = [f"{map_column}{SEPARATOR}{key}" for key in keys]
     _refuse_collisions(df, [*df.columns, *names])
     entries = column(map_column)
-    return df.select("*", *(entries[key].alias(name) for key, name in zip(keys, names)))
+    cells = [entries[key] for key in keys]
+    if len(keys) > _MOST_FUSED_LOOKUPS:
+        # Each lookup is a loop, and whole-stage code generation fuses them into one method that
+        # the JVM compiles late or never. A lambda makes Spark generate small methods instead.
+        cells[0] = F.transform_values(entries, lambda _, value: value)[keys[0]]
+    return df.select("*", *(cell.alias(name) for cell, name in zip(cells, names)))
 
 
 def explode_collections(

@@ -1,36 +1,36 @@
 """Predicting whether a location's next batch fails a check.
 
 Failures come in spells, and some senders are prone to them. The model is a table of failure rates
-by *situation*: whether the previous run failed, how long that has been so, and how often the
-sender failed before. Each rate is pulled toward that of the next coarser situation, which keeps
+by *situation*: whether the previous run failed, how often the sender failed before, and how long
+the spell has lasted. Each rate is pulled toward that of the next coarser situation, which keeps
 rare situations sensible. Training is one count per situation, so it takes one pass at any scale
 and gives the same model however the data is partitioned.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from feedwarden.functions.columns import constant
 from feedwarden.functions.results import check_failed
 from feedwarden.operators.ordering import Running, running
 from feedwarden.plans.ledger import RUN_KEY, runs, with_last_checkpoint
 from feedwarden.sources.tables import StoredTable
-from feedwarden.sources.workspace import collect_bounded, materialize
+from feedwarden.sources.workspace import collect_bounded, local_table, materialize
 
-# From the most telling feature to the least.
-SITUATION = ("failed_before", "proneness", "spell")
 # The weight of the coarser situation's rate, in runs.
 PRIOR_RUNS = 50
 _LONGEST_SPELL = 3
 _PRONENESS_STEPS = 5
 _MOST_SITUATIONS = 100
 _EVEN_ODDS = 0.5
+_MODEL = StructType().add("situation", ArrayType(IntegerType())).add("probability", "double")
 
 
 def situations(ledger: DataFrame, check: str) -> DataFrame:
-    """Every run, whether it ``failed`` the check, and its situation, from earlier runs only.
+    """Every run, whether it ``failed`` the check, and its ``situation``, from earlier runs only.
 
-    ``failed_before`` is null for a location's first run.
+    The situation is a list of small numbers, the most telling first. A first run's is empty.
     """
     outcomes = runs(ledger.select(*RUN_KEY, "run_timestamp", check_failed(check).alias("failed")))
     earlier = {
@@ -42,44 +42,41 @@ def situations(ledger: DataFrame, check: str) -> DataFrame:
     history = running(
         outcomes, ["location"], F.col("new_checkpoint"), earlier, include_current=False
     ).selectExpr("*", "coalesce(last_failure, 0L) - coalesce(last_pass, 0L) AS lead")
-    return history.selectExpr(
-        *RUN_KEY,
-        "failed",
-        "if(earlier_runs > 0, lead > 0, NULL) AS failed_before",
-        f"int({_PRONENESS_STEPS} * earlier_failures / (earlier_runs + 2)) AS proneness",
-        f"int(least(abs(lead), {_LONGEST_SPELL})) AS spell",
+    features = F.array(
+        F.expr("int(lead > 0)"),
+        F.expr(f"int({_PRONENESS_STEPS} * earlier_failures / (earlier_runs + 2))"),
+        F.expr(f"int(least(abs(lead), {_LONGEST_SPELL}))"),
     )
+    situation = F.when(F.col("earlier_runs") > 0, features).otherwise(F.array())
+    return history.select(*RUN_KEY, "failed", situation.alias("situation"))
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """The model: a ``probability`` for each ``situation`` and each coarsening of it.
-
-    The features take few values, so the windows run over a few dozen counts whatever the input.
-    """
-    counts = examples.groupBy(*SITUATION).agg(
-        F.count("*").alias("runs"), F.count_if("failed").alias("failures")
+    """The model: a ``probability`` for each ``situation`` and for each start of one."""
+    counts = (
+        examples.select("failed", F.explode(_coarsenings()).alias("situation"))
+        .groupBy("situation")
+        .agg(F.count("*").alias("runs"), F.count_if("failed").alias("failures"))
     )
-    rate = F.lit(_EVEN_ODDS)
-    levels = []
-    for detail in range(len(SITUATION) + 1):
-        alike = Window.partitionBy(*SITUATION[:detail])
-        weight = PRIOR_RUNS if detail else 1
-        rate = (F.sum("failures").over(alike) + weight * rate) / (F.sum("runs").over(alike) + weight)
-        levels.append(F.struct(_situation_key(detail).alias("situation"), rate.alias("probability")))
-    return counts.select(F.array(*levels).alias("levels")).selectExpr("inline(levels)").distinct()
+    rates: dict[tuple[int, ...], float] = {}
+    for situation, seen, failures in sorted(collect_bounded(counts, _MOST_SITUATIONS, "situations")):
+        prior, weight = (rates[*situation[:-1]], PRIOR_RUNS) if situation else (_EVEN_ODDS, 1)
+        rates[*situation] = (failures + weight * prior) / (seen + weight)
+    model = [{"situation": situation, "probability": rate} for situation, rate in rates.items()]
+    return local_table(examples.sparkSession, model, _MODEL)
 
 
-def _situation_key(detail: int) -> Column:
-    """The first `detail` features as text, such as ``failed_before=true proneness=2``."""
-    return F.concat_ws(" ", *(F.format_string(f"{name}=%s", name) for name in SITUATION[:detail]))
+def _coarsenings() -> Column:
+    """The ``situation`` and each start of it, from the most detailed down to the empty one."""
+    return F.expr("transform(sequence(size(situation), 0), n -> slice(situation, 1, n))")
 
 
 def score(cases: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``probability`` of the most detailed situation that the model has seen."""
-    learned = dict(collect_bounded(model, _MOST_SITUATIONS, "situations"))
-    rates = constant(learned, "map<string,double>")
-    guesses = (rates[_situation_key(detail)] for detail in range(len(SITUATION), -1, -1))
-    return cases.withColumn("probability", F.coalesce(*guesses, F.lit(_EVEN_ODDS)))
+    learned = [row.asDict() for row in collect_bounded(model, _MOST_SITUATIONS, "situations")]
+    rates = F.map_from_entries(constant(learned, f"array<{_MODEL.simpleString()}>"))
+    known = F.array_compact(F.transform(_coarsenings(), lambda situation: rates[situation]))
+    return cases.withColumn("probability", F.coalesce(F.get(known, 0), F.lit(_EVEN_ODDS)))
 
 
 def predict_latest_runs(ledger: DataFrame, check: str, model_folder: str) -> DataFrame:
@@ -87,5 +84,5 @@ def predict_latest_runs(ledger: DataFrame, check: str, model_folder: str) -> Dat
     examples = materialize(with_last_checkpoint(situations(ledger, check), ledger))
     model = StoredTable(ledger.sparkSession, model_folder)
     model.replace(train(examples.where("new_checkpoint < last_checkpoint")))
-    held_out = examples.where("new_checkpoint = last_checkpoint AND failed_before IS NOT NULL")
+    held_out = examples.where("new_checkpoint = last_checkpoint AND size(situation) > 0")
     return score(held_out, model.read()).select(*RUN_KEY, "failed", "probability")

@@ -78,7 +78,7 @@ class Publication:
 
     def records(self) -> DataFrame:
         """Everything published so far."""
-        return self._releases.read().drop("release")
+        return self._releases.read()
 
     def decisions(self) -> DataFrame:
         """The standing decision on each batch, with the ``validation`` that it rests on."""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwarden.operators.analyzers import CountDistinct
 from feedwarden.operators.checks import Check, Suite
@@ -11,6 +12,7 @@ from feedwarden.operators.joins import union_labeled
 from feedwarden.operators.metrics import analyze, successful
 from feedwarden.operators.nested import describe_schema
 from feedwarden.operators.verification import Verification, verify
+from feedwarden.schemas import MOVIE
 from feedwarden.sources.formats import read_files, write_files
 from feedwarden.sources.workspace import materialize
 
@@ -43,16 +45,25 @@ class Assessment:
 
 
 def assess_json(
-    spark: SparkSession, folder: str, checks: Suite, count_distinct: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    checks: Suite,
+    *,
+    count_distinct: Sequence[str] = (),
+    expected_columns: Sequence[str] = (),
 ) -> Assessment:
     """Infer the schema of a folder of JSON Lines, profile every column and verify the checks.
 
-    Parsing JSON is the costly part, so the parsed rows are cached until all results are computed.
+    Writers often leave out null values, so a column without any vanishes from JSON. Those of
+    `expected_columns` that did are profiled as empty. Parsing is the costly part, so the parsed
+    rows are cached until all results are computed.
     """
-    table = read_files(spark, "json", folder).persist()
+    loaded = read_files(spark, "json", folder)
+    vanished = [name for name in expected_columns if name not in loaded.columns]
+    table = loaded.withColumns(dict.fromkeys(vanished, F.lit(None).cast("string"))).persist()
     try:
         return Assessment(
-            schema=describe_schema(table),
+            schema=describe_schema(loaded),
             counts=materialize(analyze(table, map(CountDistinct, count_distinct))),
             verification=verify(table, checks, with_profile=True).computed(),
         )
@@ -62,7 +73,9 @@ def assess_json(
 
 def assess_movies(spark: SparkSession, folder: str) -> Assessment:
     """`assess_json` for a film catalog: its number of genres and `MOVIE_CHECKS`."""
-    return assess_json(spark, folder, MOVIE_CHECKS, ["major_genre"])
+    return assess_json(
+        spark, folder, MOVIE_CHECKS, count_distinct=["major_genre"], expected_columns=MOVIE.names
+    )
 
 
 class ResultArchive:

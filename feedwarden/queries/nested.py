@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.operators.analyzers import Completeness
 from feedwarden.operators.checks import Check, Constraint
-from feedwarden.operators.metrics import measure
+from feedwarden.operators.metrics import column_overview
 from feedwarden.operators.nested import (
     SEPARATOR,
     explode_collections,
@@ -133,17 +133,7 @@ def nest_flatten_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_folder(spark, "nest-and-flatten")
     append_nested(read_table(spark, sf_dir, "avro_users").drop(*RECORD_KEY), f"{folder}/nested")
     flattened = flatten_files(spark, f"{folder}/nested", LETTER_MAP)
-    wide = write_and_reread(flattened.table, f"{folder}/wide")
-    return (
-        measure(wide, [Completeness(name) for name in wide.columns])
-        .selectExpr("posexplode(readings) AS (place, reading)")
-        .selectExpr(
-            "reading.instance AS column_name",
-            "place + 1 AS position",
-            "reading.matching_rows AS filled",
-            "reading.value AS completeness",
-        )
-    )
+    return column_overview(write_and_reread(flattened.table, f"{folder}/wide")).drop("data_type")
 
 
 NEST_FLATTEN_PROFILE_SQL = f"""

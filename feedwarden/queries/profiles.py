@@ -4,7 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from feedwarden.operators.analyzers import (
     ApproxCountDistinct,
@@ -17,7 +17,7 @@ from feedwarden.operators.analyzers import (
     Uniqueness,
 )
 from feedwarden.operators.joins import union_labeled
-from feedwarden.operators.metrics import analyze, profile
+from feedwarden.operators.metrics import analyze, correlations, profile
 from feedwarden.operators.nested import describe_schema
 from feedwarden.operators.text_profile import blank_text_counts
 from feedwarden.plans.reviews import (
@@ -27,7 +27,7 @@ from feedwarden.plans.reviews import (
     with_finite_ratings,
 )
 from feedwarden.queries import sql_parts as sql
-from feedwarden.schemas import DELIVERED_USER, USER_COLUMNS
+from feedwarden.schemas import DELIVERED_USER, MOVIE, USER_COLUMNS
 from feedwarden.sources.formats import read_table
 
 PROFILED_TABLES = ("stored_users", "nested_users", "run_ledger", "reviews", "orders", "lineitem")
@@ -38,16 +38,7 @@ USER_RULES = {
     "email has at sign": "contains(email, '@')",
     "birthdate has slashes": r"birthdate RLIKE r'\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z'",
 }
-MOVIE_NUMBERS = (
-    "imdb_rating",
-    "imdb_votes",
-    "production_budget",
-    "rotten_tomatoes_rating",
-    "running_time_min",
-    "us_dvd_sales",
-    "us_gross",
-    "worldwide_gross",
-)
+MOVIE_NUMBERS = tuple(field.name for field in MOVIE if isinstance(field.dataType, NumericType))
 USER_TEXTS = tuple(field.name for field in DELIVERED_USER if field.dataType == StringType())
 
 
@@ -203,8 +194,7 @@ def _correlation_sql(x: str, y: str) -> str:
 
 def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The correlation of every pair of numeric movie columns, each over its own complete rows."""
-    pairs = (Correlation(*pair) for pair in combinations(MOVIE_NUMBERS, 2))
-    return analyze(read_table(spark, sf_dir, "movies"), pairs).selectExpr(
+    return correlations(read_table(spark, sf_dir, "movies"), MOVIE_NUMBERS).selectExpr(
         "instance", "measured_rows AS pairs", "success", "round(value, 9) AS value"
     )
 

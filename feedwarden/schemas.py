@@ -56,6 +56,14 @@ LEDGER = _struct(
     validation=ArrayType(VALIDATION),
 )
 
+FILE_LEDGER = _struct(
+    location=_TEXT,
+    file_name=_TEXT,
+    run_timestamp=_INSTANT,
+    metrics=ArrayType(METRIC),
+    validation=ArrayType(VALIDATION),
+)
+
 FEED = _struct(location=_TEXT, datatype=_TEXT, validation_type=_TEXT)
 
 DELIVERED_USER = _struct(
@@ -89,6 +97,25 @@ NESTED_USER = with_types(
     ),
 )
 
+MOVIE = _struct(
+    creative_type=_TEXT,
+    director=_TEXT,
+    distributor=_TEXT,
+    imdb_rating=_DOUBLE,
+    imdb_votes=_LONG,
+    mpaa_rating=_TEXT,
+    major_genre=_TEXT,
+    production_budget=_LONG,
+    release_date=_TEXT,
+    rotten_tomatoes_rating=_LONG,
+    running_time_min=_LONG,
+    source=_TEXT,
+    title=_TEXT,
+    us_dvd_sales=_LONG,
+    us_gross=_LONG,
+    worldwide_gross=_LONG,
+)
+
 BOOK = _struct(
     id=_TEXT,
     cat=_TEXT,

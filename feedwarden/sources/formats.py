@@ -30,7 +30,6 @@ _WRITE_OPTIONS = {
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },
-    "json": {"ignoreNullFields": False},
 }
 
 

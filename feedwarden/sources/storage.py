@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -43,15 +44,10 @@ class Storage:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
-    def find(self, folder: str, pattern: str) -> list[str]:
+    def find(self, folder: str, pattern: str) -> Iterator[str]:
         """The paths below `folder` that match the wildcard pattern, in name order."""
         system, resolved = self._resolve(f"{literal_path(folder)}/{pattern}")
-        return [status.getPath().toString() for status in system.globStatus(resolved) or ()]
-
-    def has_match(self, folder: str, pattern: str) -> bool:
-        """Whether any path below `folder` matches the wildcard pattern."""
-        system, resolved = self._resolve(f"{literal_path(folder)}/{pattern}")
-        return bool(system.globStatus(resolved))
+        return (status.getPath().toString() for status in system.globStatus(resolved) or ())
 
     def size_bytes(self, folder: str) -> int:
         """The total size of the files below the folder."""

@@ -23,7 +23,7 @@ class StoredTable:
     """A table that can be appended to and replaced.
 
     It starts as a plain folder of Parquet files, so an existing dataset can be taken over as it
-    is. A replacement is written to ``_versions/<n>`` and becomes the table when its marker file
+    is. A replacement is written to ``versions/<n>`` and becomes the table when its marker file
     is created, which needs no rename and therefore holds on object stores too. From then on the
     table's files are in `current_folder`.
 
@@ -42,12 +42,13 @@ class StoredTable:
 
     def current_folder(self) -> str:
         """The folder whose Parquet files make up the table now."""
-        markers = self._storage.find(self.folder, f"_versions/*/{_COMMITTED}")
-        return max(markers).removesuffix(f"/{_COMMITTED}") if markers else self.folder
+        marker = max(self._storage.find(self.folder, f"versions/*/{_COMMITTED}"), default=None)
+        return marker.removesuffix(f"/{_COMMITTED}") if marker else self.folder
 
     def exists(self) -> bool:
         """Whether anything was ever committed. Leftovers of unfinished writes don't count."""
-        return self._storage.has_match(self.current_folder(), _VISIBLE)
+        entries = self._storage.find(self.current_folder(), _VISIBLE)
+        return any(not path.endswith("/versions") for path in entries)
 
     def size_bytes(self) -> int:
         """The stored size of the current version."""
@@ -88,9 +89,9 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        begun = [path.rpartition("/")[2] for path in self._storage.find(self.folder, "_versions/*")]
+        begun = [path.rpartition("/")[2] for path in self._storage.find(self.folder, "versions/*")]
         number = max(map(int, begun), default=0) + 1
-        version = self._storage.claim(f"{self.folder}/_versions/{number:012d}")
+        version = self._storage.claim(f"{self.folder}/versions/{number:012d}")
         write_files(rows, "parquet", version)
         self._storage.create_marker(f"{version}/{_COMMITTED}")
         self._own_versions.append(version)
@@ -147,10 +148,13 @@ class CommitLog:
     It needs storage that renames a folder in one step.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, label: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, label: str, schema: StructType | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.label = label
+        self.schema = schema
         self._storage = Storage(spark)
 
     def _commit_folder(self, number: int) -> str:
@@ -176,10 +180,12 @@ class CommitLog:
         self._storage.move(staged, self._commit_folder(number))
 
     def read(self) -> DataFrame:
-        """The rows of all commits, with each one's number in the column `label`."""
-        return read_files(self.spark, "parquet", self.folder)
+        """The rows of all commits. With a declared schema, a log without any is empty."""
+        if self.schema is not None and not self._storage.exists(self.folder):
+            return local_table(self.spark, [], self.schema)
+        return read_files(self.spark, "parquet", self.folder, self.schema).drop(self.label)
 
     def read_attached(self, name: str) -> DataFrame:
         """The side table of this name, over all commits."""
         folders = self._storage.find(self.folder, f"{self.label}=*/_attached/{name}")
-        return read_files(self.spark, "parquet", folders)
+        return read_files(self.spark, "parquet", list(folders))

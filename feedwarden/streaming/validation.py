@@ -2,16 +2,23 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedwarden.functions.results import row_count
 from feedwarden.operators.checks import Suite
 from feedwarden.operators.verification import verify
-from feedwarden.plans.file_groups import FILES_PER_SCAN, GROUP, verify_csv_groups
-from feedwarden.schemas import FILE_KEY
+from feedwarden.plans.file_groups import (
+    FILES_PER_SCAN,
+    GROUP,
+    verify_avro_groups,
+    verify_csv_groups,
+)
+from feedwarden.schemas import FILE_LEDGER
 from feedwarden.sources.csv_files import headers_of, leading_lines
 from feedwarden.sources.formats import file_uri
 from feedwarden.sources.landing import Landing
@@ -20,12 +27,16 @@ from feedwarden.sources.tables import CommitLog
 from feedwarden.sources.workspace import collect_bounded, materialize
 from feedwarden.streaming.runtime import Progress, arriving, start
 
+_FILE_STATUS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_ANNOUNCEMENT = "_announcement"
+
 
 class FileValidation:
     """Validates the files that arrive below a landing's root, into a ledger with a row per file.
 
     Each micro-batch is one commit of that ledger, so one that is replayed after a crash adds no
-    second row. A ledger and a progress folder belong together, and to one format.
+    second row. A ledger and a progress folder belong together, and to one format. Files must
+    appear whole, for instance by losing a ``.tmp`` ending, because each is read only once.
     """
 
     def __init__(
@@ -38,15 +49,23 @@ class FileValidation:
     ) -> None:
         if landing.root is None:
             raise ValueError("A stream watches one folder, so the locations need a common root")
-        self.ledger = CommitLog(landing.spark, ledger_folder, "micro_batch")
+        self.ledger = CommitLog(landing.spark, ledger_folder, "micro_batch", FILE_LEDGER)
         self._landing = landing
         self._checks = checks
         self._files_per_batch = files_per_batch
 
     def start_avro(self, schema: StructType, progress: Progress) -> StreamingQuery:
-        """Start or resume on the ``.avro`` files, read as `schema`."""
+        """Start or resume on the ``.avro`` files, read as `schema`.
+
+        A file without records leaves no trace in a stream of records, and is just what the size
+        check is for. So a second source, which reads no content, announces every file.
+        """
         records = self._arriving("avro", schema, "*.avro").withColumn(GROUP, file_uri())
-        return self._start(records, self._verify_avro, progress)
+        announcements = self._arriving("binaryFile", _FILE_STATUS, "*.avro").select(
+            file_uri().alias(GROUP), F.lit(True).alias(_ANNOUNCEMENT)
+        )
+        arrivals = records.unionByName(announcements, allowMissingColumns=True)
+        return self._start(arrivals, partial(self._verify_avro, schema=schema), progress)
 
     def start_csv(self, progress: Progress) -> StreamingQuery:
         """Start or resume on the ``.csv`` files, each with the columns of its own header."""
@@ -63,14 +82,24 @@ class FileValidation:
             files_per_batch=self._files_per_batch,
         )
 
-    def _verify_avro(self, records: DataFrame) -> DataFrame:
-        return verify(records, self._checks, [GROUP], with_profile=True).packed()
+    def _verify_avro(self, arrivals: DataFrame, schema: StructType) -> DataFrame:
+        verification = verify(arrivals, self._checks, [GROUP, _ANNOUNCEMENT], with_profile=True)
+        results = materialize(verification.packed())
+        with_records = results.where(F.isnull(_ANNOUNCEMENT)).drop(_ANNOUNCEMENT)
+        silent = results.join(with_records, GROUP, "left_anti").selectExpr(GROUP, f"{GROUP} AS uri")
+        if not (paths := self._paths(silent)):
+            return with_records
+        # The two sources list separately, so a silent file's records may be in another micro-batch.
+        reread = verify_avro_groups(silent, paths, schema, self._checks)
+        return with_records.unionByName(reread.where(row_count() == 0))
 
     def _verify_csv(self, lines: DataFrame) -> DataFrame:
-        headers = materialize(headers_of(lines))
-        files = collect_bounded(headers.select("uri"), self._files_per_batch, "new files")
-        paths = [path_of_uri(file.uri) for file in files]
-        return verify_csv_groups(headers.withColumn(GROUP, F.col("uri")), paths, self._checks)
+        files = materialize(headers_of(lines)).withColumn(GROUP, F.col("uri"))
+        return verify_csv_groups(files, self._paths(files), self._checks)
+
+    def _paths(self, files: DataFrame) -> list[str]:
+        uris = collect_bounded(files.select("uri"), self._files_per_batch, "new files")
+        return [path_of_uri(uri) for (uri,) in uris]
 
     def _start(
         self, stream: DataFrame, verified: Callable[[DataFrame], DataFrame], progress: Progress
@@ -79,7 +108,7 @@ class FileValidation:
             if self.ledger.has(number):
                 return
             results = self._landing.locate(verified(arrived).withColumnRenamed(GROUP, "uri"))
-            now = F.lit(datetime.now(UTC)).alias("run_timestamp")
-            self.ledger.commit(number, results.select(*FILE_KEY, now, "metrics", "validation"))
+            stamped = results.withColumn("run_timestamp", F.lit(datetime.now(UTC)))
+            self.ledger.commit(number, stamped.selectExpr(*FILE_LEDGER.names))
 
         return start(self._landing.spark, stream.writeStream.foreachBatch(record), progress)

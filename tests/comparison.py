@@ -35,8 +35,14 @@ def run_duckdb(sql: str, folder: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same column names and types, and the same rows in any order."""
     expected = run_duckdb(sql, folder)
-    assert result.dtypes == [(f.name, from_arrow_type(f.type).simpleString()) for f in expected.schema]
-    actual_rows, expected_rows = _sorted_rows(result.toArrow()), _sorted_rows(expected)
+    types = [(field.name, from_arrow_type(field.type).simpleString()) for field in expected.schema]
+    assert result.dtypes == types, f"{result.dtypes} != {types}"
+    assert_same_rows(result.toArrow(), expected)
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """The same rows in any order, with doubles equal to nine digits."""
+    actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         assert all(map(_same, actual_row, expected_row)), f"{actual_row} != {expected_row}"
     assert len(actual_rows) == len(expected_rows)
