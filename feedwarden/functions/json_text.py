@@ -1,6 +1,7 @@
 """Expressions on raw lines of JSON."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,10 +30,11 @@ def whole_object(line: Column, schema: StructType) -> Column:
     return F.from_json(wrapped, wrapper, STRICT_JSON | {"columnNameOfCorruptRecord": "fault"})
 
 
-def object_of(parsed: Column) -> Column:
-    """From `whole_object`: the fields, if the line is one JSON object and all its values fit."""
-    listed = parsed[_MARK]
-    return F.when(parsed["fault"].isNull() & F.get(listed, 1)[_MARK], F.get(listed, 0))
+def object_of(parsed: Column, names: Sequence[str] = ()) -> Column:
+    """From `whole_object`: the named fields, if the line is one object and all its values fit."""
+    line, end = (F.get(parsed[_MARK], place) for place in (0, 1))
+    fields = F.struct(*(line[name].alias(name) for name in names))
+    return F.when(parsed["fault"].isNull() & line.isNotNull() & end[_MARK], fields)
 
 
 def is_json_object(line: Column) -> Column:

@@ -35,7 +35,9 @@ def failed_constraints(validation: str = "validation", level: str | None = None)
 
 def failed_checks(validation: str = "validation") -> Column:
     """The names of the failed checks, once each and sorted."""
-    failed = f"zip_with({validation}.check_name, {validation}.check_success, (n, ok) -> if(ok, NULL, n))"
+    # Two lists of leaves, so that a scan needn't read the entries' other fields.
+    leaves = f"{validation}.check_name, {validation}.check_success"
+    failed = f"zip_with({leaves}, (name, success) -> if(success, NULL, name))"
     return F.expr(f"sort_array(array_distinct(array_compact({failed})))")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField, StructType
 
-from feedwarden.functions.columns import evaluated_once, quoted
+from feedwarden.functions.columns import evaluated_once
 from feedwarden.functions.json_text import (
     STRICT_JSON,
     is_json_object,
@@ -37,12 +37,11 @@ def parse_objects(
     parsed = lines.select(*keep, text, evaluated_once(whole_object(line, schema)).alias("_parsed"))
     # Nearly all lines are settled by that one parse. Only the others are read again.
     fields = F.coalesce(
-        object_of(F.col("_parsed")), F.when(is_json_object(line), _fitting_fields(line, schema))
+        object_of(F.col("_parsed"), schema.names),
+        F.when(is_json_object(line), _fitting_fields(line, schema)),
     )
     objects = parsed.select(*keep, evaluated_once(fields).alias("_fields"))
-    return objects.where("_fields IS NOT NULL").selectExpr(
-        *keep, *(f"_fields.{quoted(name)}" for name in schema.names)
-    )
+    return objects.where("_fields IS NOT NULL").select(*keep, "_fields.*")
 
 
 def _fitting_fields(line: Column, schema: StructType) -> Column:

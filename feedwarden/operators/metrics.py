@@ -217,13 +217,14 @@ def _key_occurrences(df: DataFrame, keys: Sequence[tuple[str, ...]], by: list[st
             data_type = df.schema[name].dataType.simpleString()
             shared[data_type, taken[data_type]].append(f"WHEN {key_no} THEN {quoted(name)}")
             taken[data_type] += 1
-    parts = {f"_part_{no}": " ".join(cases) for no, cases in enumerate(shared.values())}
+    parts = {
+        f"_part_{no}": F.expr(f"CASE _key_no {' '.join(cases)} END")
+        for no, cases in enumerate(shared.values())
+    }
     all_null = " AND ".join(f"{part} IS NULL" for part in parts)
     return (
         df.selectExpr("*", f"explode(sequence(0, {len(keys) - 1})) AS _key_no")
-        .selectExpr(
-            *by, "_key_no", *(f"CASE _key_no {cases} END AS {part}" for part, cases in parts.items())
-        )
+        .withColumns(parts)
         .groupBy(*by, "_key_no", *parts)
         .agg(F.expr(f"if({all_null}, NULL, count(*)) AS _occurrences"))
     )

@@ -154,23 +154,23 @@ def verify(
     `metrics.measure`.
     """
     with_profile |= any(EveryColumnComplete() in check.constraints for check in checks)
-    profiled = [name for name in df.columns if with_profile and name not in by]
-    return judge(measure_for(df, checks, profiled, by, groups), checks)
+    profiled = profile_analyzers(name for name in df.columns if name not in by)
+    return judge(measure_for(df, checks, profiled if with_profile else [], by, groups), checks)
 
 
 def measure_for(
     df: DataFrame,
     checks: Suite,
-    profiled: Sequence[str],
+    profiled: Sequence[Analyzer],
     by: Sequence[str] = (),
     groups: DataFrame | None = None,
 ) -> DataFrame:
     """The first half of `verify`: the ``readings`` for the checks and a ``profile``, per group."""
-    named, general = analyzers_of(checks), profile_analyzers(profiled)
-    return measure(df, [*named, *general], by, groups).selectExpr(
+    named = analyzers_of(checks)
+    return measure(df, [*named, *profiled], by, groups).selectExpr(
         "* EXCEPT (readings)",
         f"slice(readings, 1, {len(named)}) AS readings",
-        f"slice(readings, {len(named) + 1}, {len(general)}) AS profile",
+        f"slice(readings, {len(named) + 1}, {len(profiled)}) AS profile",
     )
 
 

@@ -59,7 +59,8 @@ def train(examples: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("runs"), F.count_if("failed").alias("failures"))
     )
     rates: dict[tuple[int, ...], float] = {}
-    for situation, seen, failures in sorted(collect_bounded(counts, _MOST_SITUATIONS, "situations")):
+    coarse_first = sorted(collect_bounded(counts, _MOST_SITUATIONS, "situations"))
+    for situation, seen, failures in coarse_first:
         prior, weight = (rates[*situation[:-1]], PRIOR_RUNS) if situation else (_EVEN_ODDS, 1)
         rates[*situation] = (failures + weight * prior) / (seen + weight)
     model = [{"situation": situation, "probability": rate} for situation, rate in rates.items()]

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwarden.functions.results import overall_status, row_count
-from feedwarden.operators.analyzers import Analyzer, Completeness, ShareAnalyzer
+from feedwarden.operators.analyzers import Analyzer, Completeness, ShareAnalyzer, Size
 from feedwarden.operators.checks import Constraint, Level, Suite, is_one
 from feedwarden.operators.csv_records import bad_records
 from feedwarden.operators.joins import lookup_join
 from feedwarden.operators.json_lines import corrupt_lines, parse_objects
 from feedwarden.operators.ordering import first_per_key
-from feedwarden.operators.verification import verify
+from feedwarden.operators.verification import judge, measure_for
 from feedwarden.schemas import BATCH_KEY
 from feedwarden.sources.formats import Paths, read_files, write_and_reread, write_files
 from feedwarden.sources.tables import CommitLog
@@ -22,7 +22,7 @@ from feedwarden.sources.workspace import materialize
 
 
 def row_rules(df: DataFrame, checks: Suite) -> list[ShareAnalyzer]:
-    """What the checks demand of every single row. Size, uniqueness and lax shares demand nothing."""
+    """What the checks demand of every row. Size, uniqueness and lax shares demand nothing."""
     demanded: list[Analyzer] = []
     for constraint in (constraint for check in checks for constraint in check.constraints):
         if not isinstance(constraint, Constraint):
@@ -78,7 +78,7 @@ class Publication:
 
     def records(self) -> DataFrame:
         """Everything published so far."""
-        return self._releases.read()
+        return self._releases.read().drop("release")
 
     def decisions(self) -> DataFrame:
         """The standing decision on each batch, with the ``validation`` that it rests on."""
@@ -91,7 +91,8 @@ class Publication:
         A batch that was refused is judged again, so it is admitted once it has been repaired.
         """
         last_release = self._releases.last_number()
-        decisions = verify(records, checks, BATCH_KEY).summary.select(
+        verification = judge(measure_for(records, checks, [Size()], BATCH_KEY), checks)
+        decisions = verification.summary.select(
             *BATCH_KEY,
             row_count("profile").alias("row_count"),
             (overall_status() != Level.ERROR.value).alias("published"),

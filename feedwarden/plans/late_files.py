@@ -1,6 +1,7 @@
 """Folding files that came late into the metrics of batches that are already validated.
 
-Size and completeness add up, so the old records needn't be read again. The ledger isn't touched.
+Size and completeness add up, so the old records needn't be measured again. The ledger isn't
+touched.
 """
 
 from collections.abc import Sequence
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.results import size_metric
 from feedwarden.operators.batches import with_batch
-from feedwarden.operators.metrics import profile
+from feedwarden.operators.joins import lookup_join
+from feedwarden.operators.metrics import measure, profile_analyzers
 from feedwarden.plans.ledger import RUN_KEY, runs
 from feedwarden.schemas import FILE_KEY
-from feedwarden.sources.tables import StoredTable
+from feedwarden.sources.tables import KeyedTable, StoredTable
+from feedwarden.sources.workspace import materialize
 
 _METRIC = ("name", "instance")
 
@@ -21,14 +24,14 @@ _METRIC = ("name", "instance")
 class CorrectedMetrics:
     """A stored table of all runs' metrics, corrected for late files.
 
-    Beside it lie the counts of every file seen so far, each file once. The corrections are always
+    Beside it lie the counts of every late file, each measured once. Corrections are always
     derived from those and the ledger, so a rerun adds nothing twice, a late file still counts
     after it was purged, and it stops counting once its batch is validated again with it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._file_counts = StoredTable(spark, f"{folder}/file_counts")
-        self._metrics = StoredTable(spark, f"{folder}/metrics")
+        self._file_counts = StoredTable(spark, f"{folder}/late_files")
+        self._metrics = KeyedTable(spark, f"{folder}/metrics", [*RUN_KEY, *_METRIC])
 
     def read(self) -> DataFrame:
         """Per run and metric: ``old_value``, ``new_value`` and the ``late_rows`` between them."""
@@ -38,32 +41,46 @@ class CorrectedMetrics:
         self, ledger: DataFrame, records: DataFrame, columns: Sequence[str], file_format: str
     ) -> None:
         """Fold in those `records` whose file has a run's number but isn't among its inputs."""
-        readings = with_batch(profile(records.select(*FILE_KEY, *columns), FILE_KEY), file_format)
-        counts = readings.selectExpr(
-            "location",
-            "batch AS new_checkpoint",
-            "location || '/' || file_name AS path",
-            *_METRIC,
-            "measured_rows",
-            "matching_rows",
-        )
-        if self._file_counts.exists():
-            counts = counts.join(self._file_counts.read(), ["path", *_METRIC], "left_anti")
-        self._file_counts.append(counts)
-        self._metrics.replace(_corrected(runs(ledger), self._file_counts.read()))
-
-
-def _corrected(all_runs: DataFrame, file_counts: DataFrame) -> DataFrame:
-    recorded = all_runs.select(*RUN_KEY, F.explode("input_files").alias("path"))
-    late = (
-        file_counts.join(recorded, [*RUN_KEY, "path"], "left_anti")
+        counted = self._file_counts.read() if self._file_counts.exists() else records.limit(0)
+        files = materialize(records.select(*FILE_KEY).union(counted.select(*FILE_KEY)).distinct())
+        late = materialize(_late_files(ledger, files, file_format))
+
+        uncounted = late.join(counted, list(FILE_KEY), "left_anti").select(*FILE_KEY)
+        new_records = lookup_join(records.select(*FILE_KEY, *columns), uncounted, FILE_KEY)
+        self._file_counts.append(measure(new_records, profile_analyzers(columns), FILE_KEY))
+
+        changes = _corrected(ledger, self._file_counts.read().join(late, list(FILE_KEY)))
+        if self._metrics.exists():
+            changes = changes.join(self._metrics.read(), changes.columns, "left_anti")
+        self._metrics.upsert(changes)
+
+
+def _late_files(ledger: DataFrame, files: DataFrame, file_format: str) -> DataFrame:
+    numbered = with_batch(files, file_format).selectExpr(
+        *FILE_KEY, "batch AS new_checkpoint", "location || '/' || file_name AS path"
+    )
+    batches = numbered.select(*RUN_KEY).distinct()
+    concerned = runs(lookup_join(ledger, batches, RUN_KEY, "left_semi"))
+    recorded = concerned.select(*RUN_KEY, F.explode("input_files").alias("path"))
+    return (
+        numbered.join(recorded, [*RUN_KEY, "path"], "left_anti")
+        .join(concerned, list(RUN_KEY), "left_semi")
+        .drop("path")
+    )
+
+
+def _corrected(ledger: DataFrame, late_counts: DataFrame) -> DataFrame:
+    added = (
+        late_counts.select(*RUN_KEY, F.inline("readings"))
         .groupBy(*RUN_KEY, *_METRIC)
         .agg(F.sum("measured_rows").alias("late_rows"), F.sum("matching_rows").alias("late_filled"))
     )
-    stored = all_runs.withColumn("size", size_metric()["value"]).select(
-        *RUN_KEY, "size", F.inline("metrics")
+    recorded = (
+        runs(ledger)
+        .withColumn("size", size_metric()["value"])
+        .select(*RUN_KEY, "size", F.inline("metrics"))
     )
-    return stored.join(late, [*RUN_KEY, *_METRIC], "left").selectExpr(
+    return lookup_join(recorded, added, [*RUN_KEY, *_METRIC], "left").selectExpr(
         *RUN_KEY,
         *_METRIC,
         "coalesce(late_rows, 0) AS late_rows",

@@ -1,5 +1,6 @@
 """The jobs that nest delivered users and flatten a nested dataset again."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from feedwarden.operators.nested import describe_schema, flatten, widen_map
 from feedwarden.sources.formats import Paths, read_files, write_files
 from feedwarden.sources.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 LETTER_MAP = "name__last_letters"
 
 
@@ -37,6 +40,7 @@ def flatten_files(spark: SparkSession, folder: str, map_column: str) -> WideTabl
     """Flatten a nested Avro dataset and widen `map_column`, a flattened name, by all its keys."""
     nested = read_files(spark, "avro", folder)
     wide = widen_map(flatten(nested), map_column)
+    _log.info("Flattened\n%s\nto\n%s", nested.schema.treeString(), wide.schema.treeString())
     return WideTable(wide, describe_schema(nested), describe_schema(wide))
 
 

@@ -1,5 +1,6 @@
 """The quality job for a JSON dataset: load it once, then count, profile and verify it."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from feedwarden.schemas import MOVIE
 from feedwarden.sources.formats import read_files, write_files
 from feedwarden.sources.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 MOVIE_CHECKS = (
     Check("Sanity").has_rows().is_non_negative("us_dvd_sales"),
     Check("Uniqueness").is_unique("title").is_unique("us_dvd_sales"),
@@ -59,6 +62,7 @@ def assess_json(
     rows are cached until all results are computed.
     """
     loaded = read_files(spark, "json", folder)
+    _log.info("Inferred the schema of %s:\n%s", folder, loaded.schema.treeString())
     vanished = [name for name in expected_columns if name not in loaded.columns]
     table = loaded.withColumns(dict.fromkeys(vanished, F.lit(None).cast("string"))).persist()
     try:

@@ -27,7 +27,8 @@ def with_finite_ratings(reviews: DataFrame) -> DataFrame:
 def product_metrics(reviews: DataFrame) -> DataFrame:
     """One row per product with its ``row_count`` and all metrics; null where one is undefined."""
     metrics = RATING_METRICS | VOTE_METRICS
-    measured = analyze_wide(with_finite_ratings(reviews), {"size": Size(), **metrics}, ["product_id"])
+    cleaned = with_finite_ratings(reviews)
+    measured = analyze_wide(cleaned, {"size": Size(), **metrics}, ["product_id"])
     return measured.select(
         "product_id",
         F.col("size.measured_rows").alias("row_count"),

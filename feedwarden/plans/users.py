@@ -12,6 +12,9 @@ from feedwarden.schemas import RECORD_KEY, STORED_USER, USER_COLUMNS
 from feedwarden.sources.formats import write_and_reread
 from feedwarden.sources.tables import StoredTable
 
+# Spark pads the numbers in its file names to five digits.
+_MOST_ORDERED_FILES = 100_000
+
 
 def combine_formats(forms: Mapping[str, DataFrame]) -> DataFrame:
     """The users of all forms in the stored table's types, each marked with its ``datatype``."""
@@ -49,6 +52,8 @@ def export_sorted(
     records: DataFrame, order: Sequence[str], columns: Sequence[str], folder: str
 ) -> DataFrame:
     """Write `columns` and a ``position`` as Parquet files that, in name order, follow `order`."""
+    if int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MOST_ORDERED_FILES:
+        raise ValueError(f"A sorted export can have at most {_MOST_ORDERED_FILES} partitions")
     needed = records.select(*dict.fromkeys((*columns, *order)))
     only_for_order = [name for name in order if name not in columns]
     return write_and_reread(number_rows(needed, order, "position", only_for_order), folder)

@@ -126,13 +126,13 @@ def publish_passing_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = publication.records().groupBy(*BATCH_KEY).count()
     return (
         publication.decisions()
-        .withColumn("offenders", F.expr("transform(validation, v -> v.measured_rows - v.matching_rows)"))
+        .selectExpr("*", "transform(validation, v -> v.measured_rows - v.matching_rows) AS misses")
         .join(stored, list(BATCH_KEY), "left")
         .selectExpr(
             *BATCH_KEY,
             "row_count",
-            "offenders[0] AS negative_salaries",
-            "offenders[1] AS missing_ids",
+            "misses[0] AS negative_salaries",
+            "misses[1] AS missing_ids",
             "published",
             "coalesce(count, 0) AS published_rows",
         )

@@ -67,10 +67,11 @@ def expand_given_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return widen_map(users, LETTER_MAP, DECLARED_LETTERS).drop(LETTER_MAP)
 
 
-EXPAND_GIVEN_KEYS_SQL = f"""
-SELECT id, name.last AS name__last,
-       {", ".join(f"name.last_letters['{k}'] AS {LETTER_MAP}__{k}" for k in sorted(DECLARED_LETTERS))}
-FROM nested_users"""
+EXPAND_GIVEN_KEYS_SQL = """
+SELECT id, name.last AS name__last, letters['0'] AS name__last_letters__0,
+       letters['1'] AS name__last_letters__1, letters['10'] AS name__last_letters__10,
+       letters['2'] AS name__last_letters__2, letters['99'] AS name__last_letters__99
+FROM (SELECT *, name.last_letters AS letters FROM nested_users)"""
 
 
 def explode_name_collections(spark: SparkSession, sf_dir: str) -> DataFrame:

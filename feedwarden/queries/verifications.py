@@ -1,7 +1,6 @@
 """Tables, files and batches verified against checks."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedwarden.functions.results import failed_constraints, overall_status, row_count
 from feedwarden.operators.analyzers import Completeness, NonNegative, Uniqueness

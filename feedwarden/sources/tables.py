@@ -16,6 +16,7 @@ from feedwarden.sources.storage import Storage
 from feedwarden.sources.workspace import local_table
 
 _COMMITTED = "_COMMITTED"
+_CHANGE = "change_no"
 _VISIBLE = "[^_.]*"
 
 
@@ -99,48 +100,6 @@ class StoredTable:
             self._storage.discard(self._own_versions.pop(0))
 
 
-class KeyedTable:
-    """A table with one row per key that takes numbered sets of changes, as a stream makes them.
-
-    While it is small, every change rewrites it. Beyond `rewrite_below` bytes, changes are
-    appended and folded in only every `rewrite_every` revisions, so that a small change doesn't
-    cost a large rewrite; `read` gives the newest row of each key either way.
-    """
-
-    _REVISION = "_revision"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keys: Sequence[str],
-        *,
-        rewrite_below: int = 256 << 20,
-        rewrite_every: int = 50,
-    ) -> None:
-        self.keys = list(keys)
-        self._table = StoredTable(spark, folder)
-        self._rewrite_below = rewrite_below
-        self._rewrite_every = rewrite_every
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [F.desc(self._REVISION)])
-
-    def upsert(self, changes: DataFrame, revision: int) -> None:
-        """Store one new row for each changed key. Repeating a revision changes nothing."""
-        changes = changes.withColumn(self._REVISION, F.lit(revision).cast("bigint"))
-        if not self._table.exists():
-            self._table.replace(changes.hint("rebalance"))
-        elif self._table.size_bytes() < self._rewrite_below or revision % self._rewrite_every == 0:
-            self._table.replace(self._newest(self._table.read().unionByName(changes)))
-        else:
-            self._table.append(changes.hint("rebalance"))
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest(self._table.read()).drop(self._REVISION)
-
-
 class CommitLog:
     """A dataset that grows by numbered commits, each of which appears whole and at most once.
 
@@ -180,12 +139,72 @@ class CommitLog:
         self._storage.move(staged, self._commit_folder(number))
 
     def read(self) -> DataFrame:
-        """The rows of all commits. With a declared schema, a log without any is empty."""
-        if self.schema is not None and not self._storage.exists(self.folder):
-            return local_table(self.spark, [], self.schema)
-        return read_files(self.spark, "parquet", self.folder, self.schema).drop(self.label)
+        """The rows of all commits, each with its commit's number in the column `label`.
+
+        With a declared schema, a log without any commit is empty.
+        """
+        if self.schema is not None and self.last_number() is None:
+            return local_table(self.spark, [], self.schema).withColumn(self.label, F.lit(0))
+        return read_files(self.spark, "parquet", self.folder, self.schema)
 
     def read_attached(self, name: str) -> DataFrame:
         """The side table of this name, over all commits."""
         folders = self._storage.find(self.folder, f"{self.label}=*/_attached/{name}")
         return read_files(self.spark, "parquet", list(folders))
+
+
+class KeyedTable:
+    """A table with one row per key that is kept current by upserts.
+
+    While it is small, every upsert rewrites it. Beyond `rewrite_below` bytes, up to
+    `most_pending` sets of changes are kept beside it and then folded in together, so that a small
+    change doesn't cost a large rewrite. `read` gives each key's newest row either way.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        *,
+        rewrite_below: int = 256 << 20,
+        most_pending: int = 50,
+    ) -> None:
+        self.keys = list(keys)
+        self._table = StoredTable(spark, folder)
+        self._rewrite_below = rewrite_below
+        self._most_pending = most_pending
+
+    def exists(self) -> bool:
+        """Whether there has been an upsert."""
+        return self._table.exists()
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Store one new row for each changed key. Doing the same again changes nothing."""
+        pending = self._pending()
+        number = (pending.last_number() or 0) + 1
+        if not self.exists():
+            self._table.replace(changes)
+        elif number > self._most_pending or self._table.size_bytes() < self._rewrite_below:
+            changes = changes.withColumn(_CHANGE, F.lit(number))
+            self._table.replace(self._newest(self._all_rows(pending).unionByName(changes)))
+        else:
+            pending.commit(number, changes)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        pending = self._pending()
+        if pending.last_number() is None:
+            return self._table.read()
+        return self._newest(self._all_rows(pending))
+
+    def _pending(self) -> CommitLog:
+        """The changes since the last rewrite. They lie in its folder, and lapse with it."""
+        return CommitLog(self._table.spark, f"{self._table.current_folder()}/_pending/log", _CHANGE)
+
+    def _all_rows(self, pending: CommitLog) -> DataFrame:
+        rewritten = self._table.read().withColumn(_CHANGE, F.lit(0))
+        return rewritten.unionByName(pending.read()) if pending.has(1) else rewritten
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [F.desc(_CHANGE)]).drop(_CHANGE)

@@ -92,5 +92,6 @@ def keep_current(
 
     The rows are totals, not increments, so a micro-batch that is replayed does no harm.
     """
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
+    writer = aggregate.writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda changes, _: table.upsert(changes))
     return start(aggregate.sparkSession, writer, progress, large_state=large_state)

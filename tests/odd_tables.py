@@ -113,7 +113,8 @@ def _avro_users(random: Random) -> list[dict]:
         flawless = random.random() < 0.3
         users = [_user(random, flawless) for _ in range(random.randint(1, 4))]
         for record_no, user in enumerate(users + random.sample(resent, random.randint(0, 1)), 1):
-            rows.append({"location": location, "file_name": file_name, "record_no": record_no} | user)
+            key = {"location": location, "file_name": file_name, "record_no": record_no}
+            rows.append(key | user)
     return rows
 
 
@@ -143,7 +144,8 @@ def _csv_records(random: Random) -> list[dict]:
         records = [header]
         for _ in range(random.choice([0, 1, 3, 6])):
             fields = [random.choice(pools[name]) for name in header]
-            records.append(random.choice([fields] * 6 + [fields[:1], fields[:-1] or [""], [*fields, ""]]))
+            ragged = [fields[:1], fields[:-1] or [""], [*fields, ""]]
+            records.append(random.choice([fields] * 6 + ragged))
         for record_no, fields in enumerate(records):
             text = _csv_line(fields, random.choice([csv.QUOTE_MINIMAL] * 3 + [csv.QUOTE_ALL]))
             key = {"location": location, "file_name": file_name, "record_no": record_no}
@@ -186,9 +188,10 @@ def _ledger_row(random: Random, location: str, number: int, stamp: datetime) ->
 
     def check(name: str, level: str, metrics: list[dict]) -> list[dict]:
         held = [m["value"] >= 1 for m in metrics]
+        recorded = [random.choice([m, None]) for m in metrics]
         entries = (
-            (name, level, all(held), m["instance"], ok, None if ok else "no", random.choice([m, None]))
-            for m, ok in zip(metrics, held)
+            (name, level, all(held), m["instance"], ok, None if ok else "missed", kept)
+            for m, ok, kept in zip(metrics, held, recorded)
         )
         return [dict(zip(schemas.VALIDATION.names, entry)) for entry in entries]
 

@@ -27,7 +27,8 @@ def test_exit_code_tells_whether_the_table_passed(run, tmp_path):
 def test_profile_sql_movies_and_records(run, tmp_path):
     deliver_text(tmp_path / "in/m.json", '{"title":"Oak"}\n')
     assert "Completeness" in run("profile", "json", tmp_path / "in")[1]
-    assert "OAK" in run("sql", "json", tmp_path / "in", "--query", "SELECT upper(title) FROM input")[1]
+    query = "SELECT upper(title) FROM input"
+    assert "OAK" in run("sql", "json", tmp_path / "in", "--query", query)[1]
     assert "Sanity" in run("movies", tmp_path / "in", "--archive", tmp_path / "archive")[1]
     assert (tmp_path / "archive/checkresults").is_dir()
     assert "Key: 3, Value: val_3" in run("records", tmp_path / "records", "--count", 3)[1]
@@ -44,7 +45,8 @@ def test_validate_then_report_and_compact(run, tmp_path):
 
 
 def test_nest_then_flatten(spark, run, tmp_path):
-    deliver_avro(tmp_path / "u.avro", table(spark, "first_name string, last_name string", ("A", "Bo")))
+    users = table(spark, "first_name string, last_name string", ("A", "Bo"))
+    deliver_avro(tmp_path / "u.avro", users)
     run("nest", tmp_path / "u.avro", tmp_path / "nested")
     run("flatten", tmp_path / "nested", "--output", tmp_path / "wide")
     wide = spark.read.parquet(str(tmp_path / "wide"))

@@ -69,7 +69,8 @@ def test_merged_sketches_lose_nothing_across_distant_batches(spark):
         "'a' AS location", "id DIV 30000 * 3000 AS batch", "if(id < 30000, NULL, id % 70000) AS id"
     )
     estimates = rows(cumulative_distinct(key_sketches(records, "id")).orderBy("batch"))
-    assert [row[-1] for row in estimates] == [roughly(n) for n in (0, 30_000, 60_000, 70_000, 70_000)]
+    exact = (0, 30_000, 60_000, 70_000, 70_000)
+    assert [row[-1] for row in estimates] == [roughly(count) for count in exact]
     assert [estimates[-1][-1]] == rows(analyze(records, [ApproxCountDistinct("id")]), "value")
 
 

@@ -13,7 +13,7 @@ from tests.helpers import bag, rows, table
 
 def test_every_record_is_either_accepted_or_quarantined(spark, odd_tables, tmp_path):
     records = read_table(spark, odd_tables, "avro_users")
-    rejected = quarantine_records(records, default_suite(), str(tmp_path / "a"), str(tmp_path / "q"))
+    rejected = quarantine_records(records, default_suite(), f"{tmp_path}/a", f"{tmp_path}/q")
     accepted = spark.read.parquet(str(tmp_path / "a"))
     assert not accepted.isEmpty()
     assert not any(None in row or row.salary < 0 for row in accepted.collect())

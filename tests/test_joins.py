@@ -28,7 +28,10 @@ def test_lookup_join_equals_a_plain_join(spark, monkeypatch, way, how):
 
 
 def test_union_matches_names_and_keeps_repeats(spark):
-    first, second = table(spark, "a int, b int", (1, 2), (1, 2)), table(spark, "b int, a int", (2, 1))
+    first = table(spark, "a int, b int", (1, 2), (1, 2))
+    second = table(spark, "b int, a int", (2, 1))
     assert bag(joins.union_labeled({"x": first, "y": second}, "source")) == [
-        *(("x", 1, 2), ("x", 1, 2), ("y", 1, 2))
+        ("x", 1, 2),
+        ("x", 1, 2),
+        ("y", 1, 2),
     ]

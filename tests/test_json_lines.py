@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from feedwarden.operators.json_lines import infer_types, parse_objects
 from feedwarden.plans.gating import load_json_lines
 from feedwarden.queries.raw_text import json_infer_schema
-from tests.helpers import bag, deliver_text, rows, table
+from tests.helpers import deliver_text, rows, table
 
 CORRUPT = [
     *('{"z":1} x', '{"z":1}{"z":2}', '{"z":1},{"z":2}', '{"z":1}]}', '[{"z":1}]', "{'z':1}"),
@@ -83,7 +83,7 @@ def test_inference_of_deep_empty_and_mixed_values(spark):
 
 KEYS = st.sampled_from(["a", "b0", '"', "\\"])
 VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text('"\\:0{', max_size=4),
+    st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text('"\\:0{'),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(KEYS, inner),
 )
 

@@ -58,14 +58,18 @@ def test_all_nans_are_one_value_and_so_are_both_zeros(spark):
 def test_without_rows_counts_are_zero_and_all_else_fails(spark):
     df = table(spark, "x double, y double")
     counts = (Size(), CountDistinct("x"), ApproxCountDistinct("x"))
-    others = (Completeness("x"), NonNegative("x"), Uniqueness("x"), Mean("x"), Correlation("x", "y"))
+    shares = (Completeness("x"), NonNegative("x"), Uniqueness("x"))
+    others = (*shares, Mean("x"), Correlation("x", "y"))
     assert values(df, *counts, *others) == [0] * 3 + [None] * 5
 
 
 def test_column_of_nulls(spark):
     df = table(spark, "x double", None, None)
     assert values(df, Completeness("x"), NonNegative("x"), Uniqueness("x"), Mean("x")) == [
-        *(0, 1, None, None)
+        0,
+        1,
+        None,
+        None,
     ]
 
 
@@ -124,13 +128,18 @@ def test_odd_column_names_and_types_are_profiled(spark):
         "SELECT 1 AS `a.b`, NULL AS `c``d e`, 1.5BD AS readings, X'00' AS label, map(1, 2) AS value"
     )
     assert rows(column_overview(df), "column_name", "position", "filled") == [
-        *(("a.b", 1, 1), ("c`d e", 2, 0), ("readings", 3, 1), ("label", 4, 1), ("value", 5, 1))
+        ("a.b", 1, 1),
+        ("c`d e", 2, 0),
+        ("readings", 3, 1),
+        ("label", 4, 1),
+        ("value", 5, 1),
     ]
 
 
 def test_repeated_analyzer_gives_one_row_and_none_gives_none(spark):
     df = table(spark, "x int", 1)
-    assert rows(successful(analyze(df, [Size(), Size(), Mean("y")]))) == [("Dataset", "*", "Size", 1)]
+    readings = analyze(df, [Size(), Size(), Mean("y")])
+    assert rows(successful(readings)) == [("Dataset", "*", "Size", 1)]
     assert rows(analyze(df, [])) == []
 
 

@@ -20,7 +20,8 @@ def test_letters_are_code_points(spark):
 
 
 def test_full_name_skips_null_parts_but_not_empty_ones(spark):
-    df = table(spark, "a string, b string", ("Mia", "Oak"), (None, "Oak"), ("", "Oak"), (None, None))
+    people = [("Mia", "Oak"), (None, "Oak"), ("", "Oak"), (None, None)]
+    df = table(spark, "a string, b string", *people)
     names = df.select(name_record(F.col("a"), F.col("b")).alias("n"))
     assert rows(names, "n.full") == rows(names, "n.name.full") == ["Mia Oak", "Oak", " Oak", ""]
     assert rows(names, "n.components")[1] == ["Oak", None, "Oak"]

@@ -70,7 +70,7 @@ def test_numbering_an_empty_table(spark):
     assert rows(number_rows(table(spark, "x int"), ["x"], "n")) == []
 
 
-def test_exported_files_follow_the_order_and_split_a_hot_value(spark, tmp_path, unmerged_partitions):
+def test_exported_files_are_in_order_and_split_a_hot_value(spark, tmp_path, unmerged_partitions):
     df = spark.range(0, 5000, 1, 6).selectExpr("id", "if(id % 2 = 0, 0, id * 7 % 13) AS secret")
     export_sorted(df, ["secret", "id"], ["id"], str(tmp_path / "out"))
 

@@ -21,7 +21,8 @@ def test_awkward_values_survive_a_write_and_an_append(spark, odd_tables, tmp_pat
     write_files(users.repartition(3), file_format, folder)
     write_files(users, file_format, folder, "append")
     schema = users.schema if file_format == "json" else None
-    assert repr(bag(read_files(spark, file_format, folder, schema))) == repr(bag(users.union(users)))
+    stored = read_files(spark, file_format, folder, schema)
+    assert repr(bag(stored)) == repr(bag(users.union(users)))
 
 
 def test_csv_keeps_quotes_line_breaks_and_spaces_and_infers_types(spark, tmp_path):
@@ -73,7 +74,8 @@ def test_file_belongs_to_the_nearest_location(spark, tmp_path, mixed_csv):
 
 def test_batch_number_is_the_whole_run_of_digits(spark):
     numbers = {"u11.csv": 11, "u003.avro": 3, "7.csv": 7, "u1_2.csv": 2}
-    numbers |= dict.fromkeys(["9/.csv", "u4.csv.tmp", "u4.CSV", "u4.csv\n", "u٤.csv", "9" * 20 + ".csv"])
+    unnumbered = ["9/.csv", "u4.csv.tmp", "u4.CSV", "u4.csv\n", "u\u0664.csv", "9" * 20 + ".csv"]
+    numbers |= dict.fromkeys(unnumbered)
     paths = table(spark, "path string", *numbers)
     assert dict(rows(paths.select("path", batch_number(F.col("path"))))) == numbers
 
@@ -84,7 +86,8 @@ def test_records_job_replaces_its_earlier_copy(spark, tmp_path):
     expected = [(key, f"val_{key}") for key in range(1, 101)]
     assert sorted(rows(answers["all"])) == sorted(rows(answers["stored"])) == expected
     assert bag(answers["formatted"]) == [f"Key: {key}, Value: val_{key}" for key in range(1, 10)]
-    assert [rows(answers[step]) for step in ("count", "filtered", "alias")] == [[100], [1], ["val_1"]]
+    for step, answer in {"count": 100, "filtered": 1, "alias": "val_1"}.items():
+        assert rows(answers[step]) == [answer]
 
 
 def test_movie_job_reports_its_schema_and_archives_failures(spark, tmp_path):

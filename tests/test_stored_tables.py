@@ -60,11 +60,11 @@ def test_folder_that_was_there_can_be_neither_claimed_nor_discarded(spark, tmp_p
 
 @pytest.mark.parametrize("rewrite_below", [0, 1 << 20])
 def test_keyed_table_keeps_the_newest_row_and_ignores_a_replay(spark, tmp_path, rewrite_below):
-    keyed = KeyedTable(spark, str(tmp_path), ["k"], rewrite_below=rewrite_below, rewrite_every=2)
+    keyed = KeyedTable(spark, str(tmp_path), ["k"], rewrite_below=rewrite_below, most_pending=2)
     expected = {}
-    for revision, keys in [(0, ["a", None]), (1, ["a", "b"]), (1, ["a", "b"]), (2, [None]), (3, ["b"])]:
-        keyed.upsert(table(spark, "k string, v int", *((k, revision) for k in keys)), revision)
-        expected |= dict.fromkeys(keys, revision)
+    for changes in [{"a": 0, None: 0}, {"a": 1, "b": 1}, {"a": 1, "b": 1}, {None: 2}, {"b": 3}]:
+        keyed.upsert(table(spark, "k string, v int", *changes.items()))
+        expected |= changes
         assert bag(keyed.read()) == sorted(expected.items(), key=repr)
 
 
@@ -78,7 +78,7 @@ def test_commit_appears_whole_or_not_at_all(spark, tmp_path, doomed):
     log.commit(1, spark.range(2), {"notes": spark.range(8, 9)})
     with pytest.raises(FileExistsError):
         log.commit(1, spark.range(2))
-    assert (bag(log.read()), rows(log.read_attached("notes"))) == ([0, 1], [8])
+    assert (bag(log.read(), "id"), rows(log.read_attached("notes"))) == ([0, 1], [8])
 
 
 def test_compacting_again_drops_nothing(spark, odd_tables, tmp_path):

@@ -111,7 +111,7 @@ def test_monitor_equals_one_batch_after_a_crash(
     assert spark.conf.getAll == settings
 
 
-def test_status_board_follows_a_ledger_through_its_compaction(spark, odd_tables, tmp_path, progress):
+def test_status_board_follows_a_ledger_through_compaction(spark, odd_tables, tmp_path, progress):
     history = read_table(spark, odd_tables, "run_ledger")
     ledger, board = open_ledger(spark, str(tmp_path / "ledger")), str(tmp_path / "board")
     ledger.append(history.where("new_checkpoint < 3"))
@@ -120,7 +120,8 @@ def test_status_board_follows_a_ledger_through_its_compaction(spark, odd_tables,
 
     stream = arriving(spark, "parquet", ledger.folder, LEDGER)
     monitors.STATUS_BOARD.start(stream, board, progress).awaitTermination()
-    assert bag(monitors.STATUS_BOARD.read(spark, board)) == bag(monitors.STATUS_BOARD.aggregate(history))
+    expected = monitors.STATUS_BOARD.aggregate(history)
+    assert bag(monitors.STATUS_BOARD.read(spark, board)) == bag(expected)
 
 
 def test_flattened_schema_stays_whatever_keys_arrive(spark, tmp_path):

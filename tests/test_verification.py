@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedwarden import Check, Level, Mean, default_suite, verify
 from feedwarden.plans.quality import MOVIE_CHECKS
 from feedwarden.schemas import LEDGER
-from tests.helpers import bag, rows, table
+from tests.helpers import rows, table
 
 FLAGS = ("constraint_metric.success", "constraint_success", "check_success")
 
@@ -34,7 +34,10 @@ def test_catalog_with_a_few_repeated_titles(spark):
         (1, True, True, False, None),
     ]
     assert rows(verification.report(), "check_status", "constraint_status") == [
-        *(("Success", "Success"), ("Success", "Success"), ("Error", "Failure"), ("Error", "Success"))
+        ("Success", "Success"),
+        ("Success", "Success"),
+        ("Error", "Failure"),
+        ("Error", "Success"),
     ]
     assert rows(verification.status()) == ["Error"]
 
@@ -66,7 +69,7 @@ def test_status_is_that_of_the_gravest_failed_check(spark):
     df = table(spark, "g int, x int", (1, 1), (2, None), (3, -1), (4, -1), (4, None))
     checks = [Check("Filled", Level.WARNING).is_complete("x"), Check("Sign").is_non_negative("x")]
     verification = verify(df, checks, ["g"])
-    assert bag(verification.status()) == [(1, "Success"), (2, "Warning"), (3, "Error"), (4, "Error")]
+    assert dict(rows(verification.status())) == {1: "Success", 2: "Warning", 3: "Error", 4: "Error"}
     assert rows(verification.report().where("g = 2"), "check_status") == ["Warning", "Success"]
 
 
@@ -83,7 +86,7 @@ def test_checks_of_one_name_are_judged_apart(spark):
 
 def test_packed_lists_have_the_types_of_the_ledger(spark):
     packed = verify(table(spark, "x int", 1), [Check("All").is_complete_everywhere()]).packed()
-    assert packed.dtypes == [(name, LEDGER[name].dataType.simpleString()) for name in packed.columns]
+    assert packed.dtypes == [(field.name, field.dataType.simpleString()) for field in LEDGER[-2:]]
 
 
 @pytest.mark.parametrize("checks", [[], [Check("Empty")]])
