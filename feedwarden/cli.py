@@ -107,19 +107,15 @@ def _flatten(spark: SparkSession, options: Namespace) -> None:
 
 def _records(spark: SparkSession, options: Namespace) -> None:
     """Generate records, query them, store them as Parquet and query the copy."""
-    records = generate_records(spark, options.count)
-    for step, answer in query_and_store(records, options.folder, options.save_mode).items():
-        print(step)
-        answer.show(options.show, truncate=False)
+    _emit(query_and_store(generate_records(spark, options.count), options.folder), options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedwarden")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    shows = argparse.ArgumentParser(add_help=False)
-    shows.add_argument("--show", type=int, default=100, help="rows to print (default: 100)")
-    emits = argparse.ArgumentParser(add_help=False, parents=[shows])
+    emits = argparse.ArgumentParser(add_help=False)
+    emits.add_argument("--show", type=int, default=100, help="rows to print (default: 100)")
     emits.add_argument("--output", help="write the whole result to this new Parquet folder")
     reads = argparse.ArgumentParser(add_help=False, parents=[emits])
     reads.add_argument("format", choices=_FORMATS)
@@ -161,10 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     flatten.add_argument("dataset")
     flatten.add_argument("--map-column", default=LETTER_MAP, help="by its flattened name")
 
-    records = command(_records, shows)
+    records = command(_records, emits)
     records.add_argument("folder")
     records.add_argument("--count", type=int, default=100)
-    records.add_argument("--save-mode", default="errorifexists", help="one of Spark's save modes")
     return parser
 
 

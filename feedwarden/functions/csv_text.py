@@ -25,8 +25,16 @@ def _unquoted(field: Column) -> Column:
 def field_count(record: Column) -> Column:
     """The number of `split_fields`, without the cost of splitting."""
     quote_aware = F.regexp_count(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    return F.when(record.contains('"'), quote_aware).otherwise(commas + 1)
+    return F.when(record.contains('"'), quote_aware).otherwise(_occurrences(record, ",") + 1)
+
+
+def quote_count(line: Column) -> Column:
+    """The number of quote characters in a line."""
+    return _occurrences(line, '"')
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
 def places_in(header: Column, names: Column) -> Column:

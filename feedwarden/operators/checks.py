@@ -18,6 +18,11 @@ from feedwarden.operators.analyzers import (
 
 Assertion = Callable[[Column], Column]
 
+# The names under which existing ledgers hold the checks of the default suite.
+SIZE_CHECK = "Size nonzero"
+AMOUNT_CHECK = "Salary positive"
+COMPLETENESS_CHECK = "Fields complete"
+
 
 class Level(StrEnum):
     """How grave it is when a check fails."""
@@ -109,9 +114,8 @@ def analyzers_of(checks: Suite) -> list[Analyzer]:
 
 def default_suite(amount: str = "salary") -> list[Check]:
     """What is asked of any delivery: it has rows, no negative `amount` and no null anywhere."""
-    # The check names are the ones that existing ledgers hold.
     return [
-        Check("Size nonzero").has_rows(),
-        Check("Salary positive").is_non_negative(amount),
-        Check("Fields complete").is_complete_everywhere(),
+        Check(SIZE_CHECK).has_rows(),
+        Check(AMOUNT_CHECK).is_non_negative(amount),
+        Check(COMPLETENESS_CHECK).is_complete_everywhere(),
     ]

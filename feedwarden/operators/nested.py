@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from feedwarden.functions.columns import column, quoted
+from feedwarden.functions.columns import column, constant, quoted
 from feedwarden.operators.joins import union_all
 from feedwarden.sources.workspace import collect_bounded, local_table
 
@@ -84,6 +84,22 @@ def widen_map(df: DataFrame, map_column: str, keys: Iterable[Any] | None = None)
     return df.select("*", *(cell.alias(name) for cell, name in zip(cells, names)))
 
 
+def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The non-null cells of `columns`, all of one type, as rows: a fixed shape for any width.
+
+    Each has its ``column_name``, that column's ``position`` in `df` from 1, and its ``value``.
+    """
+    positions = {name: position for position, name in enumerate(df.columns, start=1)}
+    labels = [{"column_name": name, "position": positions[name]} for name in columns]
+    label = constant(labels, "array<struct<column_name:string, position:int>>")[F.col("place")]
+    return (
+        df.select(*keep, F.posexplode(F.array(*map(quoted, columns))).alias("place", "value"))
+        .where("value IS NOT NULL")
+        .select(*keep, label.alias("label"), "value")
+        .select(*keep, "label.*", "value")
+    )
+
+
 def explode_collections(
     df: DataFrame, collections: Mapping[str, Column], keep: Sequence[str]
 ) -> DataFrame:

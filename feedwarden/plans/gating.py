@@ -63,7 +63,7 @@ def load_json_lines(
 ) -> DataFrame:
     """Read JSON Lines as `schema`, after adding the corrupt lines to a folder of text files."""
     lines = read_files(spark, "text", paths, lineSep="\n")
-    write_files(corrupt_lines(lines, "value"), "text", corrupt_folder, "append")
+    write_files(corrupt_lines(lines, "value"), "text", corrupt_folder, append=True)
     return parse_objects(lines, "value", schema)
 
 

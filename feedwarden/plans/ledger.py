@@ -7,6 +7,13 @@ location and ``new_checkpoint``; every report counts runs, not rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.functions.results import (
+    check_failed,
+    failed_constraints,
+    incomplete_columns,
+    row_count,
+)
+from feedwarden.operators.checks import AMOUNT_CHECK, SIZE_CHECK
 from feedwarden.operators.joins import lookup_join
 from feedwarden.operators.nested import flatten
 from feedwarden.operators.ordering import first_per_key, with_previous
@@ -32,6 +39,22 @@ def with_last_checkpoint(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup_join(rows, last, ["location"])
 
 
+def with_summary(rows: DataFrame) -> DataFrame:
+    """Add to the rows of a batch or file ledger their default-suite results as plain columns."""
+    salary = F.get(F.filter("validation", lambda entry: entry["check_name"] == AMOUNT_CHECK), 0)
+    return rows.withColumns(
+        {
+            "row_count": row_count(),
+            "size_ok": ~check_failed(SIZE_CHECK),
+            "salary_share": salary["constraint_metric"]["value"],
+            "salary_ok": ~check_failed(AMOUNT_CHECK),
+            "incomplete": incomplete_columns(),
+            "failed_constraints": failed_constraints(),
+            "passed": failed_constraints() == 0,
+        }
+    )
+
+
 def flat_validations(ledger: DataFrame) -> DataFrame:
     """One flat row per validation entry of every ledger row, for tools that can't read lists."""
     return flatten(ledger.select(*RUN_KEY, "run_timestamp", F.inline("validation")))

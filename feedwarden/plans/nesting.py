@@ -28,7 +28,7 @@ class WideTable(NamedTuple):
 def append_nested(users: DataFrame, output_folder: str) -> None:
     """Give each user the nested record ``name`` and append all to an Avro dataset."""
     nested = users.withColumn("name", name_record(F.col("first_name"), F.col("last_name")))
-    write_files(nested, "avro", output_folder, "append")
+    write_files(nested, "avro", output_folder, append=True)
 
 
 def nest_files(spark: SparkSession, inputs: Paths, output_folder: str) -> None:
@@ -36,6 +36,24 @@ def nest_files(spark: SparkSession, inputs: Paths, output_folder: str) -> None:
     append_nested(read_files(spark, "avro", inputs, recursiveFileLookup=True), output_folder)
 
 
+def read_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids and names of a nested dataset as flat columns, with the letters in spelling order."""
+    return read_files(spark, "avro", folder).selectExpr(
+        "id",
+        "name.full AS name_full",
+        "name.first AS name_first",
+        "name.last AS name_last",
+        "sort_array(map_keys(name.last_letters)::array<int>)::array<string> AS letter_keys",
+        """sort_array(arrays_zip(
+            map_keys(name.last_letters)::array<int>, map_values(name.last_letters)
+        ))['1'] AS letters""",
+        "name.components",
+        "name.name.full AS inner_full",
+        "name.name.first AS inner_first",
+        "name.name.last AS inner_last",
+    )
+
+
 def flatten_files(spark: SparkSession, folder: str, map_column: str) -> WideTable:
     """Flatten a nested Avro dataset and widen `map_column`, a flattened name, by all its keys."""
     nested = read_files(spark, "avro", folder)

@@ -107,7 +107,7 @@ class ResultArchive:
             "checkresults": verification.report().drop("name", "value"),
         }
         for dataset, rows in results.items():
-            write_files(rows, "json", f"{self.folder}/{dataset}", "append")
+            write_files(rows, "json", f"{self.folder}/{dataset}", append=True)
 
     def read(self, dataset: str) -> DataFrame:
         """All rows so far of one of the datasets in `SCHEMAS`."""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.functions.text import key_value_label
-from feedwarden.sources.formats import read_files, write_files
+from feedwarden.operators.joins import union_labeled
+from feedwarden.sources.tables import StoredTable
 
 
 def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
@@ -19,17 +20,18 @@ def generate_records(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(1, count + 1).selectExpr("id AS record_key", "'val_' || id AS record_value")
 
 
-def query_and_store(records: DataFrame, folder: str, save_mode: str) -> dict[str, DataFrame]:
+def query_and_store(records: DataFrame, folder: str) -> DataFrame:
     """Query records by SQL and by DataFrame calls, store them as Parquet and query the copy.
 
-    Returns each step's answer under its name. The two tables stay queryable as ``records`` and
-    ``stored_records``.
+    The copy replaces the table that the folder held. Returns the answers of all steps, labeled
+    in ``step``. The two tables stay queryable as ``records`` and ``stored_records``.
     """
     spark = records.sparkSession
-    write_files(records, "parquet", folder, save_mode)
-    stored = read_files(spark, "parquet", folder)
+    copy = StoredTable(spark, folder)
+    copy.replace(records)
+    stored = copy.read()
     key, value = F.col("record_key"), F.col("record_value")
-    return {
+    answers = {
         "all": run_sql(spark, "SELECT record_key, record_value FROM records", records=records),
         "count": spark.sql("SELECT count(*) AS record_key FROM records"),
         "formatted": spark.sql("SELECT * FROM records WHERE record_key < 10").select(
@@ -39,3 +41,5 @@ def query_and_store(records: DataFrame, folder: str, save_mode: str) -> dict[str
         "alias": stored.where(key == 1).select(value),
         "stored": run_sql(spark, "TABLE stored_records", stored_records=stored),
     }
+    shape = records.schema.toNullable()
+    return union_labeled({step: answer.to(shape) for step, answer in answers.items()}, "step")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwarden.operators.checks import AMOUNT_CHECK
 from feedwarden.plans import history
 from feedwarden.plans.expectations import check_latest_runs, forecast_sizes
 from feedwarden.plans.failure_risk import predict_latest_runs
@@ -153,4 +154,4 @@ FROM fitted GROUP BY location HAVING count(*) >= 5"""
 def predict_check_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that each location's latest batch fails the salary check, from its past alone."""
     model_folder = work_folder(spark, "failure-model")
-    return predict_latest_runs(_ledger(spark, sf_dir), "Salary positive", model_folder)
+    return predict_latest_runs(_ledger(spark, sf_dir), AMOUNT_CHECK, model_folder)

@@ -65,10 +65,13 @@ def read_files(
 
 
 def write_files(
-    df: DataFrame, file_format: str, folder: str, mode: str = "errorifexists", **options: Any
+    df: DataFrame, file_format: str, folder: str, *, append: bool = False, **options: Any
 ) -> None:
-    """Write a table to a folder, in one of Spark's save modes."""
-    writer = df.write.format(provider(file_format)).mode(mode)
+    """Write a table to a new folder or, with `append`, add it to a dataset that may exist.
+
+    To replace a table, use `tables.StoredTable`, which deletes nothing before the new one stands.
+    """
+    writer = df.write.format(provider(file_format)).mode("append" if append else "errorifexists")
     writer.options(**_WRITE_OPTIONS.get(file_format, {}) | options).save(folder)
 
 

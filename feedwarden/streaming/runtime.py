@@ -1,7 +1,5 @@
 """What all streaming jobs share: their file source, their progress and their way to start."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +10,7 @@ from feedwarden.plans.file_groups import FILES_PER_SCAN
 from feedwarden.sources.formats import provider
 from feedwarden.sources.storage import literal_path
 from feedwarden.sources.tables import KeyedTable
+from feedwarden.sources.workspace import session_settings
 
 # By default Spark skips a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -65,26 +64,11 @@ def start(
     if progress.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(progress.state_partitions)
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    with _session_settings(spark, settings):
+    # A stream copies the session's settings as it starts, so they can be put back at once.
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", progress.folder).trigger(**trigger).start()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back at once."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def keep_current(
     aggregate: DataFrame, table: KeyedTable, progress: Progress, *, large_state: bool = False
 ) -> StreamingQuery:

@@ -16,6 +16,7 @@ from feedwarden.operators.ordering import (
     with_previous,
 )
 from feedwarden.plans.users import export_sorted
+from feedwarden.sources.workspace import session_settings
 from tests.helpers import bag, rows, table
 
 
@@ -34,9 +35,8 @@ def series(spark):
 @pytest.fixture
 def unmerged_partitions(spark):
     """Keeps Spark from merging small shuffles into one partition."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.mark.parametrize("include_current", [True, False])

@@ -1,5 +1,8 @@
 """Reading, writing and listing files."""
 
+import csv
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,17 +12,19 @@ from feedwarden.functions.paths import batch_number
 from feedwarden.operators.csv_records import bad_records
 from feedwarden.plans.quality import ResultArchive, assess_movies
 from feedwarden.plans.records import generate_records, query_and_store
+from feedwarden.sources import csv_files
 from feedwarden.sources.csv_files import read_by_header, read_records
 from feedwarden.sources.formats import read_table
 from feedwarden.sources.landing import Landing
-from tests.helpers import bag, deliver_text, rows, table
+from feedwarden.sources.workspace import session_settings
+from tests.helpers import bag, deliver_text, physical_plan, rows, table
 
 
 @pytest.mark.parametrize("file_format", ["avro", "json", "orc", "parquet"])
 def test_awkward_values_survive_a_write_and_an_append(spark, odd_tables, tmp_path, file_format):
     users, folder = read_table(spark, odd_tables, "stored_users"), str(tmp_path / "a [b]")
     write_files(users.repartition(3), file_format, folder)
-    write_files(users, file_format, folder, "append")
+    write_files(users, file_format, folder, append=True)
     schema = users.schema if file_format == "json" else None
     stored = read_files(spark, file_format, folder, schema)
     assert repr(bag(stored)) == repr(bag(users.union(users)))
@@ -56,6 +61,23 @@ def test_csv_files_are_matched_by_their_own_headers(mixed_csv):
     ]
 
 
+def test_large_csv_file_is_split_even_inside_its_quoted_fields(spark, tmp_path, monkeypatch):
+    random = Random(3)
+    notes = ["plain", 'a "b"', "1,looks like\n2,a record\n\n", '"\n""\n', "long\n" * 900, "end\\"]
+    records = [(number, random.choice(notes), random.choice(notes)) for number in range(120)]
+    (tmp_path / "a").mkdir()
+    for name, content in {"large.csv": records, "small.csv": [(-1, "x\ny", "z")]}.items():
+        with open(tmp_path / "a" / name, "w", newline="") as file:
+            csv.writer(file).writerows([("id", "first", "second"), *content])
+
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    schema = StructType.fromDDL("id int, first string, second string")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        read = read_by_header(Landing(spark, ["a"], str(tmp_path)), schema)
+        assert "FileScan text" in physical_plan(read)
+        assert sorted(rows(read, *schema.names)) == [(-1, "x\ny", "z"), *records]
+
+
 def test_bad_records_are_found_in_real_files(mixed_csv):
     assert bag(bad_records(read_records(mixed_csv), StructType.fromDDL("id int"))) == [
         ("a", "1.csv", 2, "id", 'who,""'),
@@ -81,13 +103,12 @@ def test_batch_number_is_the_whole_run_of_digits(spark):
 
 
 def test_records_job_replaces_its_earlier_copy(spark, tmp_path):
-    query_and_store(generate_records(spark, 300), str(tmp_path / "out"), "overwrite")
-    answers = query_and_store(generate_records(spark, 100), str(tmp_path / "out"), "overwrite")
-    expected = [(key, f"val_{key}") for key in range(1, 101)]
-    assert sorted(rows(answers["all"])) == sorted(rows(answers["stored"])) == expected
-    assert bag(answers["formatted"]) == [f"Key: {key}, Value: val_{key}" for key in range(1, 10)]
-    for step, answer in {"count": 100, "filtered": 1, "alias": "val_1"}.items():
-        assert rows(answers[step]) == [answer]
+    query_and_store(generate_records(spark, 300), str(tmp_path))
+    answers = query_and_store(generate_records(spark, 100), str(tmp_path))
+    expected = [(step, key, f"val_{key}") for step in ("all", "stored") for key in range(1, 101)]
+    expected += [("formatted", None, f"Key: {key}, Value: val_{key}") for key in range(1, 10)]
+    expected += [("count", 100, None), ("filtered", 1, None), ("alias", None, "val_1")]
+    assert bag(answers) == sorted(expected, key=repr)
 
 
 def test_movie_job_reports_its_schema_and_archives_failures(spark, tmp_path):

@@ -104,7 +104,7 @@ def test_monitor_equals_one_batch_after_a_crash(
     settings = spark.conf.getAll
     write_files(everything.where(early), "parquet", inbox)
     crash_after(monkeypatch, KeyedTable, "upsert", start)
-    write_files(everything.where(~early), "parquet", inbox, "append")
+    write_files(everything.where(~early), "parquet", inbox, append=True)
     start().awaitTermination()
 
     assert_same_rows(monitor.read(spark, stored).toArrow(), monitor.aggregate(everything).toArrow())
