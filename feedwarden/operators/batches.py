@@ -8,7 +8,7 @@ from feedwarden.functions.paths import batch_number
 from feedwarden.functions.sketches import estimate_sql, sketch_sql
 from feedwarden.operators.ordering import Running, running
 from feedwarden.schemas import BATCH_KEY
-from feedwarden.sources.workspace import materialize
+from feedwarden.workspace import materialize
 
 
 def with_batch(df: DataFrame, file_format: str) -> DataFrame:

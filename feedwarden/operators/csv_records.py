@@ -18,7 +18,7 @@ from feedwarden.operators.batches import with_batch
 from feedwarden.operators.joins import lookup_join
 from feedwarden.operators.ordering import with_previous
 from feedwarden.schemas import BATCH_KEY, FILE_KEY, RECORD_KEY
-from feedwarden.sources.workspace import materialize
+from feedwarden.workspace import materialize
 
 # Each number type holds the ones before it.
 _TYPES = ("int", "bigint", "double", "timestamp", "string")

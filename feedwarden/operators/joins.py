@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.sources.workspace import materialize
+from feedwarden.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
 HOT_KEY_ROWS = 10_000

@@ -15,7 +15,7 @@ from feedwarden.functions.json_text import (
     whole_object,
 )
 from feedwarden.functions.text import has_no_content
-from feedwarden.sources.workspace import materialize
+from feedwarden.workspace import materialize
 
 _LEVELS_PER_PASS = 4
 

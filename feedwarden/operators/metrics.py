@@ -27,7 +27,7 @@ from feedwarden.operators.analyzers import (
     RowAnalyzer,
     Size,
 )
-from feedwarden.sources.workspace import local_table
+from feedwarden.workspace import local_table
 
 _LABELS_TYPE = (
     "array<struct<entity:string, name:string, instance:string, cause:string, fallback:double>>"

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructT
 
 from feedwarden.functions.columns import column, constant, quoted
 from feedwarden.operators.joins import union_all
-from feedwarden.sources.workspace import collect_bounded, local_table
+from feedwarden.workspace import collect_bounded, local_table
 
 SEPARATOR = "__"
 MOST_MAP_KEYS = 10_000

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.columns import constant
 from feedwarden.operators.joins import lookup_join
-from feedwarden.sources.workspace import materialize
+from feedwarden.workspace import materialize
 
 Order = Sequence[Column | str]
 

@@ -21,7 +21,7 @@ from feedwarden.operators.checks import (
 )
 from feedwarden.operators.metrics import measure, profile_analyzers, successful
 from feedwarden.schemas import METRIC, VALIDATION
-from feedwarden.sources.workspace import materialize
+from feedwarden.workspace import materialize
 
 
 def _fields(struct: str, names: Sequence[str]) -> str:

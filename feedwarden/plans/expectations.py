@@ -13,7 +13,7 @@ from feedwarden.operators.metrics import analyze
 from feedwarden.plans.history import METRIC_KEY, run_metrics
 from feedwarden.plans.ledger import RUN_KEY, runs, with_last_checkpoint
 from feedwarden.sources.tables import StoredTable
-from feedwarden.sources.workspace import collect_bounded, materialize
+from feedwarden.workspace import collect_bounded, materialize
 
 FEWEST_RUNS = 5
 DEVIATIONS = 3

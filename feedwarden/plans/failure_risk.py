@@ -16,7 +16,7 @@ from feedwarden.functions.results import check_failed
 from feedwarden.operators.ordering import Running, running
 from feedwarden.plans.ledger import RUN_KEY, runs, with_last_checkpoint
 from feedwarden.sources.tables import StoredTable
-from feedwarden.sources.workspace import collect_bounded, local_table, materialize
+from feedwarden.workspace import collect_bounded, local_table, materialize
 
 # The weight of the coarser situation's rate, in runs.
 PRIOR_RUNS = 50

@@ -18,7 +18,7 @@ from feedwarden.operators.verification import judge, measure_for
 from feedwarden.schemas import BATCH_KEY
 from feedwarden.sources.formats import Paths, read_files, write_and_reread, write_files
 from feedwarden.sources.tables import CommitLog
-from feedwarden.sources.workspace import materialize
+from feedwarden.workspace import materialize
 
 
 def row_rules(df: DataFrame, checks: Suite) -> list[ShareAnalyzer]:

@@ -16,7 +16,7 @@ from feedwarden.operators.metrics import measure, profile_analyzers
 from feedwarden.plans.ledger import RUN_KEY, runs
 from feedwarden.schemas import FILE_KEY
 from feedwarden.sources.tables import KeyedTable, StoredTable
-from feedwarden.sources.workspace import materialize
+from feedwarden.workspace import materialize
 
 _METRIC = ("name", "instance")
 

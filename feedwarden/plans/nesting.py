@@ -10,7 +10,7 @@ from feedwarden.functions.text import name_record
 from feedwarden.operators.duplicates import count_copies
 from feedwarden.operators.nested import describe_schema, flatten, widen_map
 from feedwarden.sources.formats import Paths, read_files, write_files
-from feedwarden.sources.workspace import materialize
+from feedwarden.workspace import materialize
 
 _log = logging.getLogger(__name__)
 

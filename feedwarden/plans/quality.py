@@ -15,7 +15,7 @@ from feedwarden.operators.nested import describe_schema
 from feedwarden.operators.verification import Verification, verify
 from feedwarden.schemas import MOVIE
 from feedwarden.sources.formats import read_files, write_files
-from feedwarden.sources.workspace import materialize
+from feedwarden.workspace import materialize
 
 _log = logging.getLogger(__name__)
 

@@ -20,7 +20,7 @@ from feedwarden.plans.users import combine_formats, export_sorted
 from feedwarden.queries import sql_parts as sql
 from feedwarden.schemas import BATCH_KEY, RECORD_KEY, USER_COLUMNS
 from feedwarden.sources.formats import read_table, write_and_reread
-from feedwarden.sources.workspace import work_folder
+from feedwarden.workspace import work_folder
 
 
 def _delivered(spark: SparkSession, sf_dir: str) -> DataFrame:

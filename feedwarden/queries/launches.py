@@ -11,7 +11,7 @@ from feedwarden.plans.ledger import audit, flat_validations
 from feedwarden.queries import sql_parts as sql
 from feedwarden.schemas import FEED, METRIC, USER_COLUMNS
 from feedwarden.sources.formats import read_table
-from feedwarden.sources.workspace import work_folder
+from feedwarden.workspace import work_folder
 
 _MANIFEST = f"""manifest AS (
     SELECT *, regexp_extract(path, '[.](csv|avro)$', 1) AS datatype,

@@ -19,7 +19,7 @@ from feedwarden.plans.nesting import LETTER_MAP, append_nested, flatten_files, s
 from feedwarden.queries import sql_parts as sql
 from feedwarden.schemas import RECORD_KEY, USER_COLUMNS
 from feedwarden.sources.formats import read_table, write_and_reread
-from feedwarden.sources.workspace import work_folder
+from feedwarden.workspace import work_folder
 
 DECLARED_LETTERS = ("2", "0", "99", "10", "1")
 

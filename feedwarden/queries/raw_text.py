@@ -12,7 +12,7 @@ from feedwarden.plans.gating import quarantine_csv
 from feedwarden.queries import sql_parts as sql
 from feedwarden.schemas import BOOK, COLOR, TYPED_USER, USER_COLUMNS
 from feedwarden.sources.formats import read_table
-from feedwarden.sources.workspace import materialize, work_folder
+from feedwarden.workspace import materialize, work_folder
 
 BOOK_CHECKS = (
     Check("Sanity").has_rows().is_non_negative("price"),

@@ -8,7 +8,7 @@ from feedwarden.plans.expectations import check_latest_runs, forecast_sizes
 from feedwarden.plans.failure_risk import predict_latest_runs
 from feedwarden.queries import sql_parts as sql
 from feedwarden.sources.formats import read_table
-from feedwarden.sources.workspace import work_folder
+from feedwarden.workspace import work_folder
 
 _RUN_METRICS = f"""{sql.RUNS},
 run_metrics AS (

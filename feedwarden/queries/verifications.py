@@ -13,7 +13,7 @@ from feedwarden.plans.quality import MOVIE_CHECKS, ResultArchive
 from feedwarden.queries import sql_parts as sql
 from feedwarden.schemas import BATCH_KEY, FILE_KEY, USER_COLUMNS
 from feedwarden.sources.formats import read_table, write_and_reread
-from feedwarden.sources.workspace import work_folder
+from feedwarden.workspace import work_folder
 
 WAREHOUSE_AMOUNTS = {
     "customer": "c_acctbal",

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from feedwarden.operators.ordering import first_per_key
 from feedwarden.sources.formats import read_files, write_files
 from feedwarden.sources.storage import Storage
-from feedwarden.sources.workspace import local_table
+from feedwarden.workspace import local_table
 
 _COMMITTED = "_COMMITTED"
 _CHANGE = "change_no"

@@ -10,7 +10,7 @@ from feedwarden.plans.file_groups import FILES_PER_SCAN
 from feedwarden.sources.formats import provider
 from feedwarden.sources.storage import literal_path
 from feedwarden.sources.tables import KeyedTable
-from feedwarden.sources.workspace import session_settings
+from feedwarden.workspace import session_settings
 
 # By default Spark skips a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"

@@ -22,10 +22,10 @@ from feedwarden.schemas import FILE_LEDGER
 from feedwarden.sources.csv_files import headers_of, leading_lines
 from feedwarden.sources.formats import file_uri
 from feedwarden.sources.landing import Landing
-from feedwarden.sources.storage import path_of_uri
+from feedwarden.sources.storage import Storage, path_of_uri
 from feedwarden.sources.tables import CommitLog
-from feedwarden.sources.workspace import collect_bounded, materialize
 from feedwarden.streaming.runtime import Progress, arriving, start
+from feedwarden.workspace import collect_bounded, materialize
 
 _FILE_STATUS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _ANNOUNCEMENT = "_announcement"
@@ -104,6 +104,11 @@ class FileValidation:
     def _start(
         self, stream: DataFrame, verified: Callable[[DataFrame], DataFrame], progress: Progress
     ) -> StreamingQuery:
+        spark = self._landing.spark
+        if self.ledger.has(0) and not Storage(spark).exists(progress.folder):
+            # A new stream counts from 0 again, and its micro-batches would pass for replays.
+            raise ValueError(f"{self.ledger.folder} belongs to another progress folder")
+
         def record(arrived: DataFrame, number: int) -> None:
             if self.ledger.has(number):
                 return
@@ -111,4 +116,4 @@ class FileValidation:
             stamped = results.withColumn("run_timestamp", F.lit(datetime.now(UTC)))
             self.ledger.commit(number, stamped.selectExpr(*FILE_LEDGER.names))
 
-        return start(self._landing.spark, stream.writeStream.foreachBatch(record), progress)
+        return start(spark, stream.writeStream.foreachBatch(record), progress)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedwarden.sources.formats import write_files
-from feedwarden.sources.workspace import local_table
+from feedwarden.workspace import local_table
 
 
 def table(spark: SparkSession, columns: str, *values: Any) -> DataFrame:

@@ -7,7 +7,7 @@ from feedwarden.plans.gating import Publication, quarantine_records, row_rules
 from feedwarden.plans.late_files import CorrectedMetrics
 from feedwarden.schemas import LEDGER, METRIC
 from feedwarden.sources.formats import read_table
-from feedwarden.sources.workspace import local_table
+from feedwarden.workspace import local_table
 from tests.helpers import bag, rows, table
 
 

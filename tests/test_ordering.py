@@ -16,7 +16,7 @@ from feedwarden.operators.ordering import (
     with_previous,
 )
 from feedwarden.plans.users import export_sorted
-from feedwarden.sources.workspace import session_settings
+from feedwarden.workspace import session_settings
 from tests.helpers import bag, rows, table
 
 

@@ -16,7 +16,7 @@ from feedwarden.sources import csv_files
 from feedwarden.sources.csv_files import read_by_header, read_records
 from feedwarden.sources.formats import read_table
 from feedwarden.sources.landing import Landing
-from feedwarden.sources.workspace import session_settings
+from feedwarden.workspace import session_settings
 from tests.helpers import bag, deliver_text, physical_plan, rows, table
 
 

@@ -11,7 +11,7 @@ from feedwarden.plans.users import upsert_deliveries
 from feedwarden.sources.formats import read_table
 from feedwarden.sources.storage import Storage
 from feedwarden.sources.tables import CommitLog, KeyedTable, StoredTable
-from feedwarden.sources.workspace import shared_folder
+from feedwarden.workspace import shared_folder
 from tests.helpers import bag, rows, table
 
 

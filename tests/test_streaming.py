@@ -80,6 +80,8 @@ def test_each_csv_file_is_recorded_once_by_its_own_header(spark, tmp_path, monke
         ("a", "u1.csv", [2, 0.5, 1], [True, False, False, True]),
         ("b c", "only header.csv", [0, 0], [False, False, False]),
     ]
+    with pytest.raises(ValueError, match="another progress folder"):
+        validation(spark, tmp_path).start_csv(Progress(str(tmp_path / "fresh")))
 
 
 @pytest.mark.parametrize(
