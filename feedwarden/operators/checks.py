@@ -82,9 +82,10 @@ class Check:
         """Require at least one row."""
         return self.has_size(lambda rows: rows > 0)
 
-    def is_complete(self, column: str) -> Self:
-        """Require that the column holds no null."""
-        return self.has(Completeness(column))
+    def is_complete(self, *columns: str) -> Self:
+        """Require of each of the columns that it holds no null."""
+        each = (Constraint(Completeness(column)) for column in columns)
+        return replace(self, constraints=(*self.constraints, *each))
 
     def is_complete_everywhere(self) -> Self:
         """Require of each column that the data has that it holds no null."""

@@ -34,14 +34,22 @@ def metric_series(ledger: DataFrame) -> DataFrame:
 def failure_rates(ledger: DataFrame) -> DataFrame:
     """Per file format and constraint: how often, how widely and how badly it fails."""
     constraint = ("datatype", "check_name", "constraint_name")
+    # Zipping the leaves that are needed lets the scan and the shuffle leave out all the others.
+    entries = F.arrays_zip(
+        "validation.check_name",
+        "validation.constraint_name",
+        "validation.constraint_success",
+        "validation.constraint_metric.success",
+        "validation.constraint_metric.value",
+    )
     per_location = (
-        runs(ledger)
-        .select("location", "datatype", F.inline("validation"))
+        runs(ledger.withColumn("entries", entries))
+        .select("location", "datatype", F.inline("entries"))
         .selectExpr(
             "location",
             *constraint,
             "NOT constraint_success AS failed",
-            "if(constraint_metric.success, constraint_metric.value, NULL) AS value",
+            "if(success, value, NULL) AS value",
         )
         .groupBy(*constraint, "location")
         .agg(

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.operators.analyzers import Completeness
-from feedwarden.operators.checks import Check, Constraint
+from feedwarden.operators.checks import Check
 from feedwarden.operators.metrics import column_overview
 from feedwarden.operators.nested import (
     SEPARATOR,
@@ -95,7 +94,7 @@ def nested_field_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     users = _flat_users(spark, sf_dir)
     leaves = (name for name in users.columns if name.startswith(f"name{SEPARATOR}"))
     checks = [
-        Check("Fields complete", constraints=tuple(Constraint(Completeness(c)) for c in leaves)),
+        Check("Fields complete").is_complete(*leaves),
         Check("Names agree")
         .satisfies("last", "name__last = last_name")
         .satisfies("full", "name__full = name__name__full"),
