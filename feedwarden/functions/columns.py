@@ -1,10 +1,12 @@
 """Small building blocks for expressions over columns of any name."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def quoted(name: str) -> str:
@@ -13,10 +15,23 @@ def quoted(name: str) -> str:
 
 
 def column(name: str) -> Column:
-    """The top-level column with exactly this name."""
+    """The top-level column of this name, even if the name holds dots."""
     return F.col(quoted(name))
 
 
+def name_key(df: DataFrame) -> Callable[[str], str]:
+    """What makes two column names the same in this session: by default, case doesn't count."""
+    return str if df.sparkSession.conf.get("spark.sql.caseSensitive") == "true" else str.lower
+
+
+def type_of(df: DataFrame, name: str) -> DataType | None:
+    """The type of the top-level column that Spark takes the name for, if there is one."""
+    if name in df.schema.names:
+        return df.schema[name].dataType
+    key = name_key(df)
+    return next((field.dataType for field in df.schema if key(field.name) == key(name)), None)
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A list or dictionary as one literal, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

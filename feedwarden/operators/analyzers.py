@@ -10,9 +10,9 @@ from typing import ClassVar, NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, NumericType, StringType
 
-from feedwarden.functions.columns import quoted
+from feedwarden.functions.columns import quoted, type_of
 from feedwarden.functions.parsing import PLAIN_DECIMAL
 from feedwarden.functions.sketches import estimate_sql, sketch_sql
 
@@ -41,7 +41,7 @@ class Analyzer(ABC):
     @property
     @abstractmethod
     def columns(self) -> tuple[str, ...]:
-        """The exact names of the top-level columns that the statistic needs."""
+        """The names of the top-level columns that the statistic needs."""
 
     @property
     def entity(self) -> str:
@@ -61,9 +61,9 @@ class Analyzer(ABC):
     def obstacle(self, df: DataFrame) -> str | None:
         """Why the statistic can't be taken from a table with this schema, if it can't."""
         for name in self.columns:
-            if name not in df.columns:
+            data_type = type_of(df, name)
+            if data_type is None:
                 return missing_column_cause(name)
-            data_type = df.schema[name].dataType
             if not isinstance(data_type, self.accepted_types):
                 return f"{self.name} can't be taken from {name}, a {data_type.typeName()} column."
         return None
@@ -73,7 +73,7 @@ class RowAnalyzer(Analyzer):
     """A statistic that aggregates the rows directly."""
 
     @abstractmethod
-    def figures(self, schema: StructType) -> Figures:
+    def figures(self, df: DataFrame) -> Figures:
         """The aggregates over the table's rows."""
 
 
@@ -81,11 +81,11 @@ class ShareAnalyzer(RowAnalyzer):
     """The share of all rows that meet a condition. A null outcome doesn't meet it."""
 
     @abstractmethod
-    def condition(self, schema: StructType) -> str:
+    def condition(self, df: DataFrame) -> str:
         """The SQL condition on one row."""
 
-    def figures(self, schema: StructType) -> Figures:
-        matching = f"count(CASE WHEN {self.condition(schema)} THEN 1 END)"
+    def figures(self, df: DataFrame) -> Figures:
+        matching = f"count(CASE WHEN {self.condition(df)} THEN 1 END)"
         return Figures(f"try_divide({matching}, count(*))", "count(*)", matching)
 
 
@@ -106,7 +106,7 @@ class Size(RowAnalyzer):
     columns = ()
     value_without_rows = 0.0
 
-    def figures(self, schema: StructType) -> Figures:
+    def figures(self, df: DataFrame) -> Figures:
         return Figures("count(*)", "count(*)")
 
 
@@ -116,7 +116,7 @@ class Completeness(_OneColumn, ShareAnalyzer):
 
     name = "Completeness"
 
-    def condition(self, schema: StructType) -> str:
+    def condition(self, df: DataFrame) -> str:
         return f"{quoted(self.column)} IS NOT NULL"
 
 
@@ -147,7 +147,7 @@ class Compliance(ShareAnalyzer):
     def arguments(self) -> tuple[str, ...]:
         return (self.label, self.predicate)
 
-    def condition(self, schema: StructType) -> str:
+    def condition(self, df: DataFrame) -> str:
         # The line break ends a trailing SQL comment.
         return f"({self.predicate}\n)"
 
@@ -180,9 +180,9 @@ class NonNegative(_OneColumn, ShareAnalyzer):
     def arguments(self) -> tuple[str, ...]:
         return (self.instance, f"COALESCE({self.column}, 0.0) >= 0")
 
-    def condition(self, schema: StructType) -> str:
+    def condition(self, df: DataFrame) -> str:
         number = value = quoted(self.column)
-        if isinstance(schema[self.column].dataType, StringType):
+        if isinstance(type_of(df, self.column), StringType):
             number = f"if({value} RLIKE '{PLAIN_DECIMAL}', try_cast({value} AS DOUBLE), NULL)"
         return f"({value} IS NULL OR {number} >= 0)"
 
@@ -195,7 +195,7 @@ class Mean(_OneColumn, RowAnalyzer):
     accepted_types = (NumericType,)
     undefined_cause = "There are no values, or some aren't finite."
 
-    def figures(self, schema: StructType) -> Figures:
+    def figures(self, df: DataFrame) -> Figures:
         value = quoted(self.column)
         return Figures(f"avg(double({value}))", f"count({value})")
 
@@ -215,7 +215,7 @@ class Correlation(RowAnalyzer):
     def columns(self) -> tuple[str, ...]:
         return (self.first, self.second)
 
-    def figures(self, schema: StructType) -> Figures:
+    def figures(self, df: DataFrame) -> Figures:
         x, y = quoted(self.first), quoted(self.second)
         # corr() raises on a constant column, and merged variances of a constant can miss zero
         # by a rounding error. The range of the values tells for certain.
@@ -233,7 +233,7 @@ class ApproxCountDistinct(_OneColumn, RowAnalyzer):
     name = "ApproxCountDistinct"
     value_without_rows = 0.0
 
-    def figures(self, schema: StructType) -> Figures:
+    def figures(self, df: DataFrame) -> Figures:
         value = quoted(self.column)
         return Figures(estimate_sql(sketch_sql(value)), f"count({value})")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwarden.functions.columns import column, constant, quoted
+from feedwarden.functions.columns import column, constant, quoted, type_of
 from feedwarden.operators.analyzers import (
     Analyzer,
     Completeness,
@@ -191,7 +191,7 @@ def _figure_list(figures: Iterable[Figures], name: str) -> Column:
 
 
 def _row_pass(df: DataFrame, analyzers: Sequence[RowAnalyzer], by: list[str]) -> DataFrame:
-    figures = (analyzer.figures(df.schema) for analyzer in analyzers)
+    figures = (analyzer.figures(df) for analyzer in analyzers)
     return df.groupBy(*by).agg(_figure_list(figures, "_on_rows"))
 
 
@@ -214,7 +214,7 @@ def _key_occurrences(df: DataFrame, keys: Sequence[tuple[str, ...]], by: list[st
     for key_no, key in enumerate(keys):
         taken: Counter[str] = Counter()
         for name in key:
-            data_type = df.schema[name].dataType.simpleString()
+            data_type = type_of(df, name).simpleString()
             shared[data_type, taken[data_type]].append(f"WHEN {key_no} THEN {quoted(name)}")
             taken[data_type] += 1
     parts = {

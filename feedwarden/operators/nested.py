@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from feedwarden.functions.columns import column, constant, quoted
+from feedwarden.functions.columns import column, constant, name_key, quoted
 from feedwarden.operators.joins import union_all
 from feedwarden.workspace import collect_bounded, local_table
 
@@ -45,9 +45,7 @@ def _leaf_paths(struct: StructType) -> Iterator[tuple[str, ...]]:
 
 
 def _refuse_collisions(df: DataFrame, names: Sequence[str]) -> None:
-    """Names that differ only in case collide too, unless the session tells them apart."""
-    exact = df.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
-    uses = Counter(name if exact else name.lower() for name in names)
+    uses = Counter(map(name_key(df), names))
     if colliding := sorted(name for name, count in uses.items() if count > 1):
         raise ValueError(f"These column names would collide: {', '.join(colliding)}")
 

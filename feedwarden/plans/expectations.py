@@ -44,10 +44,11 @@ def flag_anomalies(metrics: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def check_latest_runs(ledger: DataFrame, bounds_folder: str) -> DataFrame:
     """Learn and store bounds from all but each location's latest run, then judge that run."""
-    metrics = with_last_checkpoint(run_metrics(ledger), ledger)
+    rows = with_last_checkpoint(ledger, ledger)
+    is_latest = F.expr("new_checkpoint = last_checkpoint")
     bounds = StoredTable(ledger.sparkSession, bounds_folder)
-    bounds.replace(learn_bounds(metrics.where("new_checkpoint < last_checkpoint")))
-    return flag_anomalies(metrics.where("new_checkpoint = last_checkpoint"), bounds.read())
+    bounds.replace(learn_bounds(run_metrics(rows.where(~is_latest))))
+    return flag_anomalies(run_metrics(rows.where(is_latest)), bounds.read())
 
 
 def forecast_sizes(ledger: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def quarantine_records(
     A quarantined record has the list ``broken``, which names the `row_rules` that it broke.
     """
     holds = [
-        (rule.instance, F.expr(rule.condition(records.schema)).eqNullSafe(True))
+        (rule.instance, F.expr(rule.condition(records)).eqNullSafe(True))
         for rule in row_rules(records, checks)
     ]
     sound = reduce(and_, (held for _, held in holds), F.lit(True))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.functions.columns import type_of
 from feedwarden.operators.analyzers import CountDistinct
 from feedwarden.operators.checks import Check, Suite
 from feedwarden.operators.joins import union_labeled
@@ -63,7 +64,7 @@ def assess_json(
     """
     loaded = read_files(spark, "json", folder)
     _log.info("Inferred the schema of %s:\n%s", folder, loaded.schema.treeString())
-    vanished = [name for name in expected_columns if name not in loaded.columns]
+    vanished = [name for name in expected_columns if type_of(loaded, name) is None]
     table = loaded.withColumns(dict.fromkeys(vanished, F.lit(None).cast("string"))).persist()
     try:
         return Assessment(

@@ -125,3 +125,11 @@ def test_movie_job_reports_its_schema_and_archives_failures(spark, tmp_path):
         ("Failure", "Value: 0.0 does not meet the constraint requirement!"),
         ("Failure", "No row has a value for the key."),
     ]
+
+
+def test_movie_job_finds_its_columns_in_any_case(spark, tmp_path):
+    deliver_text(tmp_path / "m.json", '{"Title":"Oak","Major_Genre":"Drama","US_DVD_Sales":5}\n')
+    assessment = assess_movies(spark, str(tmp_path))
+    assert rows(assessment.counts, "value") == [1]
+    assert rows(assessment.verification.status()) == ["Success"]
+    assert assessment.overview().count() == 22
