@@ -27,12 +27,17 @@ _EVEN_ODDS = 0.5
 _MODEL = StructType().add("situation", ArrayType(IntegerType())).add("probability", "double")
 
 
-def situations(ledger: DataFrame, check: str) -> DataFrame:
-    """Every run, whether it ``failed`` the check, and its ``situation``, from earlier runs only.
+def run_outcomes(ledger: DataFrame, check: str) -> DataFrame:
+    """Every run, and whether it ``failed`` the check."""
+    judged = ledger.select(*RUN_KEY, "run_timestamp", check_failed(check).alias("failed"))
+    return runs(judged).drop("run_timestamp")
 
-    The situation is a list of small numbers, the most telling first. A first run's is empty.
+
+def situations(outcomes: DataFrame) -> DataFrame:
+    """Add to `run_outcomes` each run's ``situation``, which depends on earlier runs only.
+
+    It is a list of small numbers, the most telling first. A first run's is empty.
     """
-    outcomes = runs(ledger.select(*RUN_KEY, "run_timestamp", check_failed(check).alias("failed")))
     earlier = {
         "earlier_runs": Running(F.sum, F.lit(1)),
         "earlier_failures": Running(F.sum, F.expr("int(failed)")),
@@ -82,8 +87,17 @@ def score(cases: DataFrame, model: DataFrame) -> DataFrame:
 
 def predict_latest_runs(ledger: DataFrame, check: str, model_folder: str) -> DataFrame:
     """Train and store a model on all but each location's latest run, then score that run."""
-    examples = materialize(with_last_checkpoint(situations(ledger, check), ledger))
+    examples = materialize(with_last_checkpoint(situations(run_outcomes(ledger, check)), ledger))
     model = StoredTable(ledger.sparkSession, model_folder)
     model.replace(train(examples.where("new_checkpoint < last_checkpoint")))
     held_out = examples.where("new_checkpoint = last_checkpoint AND size(situation) > 0")
     return score(held_out, model.read()).select(*RUN_KEY, "failed", "probability")
+
+
+def predict_next_batches(ledger: DataFrame, check: str) -> DataFrame:
+    """Train on all runs, then score the batch that each location will deliver next."""
+    coming = ledger.groupBy("location").agg(F.expr("max(new_checkpoint) + 1 AS new_checkpoint"))
+    outcomes = run_outcomes(ledger, check).unionByName(coming, allowMissingColumns=True)
+    examples = materialize(situations(outcomes))
+    model = train(examples.where("failed IS NOT NULL"))
+    return score(examples.where("failed IS NULL"), model).select(*RUN_KEY, "probability")

@@ -46,12 +46,12 @@ def failure_rates(ledger: DataFrame) -> DataFrame:
         runs(ledger.withColumn("entries", entries))
         .select("location", "datatype", F.inline("entries"))
         .selectExpr(
-            "location",
             *constraint,
+            "if(constraint_success, NULL, location) AS failing_location",
             "NOT constraint_success AS failed",
             "if(success, value, NULL) AS value",
         )
-        .groupBy(*constraint, "location")
+        .groupBy(*constraint, "failing_location")
         .agg(
             F.expr("count(*) AS runs"),
             F.expr("count_if(failed) AS failures"),
@@ -64,7 +64,7 @@ def failure_rates(ledger: DataFrame) -> DataFrame:
         F.expr("sum(failures) AS failures"),
         F.expr("sum(failures) / sum(runs) AS failure_rate"),
         F.expr("sum(uncomputed) AS uncomputed"),
-        F.expr("count_if(failures > 0) AS failing_locations"),
+        F.expr("count(failing_location) AS failing_locations"),
         F.expr("min(worst_value) AS worst_value"),
     )
 

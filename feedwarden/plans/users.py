@@ -11,6 +11,7 @@ from feedwarden.operators.ordering import first_per_key, number_rows
 from feedwarden.schemas import RECORD_KEY, STORED_USER, USER_COLUMNS
 from feedwarden.sources.formats import write_and_reread
 from feedwarden.sources.tables import StoredTable
+from feedwarden.workspace import materialize
 
 # Spark pads the numbers in its file names to five digits.
 _MOST_ORDERED_FILES = 100_000
@@ -31,13 +32,15 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     stored = stored.select(*USER_COLUMNS)
     delivered = convert(deliveries.where("id IS NOT NULL"), STORED_USER)
     newest_first = [F.desc_nulls_last(name) for name in ("registration_dttm", *RECORD_KEY)]
-    known = stored.select("id", F.lit("updated").alias("action")).distinct()
+    # Only the ids on both sides matter to either, and there are fewer of those to look up.
+    stored_ids, delivered_ids = (users.select("id").distinct() for users in (stored, delivered))
+    shared = materialize(stored_ids.join(delivered_ids, "id"))
     winners = (
         first_per_key(delivered, ["id"], newest_first)
-        .join(known, "id", "left")
+        .join(shared.withColumn("action", F.lit("updated")), "id", "left")
         .selectExpr(*USER_COLUMNS, "coalesce(action, 'inserted') AS action")
     )
-    kept = lookup_join(stored, delivered.select("id").distinct(), ["id"], "left_anti")
+    kept = lookup_join(stored, shared, ["id"], "left_anti")
     return winners.unionByName(kept.withColumn("action", F.lit("kept")))
 
 

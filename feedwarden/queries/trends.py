@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwarden.operators.checks import AMOUNT_CHECK
 from feedwarden.plans import history
 from feedwarden.plans.expectations import check_latest_runs, forecast_sizes
-from feedwarden.plans.failure_risk import predict_latest_runs
+from feedwarden.plans.failure_risk import predict_latest_runs, predict_next_batches
 from feedwarden.queries import sql_parts as sql
 from feedwarden.sources.formats import read_table
 from feedwarden.workspace import work_folder
@@ -155,3 +155,8 @@ def predict_check_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that each location's latest batch fails the salary check, from its past alone."""
     model_folder = work_folder(spark, "failure-model")
     return predict_latest_runs(_ledger(spark, sf_dir), AMOUNT_CHECK, model_folder)
+
+
+def next_batch_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that the batch each location has yet to deliver fails the salary check."""
+    return predict_next_batches(_ledger(spark, sf_dir), AMOUNT_CHECK)

@@ -44,6 +44,11 @@ class Storage:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at the path."""
+        system, resolved = self._resolve(path)
+        return system.isFile(resolved)
+
     def find(self, folder: str, pattern: str) -> Iterator[str]:
         """The paths below `folder` that match the wildcard pattern, in name order."""
         system, resolved = self._resolve(f"{literal_path(folder)}/{pattern}")

@@ -1,7 +1,7 @@
 """Parquet tables that stay readable when a job stops in the middle of a write.
 
-Each has one writer at a time. Rows are first written where readers don't look and are then made
-visible in one step.
+Each has one writer at a time. Rows are first written where readers don't look and are made
+visible only when they are complete.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -23,10 +23,10 @@ _VISIBLE = "[^_.]*"
 class StoredTable:
     """A table that can be appended to and replaced.
 
-    It starts as a plain folder of Parquet files, so an existing dataset can be taken over as it
-    is. A replacement is written to ``versions/<n>`` and becomes the table when its marker file
-    is created, which needs no rename and therefore holds on object stores too. From then on the
-    table's files are in `current_folder`.
+    It starts as an unpartitioned folder of Parquet files, so an existing one can be taken over
+    as it is. A replacement is written to ``versions/<n>`` and becomes the table when its marker
+    file is created, which needs no rename and therefore holds on object stores too. From then on
+    the table's files are in `current_folder`.
 
     Of the versions that this object wrote, the last `KEPT_VERSIONS` stay for readers that are
     still running. Files from earlier runs are never removed.
@@ -49,7 +49,8 @@ class StoredTable:
     def exists(self) -> bool:
         """Whether anything was ever committed. Leftovers of unfinished writes don't count."""
         entries = self._storage.find(self.current_folder(), _VISIBLE)
-        return any(not path.endswith("/versions") for path in entries)
+        has_files = any(not path.endswith("/versions") for path in entries)
+        return has_files or self._storage.is_file(self.folder)
 
     def size_bytes(self) -> int:
         """The stored size of the current version."""

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from feedwarden import ApproxCountDistinct, analyze
 from feedwarden.operators.batches import cumulative_distinct, key_sketches
-from feedwarden.plans.failure_risk import predict_latest_runs
+from feedwarden.plans.failure_risk import predict_latest_runs, predict_next_batches
 from feedwarden.plans.ledger import with_last_checkpoint
 from feedwarden.queries import sql_parts
 from feedwarden.queries.deliveries import approx_distinct_cumulative
 from feedwarden.queries.profiles import approx_distinct_profile, review_analysis_run
-from feedwarden.queries.trends import predict_check_failure
+from feedwarden.queries.trends import next_batch_risk, predict_check_failure
 from feedwarden.schemas import USER_COLUMNS
 from feedwarden.sources.formats import read_table
 from tests.comparison import run_duckdb
@@ -119,3 +119,18 @@ def test_held_out_results_never_reach_the_predictions(spark, sample_tables, tmp_
     assert bag(before, "location", "probability", "failed") == bag(
         after, "location", "probability", "NOT failed"
     )
+
+
+def test_forecast_made_before_a_run_equals_its_held_out_prediction(spark, tables):
+    ledger = read_table(spark, tables, "run_ledger")
+    before = with_last_checkpoint(ledger, ledger).where("new_checkpoint < last_checkpoint")
+    shown = ("location", "probability")
+    forecast = predict_next_batches(before, "Salary positive")
+    assert bag(forecast, *shown) == bag(predict_check_failure(spark, tables), *shown)
+
+
+def test_every_location_gets_a_forecast_for_its_next_number(spark, odd_tables):
+    latest = (run for run in run_duckdb(OUTCOMES, odd_tables).to_pylist() if run["held_out"])
+    assert dict(rows(next_batch_risk(spark, odd_tables), "location", "new_checkpoint")) == {
+        run["location"]: run["new_checkpoint"] + 1 for run in latest
+    }

@@ -43,6 +43,10 @@ def test_complete_version_without_its_marker_is_not_read(spark, tmp_path):
     assert rows(stored.read()) == [0]
 
 
+def test_ledger_in_a_single_file_is_not_taken_for_a_missing_one(spark, odd_tables):
+    assert not open_ledger(spark, f"{odd_tables}/run_ledger.parquet").read().isEmpty()
+
+
 def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).replace(spark.range(1))
     later_run = StoredTable(spark, str(tmp_path))
