@@ -13,9 +13,13 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A key that no line can know, so none can imitate the text that `whole_object` puts around it.
 _MARK = uuid.uuid4().hex
 
-# A key around its end (groups 1 and 2), the quotes of a text value (3 and 4), or digits.
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-_KEY_OR_LITERAL = rf'("{_STRING_BODY})("\s*+:)|("){_STRING_BODY}(")|[1-9][0-9]*+'
+_TOKENS = (
+    rf'("{_STRING_BODY})("\s*+:)',  # a key, in groups 1 and 2
+    rf'("){_STRING_BODY}(")',  # a text value, with its quotes in groups 3 and 4
+    r'"(?s:.*)',  # a broken string and all after it, so that no later quote is tried again
+    r"[1-9][0-9]*+",  # digits
+)
 
 
 def whole_object(line: Column, schema: StructType) -> Column:
@@ -46,7 +50,7 @@ def is_json_object(line: Column) -> Column:
 def shape(line: Column) -> Column:
     """The line with its text values emptied and its digits zeroed: ``{"a":"","b":[0.0]}``.
 
-    Keys and types stay, and so does every fault. Lines of one layout have few shapes between them.
+    Keys and types stay, and a corrupt line stays corrupt. Lines of one layout have few shapes.
     """
-    marked = F.regexp_replace(line, _KEY_OR_LITERAL, r"$1$3\0$2$4")
+    marked = F.regexp_replace(line, "|".join(_TOKENS), r"$1$3\0$2$4")
     return F.replace(marked, F.lit('0"'), F.lit('"'))

@@ -66,6 +66,14 @@ def test_corrupt_lines_are_set_aside_unchanged_and_blank_ones_skipped(spark, tmp
     assert sorted(rows(spark.read.text(aside))) == sorted(CORRUPT)
 
 
+def test_long_text_full_of_escapes_is_read_to_its_end(spark):
+    document = {"t": 'a"b\\\n\u00e9' * 50_000, "n": 1}
+    lines = table(spark, "line string", json.dumps(document), json.dumps(document)[:-12])
+    parsed = parse_objects(lines, "line", StructType.fromDDL("t string, n bigint"))
+    assert rows(parsed) == [tuple(document.values())]
+    assert sorted(rows(infer_types(lines, "line"))) == [("n", "bigint"), ("t", "string")]
+
+
 def test_inference_of_deep_empty_and_mixed_values(spark):
     deep = {"leaf": [[[[[[1.5]]]]]]}
     for level in range(9):

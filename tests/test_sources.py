@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from feedwarden import read_files, write_files
 from feedwarden.functions.paths import batch_number
-from feedwarden.operators.csv_records import bad_records
+from feedwarden.operators.csv_records import bad_records, select_by_header
 from feedwarden.plans.quality import ResultArchive, assess_movies
 from feedwarden.plans.records import generate_records, query_and_store
 from feedwarden.sources import csv_files
@@ -86,6 +86,14 @@ def test_bad_records_are_found_in_real_files(mixed_csv):
     ]
 
 
+def test_record_of_megabytes_is_read_and_split_whole(spark, tmp_path):
+    note = 'a "b",\n' * 400_000
+    record = '"' + note.replace('"', '""') + '",7'
+    deliver_text(tmp_path / "a/1.csv", f"note,id\n{record}\n")
+    records = read_records(Landing(spark, ["a"], str(tmp_path)))
+    assert rows(select_by_header(records, ["id", "note"]), "id", "note") == [("7", note)]
+
+
 def test_file_belongs_to_the_nearest_location(spark, tmp_path, mixed_csv):
     landing = Landing(spark, ["a", "a/deep er"], str(tmp_path))
     assert bag(landing.listing(), "location", "path") == [
