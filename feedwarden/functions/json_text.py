@@ -13,10 +13,11 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A key that no line can know, so none can imitate the text that `whole_object` puts around it.
 _MARK = uuid.uuid4().hex
 
+_OPENING = '(?<![0-9])"'
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _TOKENS = (
-    rf'("{_STRING_BODY})("\s*+:)',  # a key, in groups 1 and 2
-    rf'("){_STRING_BODY}(")',  # a text value, with its quotes in groups 3 and 4
+    rf'({_OPENING}{_STRING_BODY})("\s*+:)',  # a key, in groups 1 and 2
+    rf'({_OPENING}){_STRING_BODY}(")',  # a text value, with its quotes in groups 3 and 4
     r'"(?s:.*)',  # a broken string and all after it, so that no later quote is tried again
     r"[1-9][0-9]*+",  # digits
 )
@@ -52,5 +53,6 @@ def shape(line: Column) -> Column:
 
     Keys and types stay, and a corrupt line stays corrupt. Lines of one layout have few shapes.
     """
+    # One replacement serves all tokens, so strings get the zero too, and then lose it again.
     marked = F.regexp_replace(line, "|".join(_TOKENS), r"$1$3\0$2$4")
     return F.replace(marked, F.lit('0"'), F.lit('"'))

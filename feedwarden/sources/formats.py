@@ -18,6 +18,8 @@ _READ_OPTIONS = {
     "csv": {
         "header": True,
         "escape": '"',
+        # By default this is NUL, which would then vanish from quoted fields.
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": True,
         "inferSchema": True,
         "enforceSchema": False,

@@ -22,7 +22,7 @@ START = datetime(2024, 1, 31, 23, 30, tzinfo=UTC)
 TEXTS = [
     *(None, "", " ", " \t\r\n", "\u00a0", "null", "0042", "7E+03", "Ann", "ann", "Ann "),
     *("\u00e9", "e\u0301", "🌿x", "\uffee", 'say "hi"', '"', "a,b", "one\n\nthree", "end\\", "#1"),
-    *("a@b", "7/4/1985", "7/4/1985\n", "Featherstonehaugh"),
+    *("a@b", "7/4/1985", "7/4/1985\n", "Featherstonehaugh", '\0"\0'),
 ]
 TIMES = [
     *(None, "", "unknown", "2024-07-01T09:30:00Z", "2024-07-02T09:30:00Z", "2024-02-29T23:59:59Z"),

@@ -17,6 +17,7 @@ CORRUPT = [
     *('{"z":1} x', '{"z":1}{"z":2}', '{"z":1},{"z":2}', '{"z":1}]}', '[{"z":1}]', "{'z':1}"),
     *('{"z":1,}', '{"z":"cut', '{"z":NaN}', '{"z":01}', '{"z":1.}', '{"z":"\\q"}', '{"z":"\\u12"}'),
     *('{"z":"a\tb"}', "null", "7", "words", '{"z":1},null]}', '{"z":1},null],"other":[{}'),
+    *('{0"z":1}', '{"z":7""}'),
 ]
 
 
