@@ -74,7 +74,7 @@ def test_large_csv_file_is_split_even_inside_its_quoted_fields(spark, tmp_path,
     schema = StructType.fromDDL("id int, first string, second string")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         read = read_by_header(Landing(spark, ["a"], str(tmp_path)), schema)
-        assert "FileScan text" in physical_plan(read)
+        assert "collect_list" in physical_plan(read), "the large file must be rejoined from lines"
         assert sorted(rows(read, *schema.names)) == [(-1, "x\ny", "z"), *records]
 
 
