@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -59,10 +60,11 @@ class Storage:
         system, resolved = self._resolve(folder)
         return system.getContentSummary(resolved).getLength()
 
-    def create_marker(self, path: str) -> None:
-        """Create an empty file; fails if it is already there."""
+    def create(self, path: str, content: bytes = b"") -> None:
+        """Create a small file; fails if it is already there."""
         system, resolved = self._resolve(path)
-        system.create(resolved, False).close()
+        with closing(system.create(resolved, False)) as stream:
+            stream.write(content)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""

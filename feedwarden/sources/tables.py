@@ -95,7 +95,7 @@ class StoredTable:
         number = max(map(int, begun), default=0) + 1
         version = self._storage.claim(f"{self.folder}/versions/{number:012d}")
         write_files(rows, "parquet", version)
-        self._storage.create_marker(f"{version}/{_COMMITTED}")
+        self._storage.create(f"{version}/{_COMMITTED}")
         self._own_versions.append(version)
         if len(self._own_versions) > self.KEPT_VERSIONS:
             self._storage.discard(self._own_versions.pop(0))
