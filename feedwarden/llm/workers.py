@@ -1,9 +1,6 @@
 """Running Python over blocks of texts on the executors, in bounded memory."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -11,13 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedwarden.sources.storage import Storage
-from feedwarden.workspace import work_folder
+from feedwarden.workers import ship_library
 
 BLOCK_BYTES = 4 << 20
 
 _ROW_BYTES = 64
-_PACKAGE = Path(__file__).parents[1]
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -28,17 +23,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BLOCK_BYTES)
-    name = f"{_PACKAGE.name}-sources.zip"
-    if not _PACKAGE.is_dir() or any(f.endswith(name) for f in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-    storage = Storage(spark)
-    path = storage.qualified(f"{work_folder(spark, 'library')}/{name}")
-    storage.create(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    ship_library(spark)
 
 
 def arrow_schema(columns: str) -> pa.Schema:
