@@ -167,6 +167,8 @@ def _colliding_pairs(members: np.ndarray, cell: int, bits: int, max_distance: in
     used = _distances(members & _low_bits(bits), cell)
     balls = [(members[used == n], _flips(bits, 64, half - n)) for n in range(half + 1)]
     variants = np.concatenate([(own[:, None] ^ flips).ravel() for own, flips in balls])
+    variants &= ~_low_bits(bits)
+    variants |= cell
     ordered = np.sort(variants)
     shared = ordered[1:][ordered[1:] == ordered[:-1]]
     pairs = [np.empty((0, 2), np.int64)]
