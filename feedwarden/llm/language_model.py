@@ -128,13 +128,15 @@ def score_documents(
             F.sum(F.col("times") * F.log10(F.col("count") + SMOOTHING)).alias("log_rare"),
         )
     )
-    log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0))
+    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
+    log_unseen = (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
+    log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0)) + log_unseen
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "text_hash",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        n_known.alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
         (log_counts + F.col("log_units")).alias("score"),
     )
