@@ -19,6 +19,7 @@ from feedwarden.operators.nested import flatten
 from feedwarden.operators.ordering import first_per_key, with_previous
 from feedwarden.schemas import LEDGER
 from feedwarden.sources.tables import StoredTable
+from feedwarden.workspace import materialize
 
 RUN_KEY = ("location", "new_checkpoint")
 
@@ -64,8 +65,8 @@ def compact(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored ledger by its runs; returns them with the rows each one ``dropped``."""
     stored = open_ledger(spark, folder)
     before = stored.read()
+    dropped = materialize(before.groupBy(*RUN_KEY).agg((F.count("*") - 1).alias("dropped")))
     stored.replace(runs(before))
-    dropped = before.groupBy(*RUN_KEY).agg((F.count("*") - 1).alias("dropped"))
     return stored.read().join(dropped, list(RUN_KEY))
 
 

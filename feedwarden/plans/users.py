@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.operators.analyzers import NonNegative
 from feedwarden.operators.conversion import convert
 from feedwarden.operators.joins import lookup_join, union_labeled
 from feedwarden.operators.ordering import first_per_key, number_rows
@@ -26,37 +27,55 @@ def combine_formats(forms: Mapping[str, DataFrame]) -> DataFrame:
 def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Let each id's newest delivered record replace all its stored rows.
 
-    ``action`` is ``updated``, ``inserted`` or ``kept``. Deliveries without an id are ignored. Ties
-    in ``registration_dttm`` go to the last record by location, file and place.
+    Deliveries without an id are ignored. Ties in ``registration_dttm`` go to the last record by
+    location, file and place.
     """
-    stored = stored.select(*USER_COLUMNS)
     delivered = convert(deliveries.where("id IS NOT NULL"), STORED_USER)
     newest_first = [F.desc_nulls_last(name) for name in ("registration_dttm", *RECORD_KEY)]
-    # Only the ids on both sides matter to either, and there are fewer of those to look up.
-    stored_ids, delivered_ids = (users.select("id").distinct() for users in (stored, delivered))
-    shared = materialize(stored_ids.join(delivered_ids, "id"))
-    winners = (
-        first_per_key(delivered, ["id"], newest_first)
-        .join(shared.withColumn("action", F.lit("updated")), "id", "left")
-        .selectExpr(*USER_COLUMNS, "coalesce(action, 'inserted') AS action")
-    )
-    kept = lookup_join(stored, shared, ["id"], "left_anti")
-    return winners.unionByName(kept.withColumn("action", F.lit("kept")))
+    winners = first_per_key(delivered, ["id"], newest_first)
+    kept = lookup_join(stored, _ids_of(deliveries), ["id"], "left_anti")
+    return winners.select(*USER_COLUMNS).union(kept.select(*USER_COLUMNS))
 
 
 def upsert_deliveries(table_folder: str, deliveries: DataFrame) -> DataFrame:
-    """Apply `merge_deliveries` to the `StoredTable` in a folder, and return the merged table."""
+    """Replace the Parquet table in a folder by the result of `merge_deliveries`.
+
+    The table keeps its own columns. It is returned with each row's ``action`` beside them:
+    ``updated``, ``inserted`` or ``kept``.
+    """
     table = StoredTable(deliveries.sparkSession, table_folder)
-    table.replace(merge_deliveries(table.read(), deliveries))
-    return table.read()
+    stored = table.read()
+    stored_ids = stored.selectExpr("id", "'updated' AS action").distinct()
+    actions = materialize(_ids_of(deliveries).join(stored_ids, "id", "left").fillna("inserted"))
+    table.replace(merge_deliveries(stored, deliveries))
+    merged = lookup_join(table.read(), actions, ["id"], "left")
+    return merged.selectExpr(*USER_COLUMNS, "coalesce(action, 'kept') AS action")
+
+
+def purge_and_append(table_folder: str, deliveries: DataFrame) -> None:
+    """Overwrite a Parquet user table with its own valid rows, then append the valid deliveries.
+
+    A row is valid unless its salary is negative. Repeated rows and ids all stay.
+    """
+    table = StoredTable(deliveries.sparkSession, table_folder)
+    stored = table.read()
+    is_valid = NonNegative("salary").condition(stored)
+    table.replace(stored.where(is_valid))
+    table.append(convert(deliveries, STORED_USER).where(is_valid).select(*USER_COLUMNS))
 
 
 def export_sorted(
     records: DataFrame, order: Sequence[str], columns: Sequence[str], folder: str
 ) -> DataFrame:
     """Write `columns` and a ``position`` as Parquet files that, in name order, follow `order`."""
-    if int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MOST_ORDERED_FILES:
-        raise ValueError(f"A sorted export can have at most {_MOST_ORDERED_FILES} partitions")
     needed = records.select(*dict.fromkeys((*columns, *order)))
     only_for_order = [name for name in order if name not in columns]
-    return write_and_reread(number_rows(needed, order, "position", only_for_order), folder)
+    numbered = number_rows(needed, order, "position", only_for_order)
+    if numbered.rdd.getNumPartitions() > _MOST_ORDERED_FILES:
+        fewer = numbered.repartitionByRange(_MOST_ORDERED_FILES, "position")
+        numbered = fewer.sortWithinPartitions("position")
+    return write_and_reread(numbered, folder)
+
+
+def _ids_of(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select("id").dropna().distinct()

@@ -6,65 +6,53 @@ visible only when they are complete.
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwarden.operators.ordering import first_per_key
-from feedwarden.sources.formats import read_files, write_files
+from feedwarden.functions.columns import column
+from feedwarden.sources.formats import read_files, write_and_reread, write_files
 from feedwarden.sources.storage import Storage
-from feedwarden.workspace import local_table
+from feedwarden.workspace import local_table, work_folder
 
-_COMMITTED = "_COMMITTED"
-_CHANGE = "change_no"
 _VISIBLE = "[^_.]*"
 
 
 class StoredTable:
-    """A table that can be appended to and replaced.
+    """A plain folder of Parquet files that can be appended to and replaced.
 
-    It starts as an unpartitioned folder of Parquet files, so an existing one can be taken over
-    as it is. A replacement is written to ``versions/<n>`` and becomes the table when its marker
-    file is created, which needs no rename and therefore holds on object stores too. From then on
-    the table's files are in `current_folder`.
+    A replacement is written to ``.<name>.versions/<n>/new`` beside the folder. The folder is then
+    renamed to ``<n>/old``, which commits the replacement, and ``new`` takes its place. If the job
+    stops in between, the next use of the table takes that last step. So any reader finds the old
+    table or the new one, given storage that renames a folder in one step.
 
-    Of the versions that this object wrote, the last `KEPT_VERSIONS` stay for readers that are
-    still running. Files from earlier runs are never removed.
+    Replaced tables stay as `backups`, except for one that this very object wrote in full.
     """
 
-    KEPT_VERSIONS = 3
-
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self._storage = Storage(spark)
-        self._own_versions: list[str] = []
-
-    def current_folder(self) -> str:
-        """The folder whose Parquet files make up the table now."""
-        marker = max(self._storage.find(self.folder, f"versions/*/{_COMMITTED}"), default=None)
-        return marker.removesuffix(f"/{_COMMITTED}") if marker else self.folder
+        parent, _, name = self._storage.qualified(folder).rpartition("/")
+        self._versions = f"{parent}/.{name}.versions"
+        self._own_files: list[str] | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever committed. Leftovers of unfinished writes don't count."""
-        entries = self._storage.find(self.current_folder(), _VISIBLE)
-        has_files = any(not path.endswith("/versions") for path in entries)
-        return has_files or self._storage.is_file(self.folder)
-
-    def size_bytes(self) -> int:
-        """The stored size of the current version."""
-        return self._storage.size_bytes(self.current_folder())
+        self._finish_swap()
+        return any(self._storage.find(self.folder, _VISIBLE)) or self._storage.is_file(self.folder)
 
     def read(self) -> DataFrame:
-        """The committed rows, fixed at the time of the call.
+        """The committed rows, fixed at the time of the call and readable until a replacement.
 
         With a declared schema, a table that doesn't exist yet is empty. One that exists but
         can't be read, or lacks a declared column, is an error.
         """
-        if self.schema is not None and not self.exists():
+        if not self.exists() and self.schema is not None:
             return local_table(self.spark, [], self.schema)
-        rows = read_files(self.spark, "parquet", self.current_folder(), ignoreCorruptFiles=False)
+        rows = read_files(self.spark, "parquet", self.folder, ignoreCorruptFiles=False)
         return rows if self.schema is None else rows.selectExpr(*self.schema.names)
 
     def stage(self, rows: DataFrame) -> str:
@@ -73,16 +61,16 @@ class StoredTable:
         Spark's own append isn't enough: its next job would publish the finished tasks of a
         job that was killed.
         """
+        self._finish_swap()
         staged = self._storage.claim_below(self.folder, "_staged")
         write_files(rows, "parquet", staged)
         return staged
 
     def commit(self, staged_folders: Iterable[str]) -> None:
         """Add staged rows to the table, one whole file at a time."""
-        current = self.current_folder()
         for staged in staged_folders:
             for path in self._storage.find(staged, _VISIBLE):
-                self._storage.move(path, f"{current}/{path.rpartition('/')[2]}")
+                self._storage.move(path, f"{self.folder}/{path.rpartition('/')[2]}")
             self._storage.discard(staged)
 
     def append(self, rows: DataFrame) -> None:
@@ -91,14 +79,40 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        begun = [path.rpartition("/")[2] for path in self._storage.find(self.folder, "versions/*")]
-        number = max(map(int, begun), default=0) + 1
-        version = self._storage.claim(f"{self.folder}/versions/{number:012d}")
-        write_files(rows, "parquet", version)
-        self._storage.create(f"{version}/{_COMMITTED}")
-        self._own_versions.append(version)
-        if len(self._own_versions) > self.KEPT_VERSIONS:
-            self._storage.discard(self._own_versions.pop(0))
+        self._finish_swap()
+        begun = (int(path.rpartition("/")[2]) for path in self._storage.find(self._versions, "*"))
+        version = self._storage.claim(f"{self._versions}/{max(begun, default=0) + 1:012d}")
+        write_files(rows, "parquet", f"{version}/new")
+
+        is_new = not self._storage.exists(self.folder)
+        is_own = is_new or self._files() == self._own_files
+        if not is_new:
+            self._storage.move(self.folder, f"{version}/old")
+        self._move_in(version)
+        self._own_files = self._files()
+        if is_own:
+            self._storage.discard(version)
+
+    def backups(self) -> list[str]:
+        """The folders of the replaced tables, oldest first. Nothing needs them."""
+        return list(self._storage.find(self._versions, "*/old"))
+
+    def _files(self) -> list[str]:
+        return list(self._storage.find(self.folder, "*"))
+
+    def _finish_swap(self) -> None:
+        if not self._storage.exists(self.folder) and (backups := self.backups()):
+            version = backups[-1].removesuffix("/old")
+            if self._storage.exists(f"{version}/new"):
+                self._move_in(version)
+
+    def _move_in(self, version: str) -> None:
+        try:
+            self._storage.move(f"{version}/new", self.folder)
+        except (OSError, Py4JJavaError):
+            # A reader that found the folder missing may have taken this step first.
+            if self._storage.exists(f"{version}/new"):
+                raise
 
 
 class CommitLog:
@@ -124,10 +138,14 @@ class CommitLog:
         """Whether this commit was completed."""
         return self._storage.exists(self._commit_folder(number))
 
+    def numbers(self) -> list[int]:
+        """The completed commits."""
+        commits = self._storage.find(self.folder, f"{self.label}=*")
+        return [int(path.rpartition("=")[2]) for path in commits]
+
     def last_number(self) -> int | None:
         """The highest completed commit, if there is one."""
-        commits = self._storage.find(self.folder, f"{self.label}=*")
-        return max((int(path.rpartition("=")[2]) for path in commits), default=None)
+        return max(self.numbers(), default=None)
 
     def commit(
         self, number: int, rows: DataFrame, attachments: Mapping[str, DataFrame] | None = None
@@ -154,58 +172,23 @@ class CommitLog:
         return read_files(self.spark, "parquet", list(folders))
 
 
-class KeyedTable:
-    """A table with one row per key that is kept current by upserts.
-
-    While it is small, every upsert rewrites it. Beyond `rewrite_below` bytes, up to
-    `most_pending` sets of changes are kept beside it and then folded in together, so that a small
-    change doesn't cost a large rewrite. `read` gives each key's newest row either way.
-    """
+class KeyedTable(StoredTable):
+    """A `StoredTable` whose rows are replaced by key. Null is a key like any other."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keys: Sequence[str],
-        *,
-        rewrite_below: int = 256 << 20,
-        most_pending: int = 50,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, folder)
         self.keys = list(keys)
-        self._table = StoredTable(spark, folder)
-        self._rewrite_below = rewrite_below
-        self._most_pending = most_pending
-
-    def exists(self) -> bool:
-        """Whether there has been an upsert."""
-        return self._table.exists()
 
     def upsert(self, changes: DataFrame) -> None:
-        """Store one new row for each changed key. Doing the same again changes nothing."""
-        pending = self._pending()
-        number = (pending.last_number() or 0) + 1
+        """Rewrite the table with `changes` in place of their keys' rows. A replay is harmless."""
         if not self.exists():
-            self._table.replace(changes)
-        elif number > self._most_pending or self._table.size_bytes() < self._rewrite_below:
-            changes = changes.withColumn(_CHANGE, F.lit(number))
-            self._table.replace(self._newest(self._all_rows(pending).unionByName(changes)))
-        else:
-            pending.commit(number, changes)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        pending = self._pending()
-        if pending.last_number() is None:
-            return self._table.read()
-        return self._newest(self._all_rows(pending))
-
-    def _pending(self) -> CommitLog:
-        """The changes since the last rewrite. They lie in its folder, and lapse with it."""
-        return CommitLog(self._table.spark, f"{self._table.current_folder()}/_pending/log", _CHANGE)
-
-    def _all_rows(self, pending: CommitLog) -> DataFrame:
-        rewritten = self._table.read().withColumn(_CHANGE, F.lit(0))
-        return rewritten.unionByName(pending.read()) if pending.has(1) else rewritten
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [F.desc(_CHANGE)]).drop(_CHANGE)
+            self.replace(changes)
+            return
+        # The changes are needed twice, and a stream's must be computed only once.
+        scratch = self._storage.claim(work_folder(self.spark, "changes"))
+        changes = write_and_reread(changes, scratch)
+        key = F.struct(*map(column, self.keys))
+        changed = changes.select(key.alias("_changed"))
+        unchanged = self.read().join(changed, key == F.col("_changed"), "left_anti")
+        self.replace(unchanged.unionByName(changes))
+        self._storage.discard(scratch)

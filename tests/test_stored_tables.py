@@ -11,7 +11,7 @@ from feedwarden.plans.users import upsert_deliveries
 from feedwarden.sources.formats import read_table
 from feedwarden.sources.storage import Storage
 from feedwarden.sources.tables import CommitLog, KeyedTable, StoredTable
-from feedwarden.workspace import shared_folder
+from feedwarden.workspace import materialize, shared_folder
 from tests.helpers import bag, rows, table
 
 
@@ -32,27 +32,39 @@ def test_failed_write_leaves_the_old_table(spark, tmp_path, doomed, write):
     assert bag(stored.read()) == [0, 1]
     stored.replace(stored.read().selectExpr("id + 1 AS id"))
     stored.append(spark.range(7, 8))
-    assert bag(StoredTable(spark, folder).read()) == [1, 2, 7]
+    assert bag(spark.read.parquet(folder)) == [1, 2, 7]
 
 
-def test_complete_version_without_its_marker_is_not_read(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), spark.range(0).schema)
-    write_files(spark.range(3), "parquet", str(tmp_path / "versions/000000000001"))
-    assert rows(stored.read()) == []
-    stored.append(spark.range(1))
-    assert rows(stored.read()) == [0]
+@pytest.mark.parametrize(("moves", "survivors"), [(0, [0, 1, 7]), (1, [5, 7])])
+def test_stop_within_the_swap_leaves_a_whole_table(spark, tmp_path, monkeypatch, moves, survivors):
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    folder, move, allowed = str(tmp_path / "t"), Storage.move, iter(range(moves))
+    write_files(spark.range(2), "parquet", folder)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Storage, "move", move_or_stop)
+        StoredTable(spark, folder).replace(spark.range(5, 6))
+    StoredTable(spark, folder).append(spark.range(7, 8))
+    assert bag(spark.read.parquet(folder)) == survivors
 
 
 def test_ledger_in_a_single_file_is_not_taken_for_a_missing_one(spark, odd_tables):
     assert not open_ledger(spark, f"{odd_tables}/run_ledger.parquet").read().isEmpty()
 
 
-def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):
-    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
-    later_run = StoredTable(spark, str(tmp_path))
-    for _ in range(4):
-        later_run.replace(spark.range(1))
-    assert sorted(int(path.name) for path in (tmp_path / "versions").iterdir()) == [1, 3, 4, 5]
+def test_only_tables_of_the_same_run_are_removed(spark, tmp_path):
+    folder = str(tmp_path / "t")
+    StoredTable(spark, folder).replace(spark.range(1))
+    later_run = StoredTable(spark, folder)
+    for size in (2, 3):
+        later_run.replace(spark.range(size))
+    write_files(spark.range(1), "parquet", folder, append=True)
+    later_run.replace(spark.range(9))
+    assert [spark.read.parquet(backup).count() for backup in later_run.backups()] == [1, 4]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 9
 
 
 def test_folder_that_was_there_can_be_neither_claimed_nor_discarded(spark, tmp_path):
@@ -62,14 +74,13 @@ def test_folder_that_was_there_can_be_neither_claimed_nor_discarded(spark, tmp_p
         Storage(spark).discard(str(tmp_path))
 
 
-@pytest.mark.parametrize("rewrite_below", [0, 1 << 20])
-def test_keyed_table_keeps_the_newest_row_and_ignores_a_replay(spark, tmp_path, rewrite_below):
-    keyed = KeyedTable(spark, str(tmp_path), ["k"], rewrite_below=rewrite_below, most_pending=2)
+def test_keyed_table_keeps_the_newest_row_and_ignores_a_replay(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["k"])
     expected = {}
     for changes in [{"a": 0, None: 0}, {"a": 1, "b": 1}, {"a": 1, "b": 1}, {None: 2}, {"b": 3}]:
         keyed.upsert(table(spark, "k string, v int", *changes.items()))
         expected |= changes
-        assert bag(keyed.read()) == sorted(expected.items(), key=repr)
+        assert bag(spark.read.parquet(str(tmp_path))) == sorted(expected.items(), key=repr)
 
 
 def test_commit_appears_whole_or_not_at_all(spark, tmp_path, doomed):
@@ -90,7 +101,7 @@ def test_compacting_again_drops_nothing(spark, odd_tables, tmp_path):
     write_files(ledger, "parquet", folder)
     assert sum(rows(compact(spark, folder), "dropped + 1")) == ledger.count()
     assert set(rows(compact(spark, folder), "dropped")) == {0}
-    kept = open_ledger(spark, folder).read()
+    kept = spark.read.parquet(folder)
     assert kept.schema == ledger.schema
     assert kept.exceptAll(ledger).isEmpty()
 
@@ -98,10 +109,11 @@ def test_compacting_again_drops_nothing(spark, odd_tables, tmp_path):
 def test_merging_the_same_deliveries_again_changes_no_user(spark, odd_tables, tmp_path):
     deliveries, folder = read_table(spark, odd_tables, "avro_users"), str(tmp_path / "users")
     write_files(read_table(spark, odd_tables, "stored_users"), "parquet", folder)
-    first, second = (upsert_deliveries(folder, deliveries) for _ in range(2))
+    first, second = (materialize(upsert_deliveries(folder, deliveries)) for _ in range(2))
     assert set(rows(first, "action")) == {"inserted", "kept", "updated"}
     assert set(rows(second, "action")) == {"kept", "updated"}
     assert repr(bag(first.drop("action"))) == repr(bag(second.drop("action")))
+    assert repr(bag(spark.read.parquet(folder))) == repr(bag(first.drop("action")))
 
 
 def session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
