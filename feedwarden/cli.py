@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.operators.checks import Level, default_suite
 from feedwarden.operators.metrics import profile
+from feedwarden.operators.nested import MOST_MAP_KEYS
 from feedwarden.operators.verification import verify
 from feedwarden.plans import history
 from feedwarden.plans.expectations import forecast_sizes
@@ -15,6 +16,7 @@ from feedwarden.plans.ledger import audit, compact, flat_validations, open_ledge
 from feedwarden.plans.nesting import LETTER_MAP, flatten_files, nest_files
 from feedwarden.plans.quality import ResultArchive, assess_movies
 from feedwarden.plans.records import generate_records, query_and_store, run_sql
+from feedwarden.plans.suites import suites_from_rules
 from feedwarden.plans.validation import ValidationJob
 from feedwarden.schemas import FEED, METRIC
 from feedwarden.sources.formats import read_files, write_files
@@ -68,17 +70,24 @@ def _movies(spark: SparkSession, options: Namespace) -> None:
         ResultArchive(spark, options.archive).append(assessment.verification)
 
 
-def _validate(spark: SparkSession, options: Namespace) -> None:
-    """Validate the next numbered batch of every feed and append the results to the ledger."""
+def _validate(spark: SparkSession, options: Namespace) -> int:
+    """Validate and record every feed's next numbered batch; the exit code is 1 if one is held."""
     job = ValidationJob(
         spark,
         options.ledger,
-        read_files(spark, "csv", options.feeds, FEED),
+        options.feeds and read_files(spark, "csv", options.feeds, FEED),
         root=options.root,
+        suites=options.rules and suites_from_rules(read_files(spark, "parquet", options.rules)),
+        listing=options.listing and read_files(spark, "parquet", options.listing),
+        ledger_locations=options.ledger_locations,
         format_folders_only=options.format_folders_only,
     )
-    for launch in job.catch_up() if options.catch_up else [job.launch()]:
+    launches = job.catch_up() if options.catch_up else [job.launch()]
+    for launch in launches:
         print(f"{launch.run_timestamp.isoformat()}: {launch.batches} validated")
+        for hold in launch.held:
+            print(f"  held {hold.location}: {hold.cause}", *hold.unreadable.values())
+    return int(any(launch.held for launch in launches))
 
 
 def _ledger(spark: SparkSession, options: Namespace) -> None:
@@ -99,7 +108,7 @@ def _nest(spark: SparkSession, options: Namespace) -> None:
 
 def _flatten(spark: SparkSession, options: Namespace) -> None:
     """Flatten a nested Avro dataset and widen one of its maps."""
-    wide = flatten_files(spark, options.dataset, options.map_column)
+    wide = flatten_files(spark, options.dataset, options.map_column, options.most_keys)
     for listing in (wide.schema_before, wide.schema_after):
         listing.show(options.show, truncate=False)
     _emit(wide.table, options)
@@ -137,7 +146,16 @@ def _parser() -> argparse.ArgumentParser:
 
     validate = command(_validate)
     validate.add_argument("ledger", help="the ledger's folder")
-    validate.add_argument("feeds", help="a CSV file with location,datatype,validation_type")
+    validate.add_argument(
+        "feeds", nargs="?", help="a CSV file with location,datatype,validation_type"
+    )
+    validate.add_argument(
+        "--ledger-locations",
+        action="store_true",
+        help="also advance locations that only the ledger knows, as without a feeds file",
+    )
+    validate.add_argument("--rules", help="a Parquet table of suites, one row per constraint")
+    validate.add_argument("--listing", help="a Parquet table of the files, to spare listing them")
     validate.add_argument("--root", help="the folder that the locations are relative to")
     validate.add_argument("--catch-up", action="store_true", help="launch until no feed advances")
     validate.add_argument(
@@ -156,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     flatten = command(_flatten, emits)
     flatten.add_argument("dataset")
     flatten.add_argument("--map-column", default=LETTER_MAP, help="by its flattened name")
+    flatten.add_argument("--most-keys", type=int, default=MOST_MAP_KEYS, help="refuse more")
 
     records = command(_records, emits)
     records.add_argument("folder")

@@ -28,11 +28,6 @@ def field_count(record: Column) -> Column:
     return F.when(record.contains('"'), quote_aware).otherwise(_occurrences(record, ",") + 1)
 
 
-def quote_count(line: Column) -> Column:
-    """The number of quote characters in a line."""
-    return _occurrences(line, '"')
-
-
 def _occurrences(text: Column, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 

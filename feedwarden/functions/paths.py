@@ -25,7 +25,8 @@ def batch_number(path: Column, *formats: str) -> Column:
 
 def decoded_uri(uri: Column) -> Column:
     """The plain path behind a percent-encoded ``_metadata.file_path``."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
 def parent_folders(path: Column) -> Column:

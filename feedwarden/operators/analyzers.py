@@ -4,6 +4,7 @@ An analyzer doesn't read data. It states its metric as SQL aggregates, and `metr
 places the aggregates of all analyzers in one shared pass.
 """
 
+import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
@@ -22,6 +23,11 @@ def missing_column_cause(name: str) -> str:
     return f"The input has no column {name}."
 
 
+def _number(column: str, finite_only: bool) -> str:
+    value = quoted(column)
+    return f"if(abs(double({value})) < double('inf'), {value}, NULL)" if finite_only else value
+
+
 class Figures(NamedTuple):
     """The SQL aggregates behind one metric. A null `value` means that it is undefined."""
 
@@ -37,6 +43,8 @@ class Analyzer(ABC):
     accepted_types: ClassVar[tuple[type[DataType], ...]] = (DataType,)
     value_without_rows: ClassVar[float | None] = None
     undefined_cause: ClassVar[str] = "No rows to measure."
+    # Whether numbers that were delivered as text have to be parsed for it.
+    needs_types: ClassVar[bool] = False
 
     @property
     @abstractmethod
@@ -58,6 +66,10 @@ class Analyzer(ABC):
         """The analyzer's parameters as they are spelled in constraint names."""
         return self.columns
 
+    def may_read(self, column: str) -> bool:
+        """Whether the statistic may depend on the column of exactly this name."""
+        return column in self.columns
+
     def obstacle(self, df: DataFrame) -> str | None:
         """Why the statistic can't be taken from a table with this schema, if it can't."""
         for name in self.columns:
@@ -125,7 +137,7 @@ class Compliance(ShareAnalyzer):
     """The share of rows that satisfy an SQL `predicate`, reported under `label`.
 
     A predicate that raises on some row stops the whole pass, so prefer Spark's ``try_``
-    functions. `reads` lists the columns it uses; only suites for CSV batches need that.
+    functions. If a column in `reads` is missing, the metric fails with that as its cause.
     """
 
     label: str
@@ -134,6 +146,7 @@ class Compliance(ShareAnalyzer):
 
     name = "Compliance"
     entity = "Column"
+    needs_types = True
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -147,6 +160,10 @@ class Compliance(ShareAnalyzer):
     def arguments(self) -> tuple[str, ...]:
         return (self.label, self.predicate)
 
+    def may_read(self, column: str) -> bool:
+        mention = rf"(?<!\w){re.escape(column)}(?!\w)"
+        return column in self.reads or bool(column and re.search(mention, self.predicate))
+
     def condition(self, df: DataFrame) -> str:
         # The line break ends a trailing SQL comment.
         return f"({self.predicate}\n)"
@@ -161,6 +178,12 @@ class Compliance(ShareAnalyzer):
         return None
 
 
+class NumericCompliance(Compliance):
+    """`Compliance` that fails, where it might raise, if a column in `reads` isn't numeric."""
+
+    accepted_types = (NumericType,)
+
+
 @dataclass(frozen=True)
 class NonNegative(_OneColumn, ShareAnalyzer):
     """The share of rows where the column is null, NaN or at least zero.
@@ -189,25 +212,30 @@ class NonNegative(_OneColumn, ShareAnalyzer):
 
 @dataclass(frozen=True)
 class Mean(_OneColumn, RowAnalyzer):
-    """The mean of the non-null values."""
+    """The mean of the non-null values or, with `finite_only`, of the finite ones."""
+
+    finite_only: bool = False
 
     name = "Mean"
+    needs_types = True
     accepted_types = (NumericType,)
     undefined_cause = "There are no values, or some aren't finite."
 
     def figures(self, df: DataFrame) -> Figures:
-        value = quoted(self.column)
+        value = _number(self.column, self.finite_only)
         return Figures(f"avg(double({value}))", f"count({value})")
 
 
 @dataclass(frozen=True)
 class Correlation(RowAnalyzer):
-    """Pearson's correlation over the rows where both columns are present."""
+    """Pearson's correlation over the rows where both columns are present, or both finite."""
 
     first: str
     second: str
+    finite_only: bool = False
 
     name = "Correlation"
+    needs_types = True
     accepted_types = (NumericType,)
     undefined_cause = "There are under two pairs, or a column is constant or not finite."
 
@@ -216,7 +244,7 @@ class Correlation(RowAnalyzer):
         return (self.first, self.second)
 
     def figures(self, df: DataFrame) -> Figures:
-        x, y = quoted(self.first), quoted(self.second)
+        x, y = (_number(name, self.finite_only) for name in self.columns)
         # corr() raises on a constant column, and merged variances of a constant can miss zero
         # by a rounding error. The range of the values tells for certain.
         paired = (f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})")

@@ -43,10 +43,11 @@ def constraint_name(metric: str, arguments: Iterable[str]) -> str:
 
 @dataclass(frozen=True)
 class Constraint:
-    """An assertion on the value of one metric."""
+    """An assertion on the value of one metric. A `label` stands in for the metric's instance."""
 
     analyzer: Analyzer
     assertion: Assertion = is_one
+    label: str | None = None
 
     @property
     def name(self) -> str:

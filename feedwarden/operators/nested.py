@@ -64,13 +64,19 @@ def find_map_keys(df: DataFrame, map_column: str, most: int = MOST_MAP_KEYS) ->
     return [key for (key,) in collect_bounded(keys, most, f"keys in {map_column}")]
 
 
-def widen_map(df: DataFrame, map_column: str, keys: Iterable[Any] | None = None) -> DataFrame:
+def widen_map(
+    df: DataFrame,
+    map_column: str,
+    keys: Iterable[Any] | None = None,
+    *,
+    most_keys: int = MOST_MAP_KEYS,
+) -> DataFrame:
     """Append a column ``<map_column>__<key>`` per key, in text order; the map itself stays.
 
     Declared `keys` give a schema that doesn't depend on the data and work on streams. Without
-    them, one extra pass over the map's keys finds them all.
+    them, one extra pass over the map's keys finds them all, and refuses more than `most_keys`.
     """
-    keys = sorted(set(find_map_keys(df, map_column) if keys is None else keys), key=str)
+    keys = sorted(set(find_map_keys(df, map_column, most_keys) if keys is None else keys), key=str)
     names = [f"{map_column}{SEPARATOR}{key}" for key in keys]
     _refuse_collisions(df, [*df.columns, *names])
     entries = column(map_column)

@@ -205,8 +205,11 @@ def _outcome(constraint: Constraint, place: int) -> Column:
     """The assertion never sees the 0 that stands in for a failed metric."""
     reading = f"readings[{place}]"
     held = F.when(F.expr(f"{reading}.success"), constraint.assertion(F.expr(f"{reading}.value")))
+    labelled = F.expr(reading)
+    if constraint.label is not None:
+        labelled = labelled.withField("instance", F.lit(constraint.label))
     return F.struct(
         F.lit(constraint.name).alias("name"),
         held.eqNullSafe(True).alias("held"),
-        F.expr(f"{reading} AS reading"),
+        labelled.alias("reading"),
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.text import name_record
 from feedwarden.operators.duplicates import count_copies
-from feedwarden.operators.nested import describe_schema, flatten, widen_map
+from feedwarden.operators.nested import MOST_MAP_KEYS, describe_schema, flatten, widen_map
+from feedwarden.sources.avro_files import read_avro
 from feedwarden.sources.formats import Paths, read_files, write_files
 from feedwarden.workspace import materialize
 
@@ -33,7 +34,7 @@ def append_nested(users: DataFrame, output_folder: str) -> None:
 
 def nest_files(spark: SparkSession, inputs: Paths, output_folder: str) -> None:
     """`append_nested` for Avro files, or folders of them at any depth. A rerun adds them again."""
-    append_nested(read_files(spark, "avro", inputs, recursiveFileLookup=True), output_folder)
+    append_nested(read_avro(spark, inputs, recursiveFileLookup=True), output_folder)
 
 
 def read_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,10 +55,12 @@ def read_names(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def flatten_files(spark: SparkSession, folder: str, map_column: str) -> WideTable:
+def flatten_files(
+    spark: SparkSession, folder: str, map_column: str, most_keys: int = MOST_MAP_KEYS
+) -> WideTable:
     """Flatten a nested Avro dataset and widen `map_column`, a flattened name, by all its keys."""
-    nested = read_files(spark, "avro", folder)
-    wide = widen_map(flatten(nested), map_column)
+    nested = read_avro(spark, folder)
+    wide = widen_map(flatten(nested), map_column, most_keys=most_keys)
     _log.info("Flattened\n%s\nto\n%s", nested.schema.treeString(), wide.schema.treeString())
     return WideTable(wide, describe_schema(nested), describe_schema(wide))
 

@@ -66,6 +66,8 @@ FILE_LEDGER = _struct(
 
 FEED = _struct(location=_TEXT, datatype=_TEXT, validation_type=_TEXT)
 
+LISTING = _struct(path=_TEXT, location=_TEXT, size_bytes=_LONG, modified_at=_INSTANT)
+
 DELIVERED_USER = _struct(
     registration_dttm=_TEXT,
     id=_LONG,

@@ -1,34 +1,44 @@
 """Validating each file as it arrives, so that gaps and late or unnumbered files hold nothing up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from feedwarden.functions.results import row_count
-from feedwarden.operators.checks import Suite
-from feedwarden.operators.verification import verify
+from feedwarden.functions.paths import decoded_uri
+from feedwarden.operators.checks import Level, Suite
+from feedwarden.operators.joins import union_all
+from feedwarden.plans.faults import fault_in, isolate
 from feedwarden.plans.file_groups import (
     FILES_PER_SCAN,
     GROUP,
+    Groups,
     verify_avro_groups,
     verify_csv_groups,
 )
-from feedwarden.schemas import FILE_LEDGER
-from feedwarden.sources.csv_files import headers_of, leading_lines
+from feedwarden.schemas import FILE_KEY, FILE_LEDGER, with_types
+from feedwarden.sources.deliveries import inspect
 from feedwarden.sources.formats import file_uri
-from feedwarden.sources.landing import Landing
-from feedwarden.sources.storage import Storage, path_of_uri
+from feedwarden.sources.landing import Landing, file_name
+from feedwarden.sources.storage import Storage
 from feedwarden.sources.tables import CommitLog
 from feedwarden.streaming.runtime import Progress, arriving, start
-from feedwarden.workspace import collect_bounded, materialize
+from feedwarden.workspace import local_table
+
+# The only check of a file that couldn't be verified. Its message gives the cause.
+USABLE_CHECK = "File usable"
 
 _FILE_STATUS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_ANNOUNCEMENT = "_announcement"
+# The names in a path that Spark's listing passes over. It takes "_a=b" for a partition.
+_UNANNOUNCED = r"/([.][^/]*|_[^/=]*)(/|$)"
+_NAMES = with_types(StructType(), **dict.fromkeys((GROUP, *FILE_KEY), StringType()))
+_RESULTS = StructType([_NAMES[GROUP], FILE_LEDGER["metrics"], FILE_LEDGER["validation"]])
+
+_Verifier = Callable[[Groups], Iterator[DataFrame]]
 
 
 class FileValidation:
@@ -37,6 +47,12 @@ class FileValidation:
     Each micro-batch is one commit of that ledger, so one that is replayed after a crash adds no
     second row. A ledger and a progress folder belong together, and to one format. Files must
     appear whole, for instance by losing a ``.tmp`` ending, because each is read only once.
+
+    No file stalls the stream or goes unrecorded. One that is damaged, or on which the suite
+    raises, fails `USABLE_CHECK`, and one outside all locations has a null location. Spark's file
+    source doesn't announce names that begin with ``_`` or ``.``, so the locations are searched for
+    those at each start and, if the stream keeps running, after each micro-batch. Their commits
+    have negative numbers.
     """
 
     def __init__(
@@ -50,70 +66,96 @@ class FileValidation:
         if landing.root is None:
             raise ValueError("A stream watches one folder, so the locations need a common root")
         self.ledger = CommitLog(landing.spark, ledger_folder, "micro_batch", FILE_LEDGER)
+        self._spark = landing.spark
         self._landing = landing
         self._checks = checks
         self._files_per_batch = files_per_batch
 
     def start_avro(self, schema: StructType, progress: Progress) -> StreamingQuery:
-        """Start or resume on the ``.avro`` files, read as `schema`.
-
-        A file without records leaves no trace in a stream of records, and is just what the size
-        check is for. So a second source, which reads no content, announces every file.
-        """
-        records = self._arriving("avro", schema, "*.avro").withColumn(GROUP, file_uri())
-        announcements = self._arriving("binaryFile", _FILE_STATUS, "*.avro").select(
-            file_uri().alias(GROUP), F.lit(True).alias(_ANNOUNCEMENT)
-        )
-        arrivals = records.unionByName(announcements, allowMissingColumns=True)
-        return self._start(arrivals, partial(self._verify_avro, schema=schema), progress)
+        """Start or resume on the ``.avro`` files, read as `schema`."""
+        verify = partial(verify_avro_groups, self._spark, checks=self._checks, schema=schema)
+        return self._start("avro", verify, progress)
 
     def start_csv(self, progress: Progress) -> StreamingQuery:
         """Start or resume on the ``.csv`` files, each with the columns of its own header."""
-        lines = leading_lines(self._arriving("text", "value STRING", "*.csv"))
-        return self._start(lines, self._verify_csv, progress)
-
-    def _arriving(self, file_format: str, schema: StructType | str, names: str) -> DataFrame:
-        return arriving(
-            self._landing.spark,
-            file_format,
-            self._landing.root,
-            schema,
-            name_pattern=names,
-            files_per_batch=self._files_per_batch,
-        )
+        verify = partial(verify_csv_groups, self._spark, checks=self._checks)
+        return self._start("csv", verify, progress)
 
-    def _verify_avro(self, arrivals: DataFrame, schema: StructType) -> DataFrame:
-        verification = verify(arrivals, self._checks, [GROUP, _ANNOUNCEMENT], with_profile=True)
-        results = materialize(verification.packed())
-        with_records = results.where(F.isnull(_ANNOUNCEMENT)).drop(_ANNOUNCEMENT)
-        silent = results.join(with_records, GROUP, "left_anti").selectExpr(GROUP, f"{GROUP} AS uri")
-        if not (paths := self._paths(silent)):
-            return with_records
-        # The two sources list separately, so a silent file's records may be in another micro-batch.
-        reread = verify_avro_groups(silent, paths, schema, self._checks)
-        return with_records.unionByName(reread.where(row_count() == 0))
-
-    def _verify_csv(self, lines: DataFrame) -> DataFrame:
-        files = materialize(headers_of(lines)).withColumn(GROUP, F.col("uri"))
-        return verify_csv_groups(files, self._paths(files), self._checks)
-
-    def _paths(self, files: DataFrame) -> list[str]:
-        uris = collect_bounded(files.select("uri"), self._files_per_batch, "new files")
-        return [path_of_uri(uri) for (uri,) in uris]
-
-    def _start(
-        self, stream: DataFrame, verified: Callable[[DataFrame], DataFrame], progress: Progress
-    ) -> StreamingQuery:
-        spark = self._landing.spark
-        if self.ledger.has(0) and not Storage(spark).exists(progress.folder):
+    def _start(self, datatype: str, verify: _Verifier, progress: Progress) -> StreamingQuery:
+        """The one source announces files without reading them, so one without records shows too."""
+        if self.ledger.has(0) and not Storage(self._spark).exists(progress.folder):
             # A new stream counts from 0 again, and its micro-batches would pass for replays.
             raise ValueError(f"{self.ledger.folder} belongs to another progress folder")
 
         def record(arrived: DataFrame, number: int) -> None:
-            if self.ledger.has(number):
+            if not self.ledger.has(number):
+                files = inspect(self._landing.locate(arrived), F.lit(datatype))
+                self._record(number, files.collect(), verify)
+            if progress.interval:
+                self._record_hidden(datatype, verify)
+
+        self._record_hidden(datatype, verify)
+        announced = arriving(
+            self._spark,
+            "binaryFile",
+            self._landing.root,
+            _FILE_STATUS,
+            name_pattern=f"*.{datatype}",
+            files_per_batch=self._files_per_batch,
+        ).select(decoded_uri(file_uri()).alias("address"))
+        return start(self._spark, announced.writeStream.foreachBatch(record), progress)
+
+    def _record_hidden(self, datatype: str, verify: _Verifier) -> None:
+        below_root = F.substr("address", F.lit(len(self._landing.root) + 1))
+        hidden = (
+            self._landing.listing()
+            .where(F.col("path").endswith(f".{datatype}") & (F.col("size_bytes") > 0))
+            .where(below_root.rlike(_UNANNOUNCED))
+            .select("location", file_name(), "address")
+        )
+        while True:
+            new = hidden.join(self.ledger.read(), list(FILE_KEY), "left_anti")
+            if not (files := inspect(new.limit(self._files_per_batch), F.lit(datatype)).collect()):
                 return
-            results = self._landing.locate(verified(arrived).withColumnRenamed(GROUP, "uri"))
-            stamped = results.withColumn("run_timestamp", F.lit(datetime.now(UTC)))
-            self.ledger.commit(number, stamped.selectExpr(*FILE_LEDGER.names))
-
-        return start(spark, stream.writeStream.foreachBatch(record), progress)
+            self._record(min([0, *self.ledger.numbers()]) - 1, files, verify)
+
+    def _record(self, number: int, files: Sequence[Row], verify: _Verifier) -> None:
+        by_address = {row.file.address: row for row in files}
+        causes = {row.file.address: row.file.damage for row in files if row.file.damage}
+
+        def try_out(addresses: Sequence[str]) -> None:
+            rows = self._ledger_rows([by_address[address] for address in addresses], {}, verify)
+            rows.write.format("noop").mode("append").save()
+
+        try:
+            self.ledger.commit(number, self._ledger_rows(files, causes, verify))
+        except Exception as error:
+            if not fault_in(error):
+                raise
+            causes |= isolate([address for address in by_address if address not in causes], try_out)
+            self.ledger.commit(number, self._ledger_rows(files, causes, verify))
+
+    def _ledger_rows(
+        self, files: Sequence[Row], causes: Mapping[str, str], verify: _Verifier
+    ) -> DataFrame:
+        sound = {row.file.address: [row.file] for row in files if row.file.address not in causes}
+        failures = [
+            {GROUP: address, "metrics": [], "validation": [_failure(cause)]}
+            for address, cause in causes.items()
+        ]
+        results = union_all([*verify(sound), local_table(self._spark, failures, _RESULTS)])
+        names = [row.asDict() | {GROUP: row.file.address} for row in files]
+        # A shuffled join, because Spark then merges the few rows into few files.
+        named = results.join(local_table(self._spark, names, _NAMES).hint("merge"), GROUP)
+        return named.withColumn("run_timestamp", F.lit(datetime.now(UTC))).select(FILE_LEDGER.names)
+
+
+def _failure(cause: str) -> dict:
+    return {
+        "check_name": USABLE_CHECK,
+        "check_level": Level.ERROR.value,
+        "check_success": False,
+        "constraint_name": USABLE_CHECK,
+        "constraint_success": False,
+        "constraint_message": cause,
+    }

@@ -1,6 +1,6 @@
 """Building small tables and delivered files, and reading results back."""
 
-import uuid
+import tempfile
 from pathlib import Path
 from typing import Any
 
@@ -37,9 +37,10 @@ def deliver_text(path: Path, text: str) -> None:
 
 def deliver_avro(path: Path, df: DataFrame) -> None:
     """Write a table as one Avro file of the given name."""
-    hidden = path.parent / f"_{uuid.uuid4().hex}"
-    write_files(df.coalesce(1), "avro", str(hidden))
-    path.write_bytes(next(hidden.glob("part-*")).read_bytes())
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with tempfile.TemporaryDirectory() as folder:
+        write_files(df.coalesce(1), "avro", folder, append=True)
+        path.write_bytes(next(Path(folder).glob("part-*")).read_bytes())
 
 
 def physical_plan(df: DataFrame) -> str:

@@ -64,6 +64,12 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "reviews": _with_copies(random, [_review(random) for _ in range(60)]),
         "book_lines": _json_lines(random, _book),
         "color_lines": _json_lines(random, _color),
+        "suite_feeds": [
+            {"location": location, "datatype": datatype, "validation_type": suite}
+            for (location, datatype), suite in zip(FEEDS.items(), ["no rules", *["audit"] * 6])
+        ],
+        "suite_rules": _suite_rules(),
+        "raw_files": _raw_files(),
         "customer": [{"c_custkey": n, "c_acctbal": x} for n, x in enumerate([0.0, NAN, 5.0])],
         "orders": [{"o_orderkey": n, "o_totalprice": x} for n, x in enumerate([None, 5.0])],
         "lineitem": [{"l_orderkey": 1, "l_extendedprice": x} for x in (-1.0, 2.0, 2.0)],
@@ -91,6 +97,7 @@ def _file_names(random: Random, datatype: str) -> list[tuple[str, str]]:
         if FEEDS[location] == datatype and location != "landing/idle"
         for name in [f"{stem}.{datatype}" for stem in random.sample(STEMS, 9)]
         + [f"u5.{datatype}.tmp", f"u5.{datatype.upper()}"]
+        + [f"_u2.{datatype}", f".by hand/.u4.{datatype}"]
     ]
 
 
@@ -153,6 +160,30 @@ def _csv_records(random: Random) -> list[dict]:
     return rows
 
 
+def _suite_rules() -> list[dict]:
+    rules = [
+        ("Keys", "Error", "Size", "*", [], "", 1.0, 9.0),
+        ("Keys", "Error", "Uniqueness", "name", ["first_name", "last_name"], "", 0.5, 1.0),
+        ("Keys", "Error", "Uniqueness", "id", ["id"], "", 0.0, 1.0),
+        ("Pay", "Warning", "Mean", "salary", ["salary"], "", 0.0, 1e5),
+        ("Pay", "Warning", "Mean", "cc", ["cc"], "", 0.0, 1e5),
+        ("Pay", "Warning", "Correlation", "cc,salary", ["cc", "salary"], "", -0.5, 0.5),
+        ("Pay", "Warning", "Compliance", "paid", ["salary"], "salary > 0", 0.5, 1.0),
+        ("Rest", "Error", "Compliance", "titled", ["title"], "title IS NOT NULL", 0.0, 1.0),
+        ("Rest", "Error", "Completeness", "a.b`c", ["a.b`c"], "", 0.0, 1.0),
+    ]
+    names = "check_name check_level name instance column_names predicate at_least at_most".split()
+    return [{"validation_type": "audit"} | dict(zip(names, rule)) for rule in rules]
+
+
+def _raw_files() -> list[dict]:
+    files = {"_page2.avro": b"<html>", "cut2.avro": b"Obj\x01\x02", "empty2.avro": b""}
+    return [
+        {"location": "landing/a2", "file_name": f"avro/{name}", "content_hex": content.hex()}
+        for name, content in files.items()
+    ]
+
+
 def _instant(random: Random) -> datetime:
     return START + timedelta(hours=random.choice([0, 1, 24, 25, 700]))
 
@@ -215,6 +246,7 @@ def _ledger(random: Random) -> list[dict]:
         "landing/a": [1, 3],
         "landing/a2": [1],
         "landing/k": [1],
+        "landing/k/inner": [3],
         "landing/idle": [2, 3],
         "landing/old": [*range(1, 12), 13],
         "landing/long": [1, 2, *range(4090, 4100), 9000, 30_000, 30_001],

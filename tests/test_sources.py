@@ -12,12 +12,13 @@ from feedwarden.functions.paths import batch_number
 from feedwarden.operators.csv_records import bad_records, select_by_header
 from feedwarden.plans.quality import ResultArchive, assess_movies
 from feedwarden.plans.records import generate_records, query_and_store
-from feedwarden.sources import csv_files
+from feedwarden.sources.avro_files import SchemaConflict, read_avro
 from feedwarden.sources.csv_files import read_by_header, read_records
 from feedwarden.sources.formats import read_table
 from feedwarden.sources.landing import Landing
+from feedwarden.sources.task_files import resolve
 from feedwarden.workspace import session_settings
-from tests.helpers import bag, deliver_text, physical_plan, rows, table
+from tests.helpers import bag, deliver_avro, deliver_text, physical_plan, rows, table
 
 
 @pytest.mark.parametrize("file_format", ["avro", "json", "orc", "parquet"])
@@ -61,21 +62,55 @@ def test_csv_files_are_matched_by_their_own_headers(mixed_csv):
     ]
 
 
-def test_large_csv_file_is_split_even_inside_its_quoted_fields(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("split_bytes", ["3000", "128m"])
+def test_csv_file_reads_the_same_at_any_size(spark, tmp_path, split_bytes):
     random = Random(3)
     notes = ["plain", 'a "b"', "1,looks like\n2,a record\n\n", '"\n""\n', "long\n" * 900, "end\\"]
+    notes += ["x\r\ny", "p\rq"]
     records = [(number, random.choice(notes), random.choice(notes)) for number in range(120)]
     (tmp_path / "a").mkdir()
-    for name, content in {"large.csv": records, "small.csv": [(-1, "x\ny", "z")]}.items():
-        with open(tmp_path / "a" / name, "w", newline="") as file:
-            csv.writer(file).writerows([("id", "first", "second"), *content])
+    with open(tmp_path / "a/large.csv", "w", newline="") as file:
+        writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_NONNUMERIC)
+        writer.writerows([("id", "first", "second"), *records])
+    deliver_text(tmp_path / "a/stray.csv", 'id,first\n-3,5" disk\n-2,none\n-1,3" disk\n')
 
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
     schema = StructType.fromDDL("id int, first string, second string")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         read = read_by_header(Landing(spark, ["a"], str(tmp_path)), schema)
-        assert "collect_list" in physical_plan(read), "the large file must be rejoined from lines"
-        assert sorted(rows(read, *schema.names)) == [(-1, "x\ny", "z"), *records]
+        strays = [(-3, '5" disk', None), (-2, "none", None), (-1, '3" disk', None)]
+        assert sorted(rows(read, *schema.names)) == [*strays, *records]
+
+
+def test_header_may_span_lines_and_a_wide_file_gets_a_scan_of_its_own(spark, tmp_path):
+    deliver_text(tmp_path / "a/_1.csv", '"a\nb",id\nx,1\n')
+    deliver_text(tmp_path / "a/.x/2.csv", f"{','.join(map(str, range(99)))},id\n{',' * 99}2\n")
+    schema = StructType().add("id", "integer").add("a\nb", "string")
+    read = read_by_header(Landing(spark, ["a"], str(tmp_path)), schema)
+    assert bag(read) == [("a", ".x/2.csv", 2, None), ("a", "_1.csv", 1, "x")]
+    assert "ReadSchema: struct<_0:string,_1:string>" in physical_plan(read)
+
+
+def test_avro_dataset_has_the_columns_of_all_its_files(spark, tmp_path):
+    deliver_avro(tmp_path / "1.avro", table(spark, "id int, s struct<a: int>", (1, {"a": 2})))
+    deliver_avro(tmp_path / "2.avro", table(spark, "s struct<b: int>, t string", ({"b": 3}, "x")))
+    merged = read_avro(spark, str(tmp_path))
+    assert bag(merged, "id", "s.*", "t") == [(1, 2, None, None), (None, None, 3, "x")]
+    deliver_avro(tmp_path / "3.avro", table(spark, "s struct<b: string>", {"b": "3"}))
+    with pytest.raises(SchemaConflict, match=r"s\.b: int and string"):
+        read_avro(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("base", "path", "address"),
+    [
+        ("file:/in", "a b/./c/", "file:/in/a b/c"),
+        ("hdfs://host:8020/in", "/other//a", "hdfs://host:8020/other/a"),
+        ("hdfs://host/in", "file:///x/../y", "file:/y"),
+        ("s3a://bucket/", "12:30/u1.csv", "s3a://bucket/12:30/u1.csv"),
+    ],
+)
+def test_paths_resolve_as_in_hadoop(base, path, address):
+    assert resolve(base, path) == address
 
 
 def test_bad_records_are_found_in_real_files(mixed_csv):
@@ -117,6 +152,7 @@ def test_records_job_replaces_its_earlier_copy(spark, tmp_path):
     expected += [("formatted", None, f"Key: {key}, Value: val_{key}") for key in range(1, 10)]
     expected += [("count", 100, None), ("filtered", 1, None), ("alias", None, "val_1")]
     assert bag(answers) == sorted(expected, key=repr)
+    assert spark.read.parquet(str(tmp_path)).count() == 100
 
 
 def test_movie_job_reports_its_schema_and_archives_failures(spark, tmp_path):

@@ -16,7 +16,7 @@ from feedwarden.sources.tables import CommitLog, KeyedTable
 from feedwarden.streaming import monitors
 from feedwarden.streaming.flattening import start_flattening
 from feedwarden.streaming.runtime import Progress, arriving
-from feedwarden.streaming.validation import FileValidation
+from feedwarden.streaming.validation import USABLE_CHECK, FileValidation
 from tests.comparison import assert_same_rows
 from tests.helpers import bag, deliver_avro, deliver_text, table
 
@@ -58,12 +58,31 @@ def test_each_avro_file_is_recorded_once(spark, tmp_path, monkeypatch, progress)
     os.utime(tmp_path / "in/b c/x/old.avro", (10**9, 10**9))
     deliver_avro(tmp_path / "in/a/empty.avro", table(spark, "salary double"))
     deliver_avro(tmp_path / "in/stray/u1.avro", table(spark, "salary double", 1.0))
+    deliver_avro(tmp_path / "in/a/_u3.avro", table(spark, "salary double", -1.0))
+    start().awaitTermination()
     start().awaitTermination()
 
     assert bag(validation(spark, tmp_path).ledger.read(), *OUTCOME) == [
+        ("a", "_u3.avro", [1, 1], [True, False, True]),
         ("a", "empty.avro", [0, 0], [False, False, False]),
         ("a", "u9.avro", [2, 0.5], [True, True, False]),
         ("b c", "x/old.avro", [1, 1], [True, False, True]),
+        (None, "stray/u1.avro", [1, 1], [True, True, True]),
+    ]
+
+
+def test_unusable_files_are_recorded_and_stall_nothing(spark, tmp_path, progress):
+    deliver_text(tmp_path / "in/a/page.avro", "made-up damage")
+    deliver_avro(tmp_path / "in/a/words.avro", table(spark, "salary string", "much"))
+    deliver_avro(tmp_path / "in/a/sound.avro", table(spark, "salary double", 1.0))
+    job = validation(spark, tmp_path)
+    job.start_avro(StructType.fromDDL("salary double"), progress).awaitTermination()
+
+    shown = ("file_name", "validation[0].check_name", "left(validation[0].constraint_message, 17)")
+    assert bag(job.ledger.read(), *shown) == [
+        ("page.avro", USABLE_CHECK, "This is no Avro f"),
+        ("sound.avro", "Size nonzero", None),
+        ("words.avro", USABLE_CHECK, "[FAILED_READ_FILE"),
     ]
 
 
