@@ -5,8 +5,9 @@ touched.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.functions.results import size_metric
@@ -19,6 +20,8 @@ from feedwarden.sources.tables import KeyedTable, StoredTable
 from feedwarden.workspace import materialize
 
 _METRIC = ("name", "instance")
+_BASIS = ("run_timestamp", "late_files")
+_FILES_PER_SCAN = 2000
 
 
 class CorrectedMetrics:
@@ -31,28 +34,54 @@ class CorrectedMetrics:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._file_counts = StoredTable(spark, f"{folder}/late_files")
-        self._metrics = KeyedTable(spark, f"{folder}/metrics", [*RUN_KEY, *_METRIC])
+        self._metrics = KeyedTable(spark, f"{folder}/metrics", RUN_KEY)
 
     def read(self) -> DataFrame:
         """Per run and metric: ``old_value``, ``new_value`` and the ``late_rows`` between them."""
-        return self._metrics.read()
+        return self._metrics.read().drop(*_BASIS)
 
     def merge(
         self, ledger: DataFrame, records: DataFrame, columns: Sequence[str], file_format: str
     ) -> None:
-        """Fold in those `records` whose file has a run's number but isn't among its inputs."""
+        """Fold in those `records` whose file has a run's number but isn't among its inputs.
+
+        `columns` are read only for late files that haven't been counted yet, and only the runs that
+        are new or have changed are worked out. If there are none, nothing is written.
+        """
         counted = self._file_counts.read() if self._file_counts.exists() else records.limit(0)
         files = materialize(records.select(*FILE_KEY).union(counted.select(*FILE_KEY)).distinct())
         late = materialize(_late_files(ledger, files, file_format))
 
         uncounted = late.join(counted, list(FILE_KEY), "left_anti").select(*FILE_KEY)
-        new_records = lookup_join(records.select(*FILE_KEY, *columns), uncounted, FILE_KEY)
-        self._file_counts.append(measure(new_records, profile_analyzers(columns), FILE_KEY))
+        analyzers = profile_analyzers(columns)
+        for some in batched(uncounted.toLocalIterator(), _FILES_PER_SCAN):
+            self._file_counts.append(measure(records_of(records, some), analyzers, FILE_KEY))
+        if not self._file_counts.exists():
+            self._file_counts.append(measure(records.limit(0), analyzers, FILE_KEY))
 
-        changes = _corrected(ledger, self._file_counts.read().join(late, list(FILE_KEY)))
+        stale = _basis_of_runs(ledger, late)
         if self._metrics.exists():
-            changes = changes.join(self._metrics.read(), changes.columns, "left_anti")
-        self._metrics.upsert(changes)
+            stale = stale.join(self._metrics.read(), stale.columns, "left_anti")
+        stale = materialize(stale)
+        if not (self._metrics.exists() and stale.isEmpty()):
+            touched = lookup_join(ledger, stale, [*RUN_KEY, "run_timestamp"])
+            late_counts = self._file_counts.read().join(late, list(FILE_KEY))
+            self._metrics.upsert(_corrected(touched, late_counts))
+
+
+def records_of(records: DataFrame, files: Sequence[Row]) -> DataFrame:
+    """The records of some files, by filters that Spark pushes down to the scan."""
+    for name in FILE_KEY:
+        records = records.where(F.col(name).isin(sorted({file[name] for file in files})))
+    paths = [f"{file.location}/{file.file_name}" for file in files]
+    return records.where(F.concat_ws("/", *FILE_KEY).isin(paths))
+
+
+def _basis_of_runs(ledger: DataFrame, late: DataFrame) -> DataFrame:
+    """What each run's corrected metrics depend on."""
+    newest = ledger.groupBy(*RUN_KEY).agg(F.max("run_timestamp").alias("run_timestamp"))
+    late_files = late.groupBy(*RUN_KEY).agg(F.count("*").alias("late_files"))
+    return newest.join(late_files, list(RUN_KEY), "left").fillna({"late_files": 0})
 
 
 def _late_files(ledger: DataFrame, files: DataFrame, file_format: str) -> DataFrame:
@@ -78,11 +107,12 @@ def _corrected(ledger: DataFrame, late_counts: DataFrame) -> DataFrame:
     recorded = (
         runs(ledger)
         .withColumn("size", size_metric()["value"])
-        .select(*RUN_KEY, "size", F.inline("metrics"))
+        .select(*RUN_KEY, *_BASIS, "size", F.inline("metrics"))
     )
     return lookup_join(recorded, added, [*RUN_KEY, *_METRIC], "left").selectExpr(
         *RUN_KEY,
         *_METRIC,
+        *_BASIS,
         "coalesce(late_rows, 0) AS late_rows",
         "value AS old_value",
         """CASE
