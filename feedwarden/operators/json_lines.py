@@ -4,7 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from feedwarden.functions.columns import evaluated_once
 from feedwarden.functions.json_text import (
@@ -30,8 +38,8 @@ def parse_objects(
 ) -> DataFrame:
     """One row per line that is a JSON object: the columns `keep`, then the fields of `schema`.
 
-    An absent key gives null, and so does a value that doesn't fit its field; the line's other
-    values stay. Of a repeated key the last value counts.
+    An absent key gives null, and so does a value that doesn't fit its field, or an element that
+    doesn't fit its list of numbers; all other values stay. Of a repeated key the last value counts.
     """
     line = F.col(text)
     parsed = lines.select(*keep, text, evaluated_once(whole_object(line, schema)).alias("_parsed"))
@@ -53,18 +61,27 @@ def _fitting_fields(line: Column, schema: StructType) -> Column:
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
 
     def last_value(field: StructField, typed: Column, written: Column) -> Column:
-        value = typed[field.name]
+        value = typed[field.name].try_cast(field.dataType)
         if isinstance(field.dataType, (NumericType, BooleanType)):
             value = F.when(written[field.name].try_cast(field.dataType) == value, value)
         return value.alias(field.name)
 
     return F.zip_with(
-        F.array(F.from_json(line, schema, STRICT_JSON)),
+        F.array(F.from_json(line, _with_lists_as_text(schema), STRICT_JSON)),
         F.array(F.from_json(line, as_text, STRICT_JSON)),
         lambda typed, written: F.struct(*(last_value(field, typed, written) for field in schema)),
     )[0]
 
 
+def _with_lists_as_text(data_type: DataType) -> DataType:
+    """Spark gives up a whole list of numbers for one unfit element, but not a list of texts."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, _with_lists_as_text(f.dataType)) for f in data_type])
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return ArrayType(StringType())
+    return data_type
+
+
 def infer_types(lines: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``data_type`` of every key ``path`` in any line that is a JSON object, as a table.
 
