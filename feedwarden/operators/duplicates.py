@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.columns import column, quoted
+from feedwarden.operators.joins import lookup_join
 from feedwarden.schemas import FILE_KEY
 
 
@@ -21,18 +22,19 @@ def count_copies(df: DataFrame) -> DataFrame:
 def repeated_keys(records: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     """Every key that occurs more than once: how often, how widely, and in how many versions.
 
-    A version is a distinct combination of the `content` columns. The first shuffle is by key and
-    version, or by key and file, so even the hottest key is spread over all tasks.
+    A version is a distinct combination of the `content` columns. The repeated keys are found
+    first, from the key alone, and only their records are shuffled: by key and version, or by key
+    and file, so even the hottest key is spread over all tasks.
     """
-    keyed = records.where(column(key).isNotNull())
+    counts = records.where(column(key).isNotNull()).groupBy(quoted(key)).count()
+    repeated = lookup_join(records, counts.where("count > 1").drop("count"), [key], "left_semi")
     versions = (
-        count_copies(keyed.select(*map(quoted, dict.fromkeys((key, *content)))))
+        count_copies(repeated.select(*map(quoted, dict.fromkeys((key, *content)))))
         .groupBy(quoted(key))
         .agg(F.sum("copies").alias("occurrences"), F.count("*").alias("versions"))
-        .where("occurrences > 1")
     )
     spread = (
-        keyed.select(quoted(key), *FILE_KEY)
+        repeated.select(quoted(key), *FILE_KEY)
         .distinct()
         .groupBy(quoted(key))
         .agg(F.count("*").alias("files"), F.count_distinct("location").alias("locations"))

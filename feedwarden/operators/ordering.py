@@ -85,7 +85,8 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct ``previous``: `position` and `carry` of the key's nearest lower row."""
     previous = Running(F.max, F.struct(position, *carry))
-    return running(df, keys, F.col(position), {"previous": previous}, include_current=False)
+    rows = materialize(df)
+    return running(rows, keys, F.col(position), {"previous": previous}, include_current=False)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

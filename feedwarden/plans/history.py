@@ -7,6 +7,7 @@ from feedwarden.functions.columns import utc_date
 from feedwarden.functions.results import failed_checks, profiled_columns, size_metric
 from feedwarden.operators.ordering import Running, running, with_previous
 from feedwarden.plans.ledger import RUN_KEY, runs
+from feedwarden.workspace import materialize
 
 METRIC_KEY = ("location", "name", "instance")
 
@@ -69,23 +70,29 @@ def failure_rates(ledger: DataFrame) -> DataFrame:
     )
 
 
-def incidents(ledger: DataFrame) -> DataFrame:
-    """Each unbroken series of runs in which a location failed a check.
-
-    The runs of one incident are exactly those that have the same next passing run, their
-    recovery. ``recovered_at`` is null while the incident is open.
-    """
+def check_outcomes(ledger: DataFrame) -> DataFrame:
+    """One row per run and ``check_name``, and whether the check ``failed``."""
     checked = ledger.select(
         *RUN_KEY,
         "run_timestamp",
         F.array_distinct("validation.check_name").alias("checks"),
         failed_checks().alias("failed_checks"),
     )
-    outcomes = (
+    return (
         runs(checked)
         .withColumn("check_name", F.explode("checks"))
         .withColumn("failed", F.expr("array_contains(failed_checks, check_name)"))
+        .drop("checks", "failed_checks")
     )
+
+
+def incidents(ledger: DataFrame) -> DataFrame:
+    """Each unbroken series of runs in which a location failed a check.
+
+    The runs of one incident are exactly those that have the same next passing run, their
+    recovery. ``recovered_at`` is null while the incident is open.
+    """
+    outcomes = materialize(check_outcomes(ledger))
     passing_run = F.when(~F.col("failed"), F.struct("new_checkpoint", "run_timestamp"))
     backward = -F.col("new_checkpoint").cast("bigint")
     series = ["location", "check_name"]

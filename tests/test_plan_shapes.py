@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from feedwarden.plans.history import check_outcomes
 from feedwarden.plans.ledger import runs
 from feedwarden.queries import deliveries, launches, nested, profiles, raw_text, trends
 from feedwarden.queries.verifications import default_suite_rows, unique_keys_by_batch
@@ -43,8 +44,12 @@ def test_filter_in_sql_text_reaches_the_scan(plan_of):
     assert "LessThan(salary,0.0)" in plan_of(deliveries.sql_negative_salaries)
 
 
+def incident_input(spark, folder):
+    return check_outcomes(read_table(spark, folder, "run_ledger"))
+
+
 @pytest.mark.parametrize(
-    "query", [trends.constraint_failure_rates, trends.failure_streaks, launches.ledger_latest_rows]
+    "query", [trends.constraint_failure_rates, incident_input, launches.ledger_latest_rows]
 )
 def test_ledger_reports_leave_unused_leaves_unread(plan_of, query):
     schemas = re.findall(r"ReadSchema: (\S+)", plan_of(query))
