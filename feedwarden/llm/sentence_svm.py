@@ -1,7 +1,7 @@
 """A support vector machine over sentences, with a string kernel and Nyström landmarks.
 
-The kernel of two sentences is the subsequence kernel summed over their pairs of words. A
-sentence's margin is therefore a bias plus one weight per token, which can be cached.
+The kernel of two sentences is the subsequence kernel summed over pairs of their distinct words.
+A sentence's margin is therefore a bias plus one weight per token, which can be cached.
 
 A labelled text may be one sentence or many. All sentences of a clean text are clean. Which
 sentences make a text toxic is guessed first and revised after each fit (Andrews et al., 2002).
@@ -10,6 +10,7 @@ sentences make a text toxic is guessed first and revised after each fit (Andrews
 import re
 import string
 import unicodedata
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -26,12 +27,15 @@ _BIAS = -1.1
 _LONGEST_WORD = 24
 _LONGEST_SENTENCE = 24
 _STEM_LENGTHS = (5, 6, 7, _LONGEST_WORD)
-_SUSPECTS_PER_TEXT = 2
+_SUSPECTS_PER_TEXT = 3
 _FITS = 4
-_SURE_MARGIN = 0.5
+# A greater margin is no further evidence.
+_SURE_MARGIN = 1.5
+# What a missed toxic sentence costs, in clean ones that are blamed.
+_TOXIC_WEIGHT = 3
 _CLEAN_SENTENCES_PER_FIT = 2000
 _SENTENCES_PER_STEP = 1000
-_DISGUISES_PER_WORD = 4
+_DISGUISES_PER_FIT = 500
 
 _WORD = re.compile(rf"[^\W_]{{1,{_LONGEST_WORD}}}")
 _LETTER = rb"(?:[A-Za-z]|[\xc3-\xdf][\x80-\xbf])"
@@ -66,6 +70,7 @@ class _Readings:
     def __init__(self, tokens: Sequence[bytes]) -> None:
         index = defaultdict(count().__next__)
         self.of_token = [[index[word] for word in _words(token)] for token in tokens]
+        self.main_word = np.array([words[0] for words in self.of_token], np.int32)
         self.words = list(index)
 
     def token_sums(self, word_values: np.ndarray) -> np.ndarray:
@@ -77,20 +82,26 @@ class _Readings:
 class _Sentences:
     """Where the sentences lie among the tokens of some texts. Overlong ones are divided."""
 
-    def __init__(self, closes: np.ndarray, borders: np.ndarray) -> None:
+    def __init__(self, words: np.ndarray, closes: np.ndarray, borders: np.ndarray) -> None:
+        """`words` has a number per token that is equal for equal words."""
         places = np.arange(len(closes))
         opened_at = np.maximum.accumulate(np.where(np.roll(closes, 1), places, 0))
-        self.starts = np.flatnonzero((places - opened_at) % _LONGEST_SENTENCE == 0)
+        depth = ((places - opened_at) % _LONGEST_SENTENCE).astype(np.uint8)
+        self.starts = np.flatnonzero(depth == 0)
         self.ends = np.append(self.starts[1:], len(closes))
         self.first = np.searchsorted(self.starts, borders[:-1])
         self.per_text = np.diff(self.first, append=len(self.starts))
+        self.is_new = np.ones(len(closes), bool)
+        for lag in range(1, _LONGEST_SENTENCE):
+            self.is_new[lag:] &= (words[lag:] != words[:-lag]) | (depth[lag:] < lag)
 
     def sums(self, token_values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(token_values, self.starts, dtype=float)
+        return np.add.reduceat(token_values * self.is_new, self.starts, dtype=float)
 
     def evidence(self, margins: np.ndarray) -> np.ndarray:
         """Per text: its worst sentence, its sentences' excess over clean ones, and its length."""
-        worst = np.clip(np.maximum.reduceat(margins, self.first), -1, 2)
+        margins = np.clip(margins, -1, _SURE_MARGIN)
+        worst = np.maximum.reduceat(margins, self.first)
         excess = np.add.reduceat(np.maximum(margins + 0.5, 0), self.first)
         diluted = np.minimum(excess, 1) * np.log(self.per_text)
         return np.column_stack([np.ones(len(worst)), worst, np.log1p(excess), diluted])
@@ -109,15 +120,17 @@ class SentenceSvm:
         cache = WordCache(self._describe)
         for texts in blocks:
             tokens = _tokens(texts)
-            weights, closes = map(np.asarray, cache.lookup(tokens.values).flatten())
-            sentences = _Sentences(closes, tokens.borders)
+            weights, words, closes = map(np.asarray, cache.lookup(tokens.values).flatten())
+            sentences = _Sentences(words, closes, tokens.borders)
             margins = sentences.sums(weights) + _BIAS
             yield _sigmoid(sentences.evidence(margins) @ self.calibration)
 
     def _describe(self, tokens: list[bytes]) -> pa.Array:
         readings = _Readings(tokens)
         weights = readings.token_sums(self.landmarks.combine(readings.words, self.dual))
-        return pa.StructArray.from_arrays([weights, _closes_sentence(tokens)], ["weight", "closes"])
+        hashes = np.array([zlib.crc32(word.encode()) for word in readings.words], np.uint32)
+        columns = [weights, hashes[readings.main_word], _closes_sentence(tokens)]
+        return pa.StructArray.from_arrays(columns, ["weight", "word", "closes"])
 
 
 class _Sample:
@@ -129,9 +142,9 @@ class _Sample:
         distinct, self.stream = to_list(coded.dictionary), coded.indices.to_numpy()
         self.readings, self.toxic = _Readings(distinct), toxic
         self.words = self.readings.words
-        main_word = np.array([words[0] for words in self.readings.of_token], np.int32)
-        self.texts = np.split(main_word[self.stream], tokens.borders[1:-1])
-        self.sentences = _Sentences(_closes_sentence(distinct)[self.stream], tokens.borders)
+        words = self.readings.main_word[self.stream]
+        self.texts = np.split(words, tokens.borders[1:-1])
+        self.sentences = _Sentences(words, _closes_sentence(distinct)[self.stream], tokens.borders)
         self.in_toxic_text = np.repeat(toxic, self.sentences.per_text)
 
     def sentence_sums(self, word_values: np.ndarray) -> np.ndarray:
@@ -165,12 +178,13 @@ class _Sample:
     def kernel_rows(self, sentences: np.ndarray, landmarks: Landmarks) -> np.ndarray:
         """The kernel values of the given sentences with the landmarks."""
         rows = np.zeros((len(sentences), len(landmarks.words)), np.float32)
-        spans = np.column_stack([self.sentences.starts[sentences], self.sentences.ends[sentences]])
-        for first in range(0, len(spans), _SENTENCES_PER_STEP):
+        spans = map(slice, self.sentences.starts[sentences], self.sentences.ends[sentences])
+        tokens = [self.stream[span][self.sentences.is_new[span]] for span in spans]
+        for first in range(0, len(tokens), _SENTENCES_PER_STEP):
             index = defaultdict(count().__next__)
             members = [
-                [index[n] for t in self.stream[start:end] for n in self.readings.of_token[t]]
-                for start, end in spans[first : first + _SENTENCES_PER_STEP]
+                [index[n] for token in own for n in self.readings.of_token[token]]
+                for own in tokens[first : first + _SENTENCES_PER_STEP]
             ]
             by_word = landmarks.matrix([self.words[n] for n in index])
             rows[first : first + len(members)] = [by_word[own].sum(axis=0) for own in members]
@@ -203,12 +217,12 @@ def fit_sentence_svm(
     unused, clean_rows, insults = np.flatnonzero(~sample.in_toxic_text), [], []
     for _ in range(_FITS):
         worst = np.repeat(np.maximum.reduceat(margins, sentences.first), sentences.per_text)
-        blamed = sample.in_toxic_text & (margins > _SURE_MARGIN)
+        blamed = sample.in_toxic_text & (margins > 0)
         tied = np.flatnonzero(margins == worst)
         blamed[tied[np.searchsorted(tied, sentences.first[toxic])]] = True
         toxic_rows = [
             sample.kernel_rows(np.flatnonzero(blamed), landmarks),
-            landmarks.matrix([_disguised(word, random) for word in insults * _DISGUISES_PER_WORD]),
+            landmarks.matrix([_disguised(word, random) for word in insults]),
         ]
         # Only clean sentences near the margin can be support vectors; each fit adds the nearest.
         unused = unused[np.argsort(-margins[unused], kind="stable")]
@@ -219,7 +233,9 @@ def fit_sentence_svm(
         signs = np.where(np.arange(len(features)) < sum(map(len, toxic_rows)), 1, -1)
         dual = (whitening @ _fit_linear_svm(features, signs, cost)).astype(np.float32)
         margins = sample.sentence_sums(landmarks.combine(sample.words, dual)) + _BIAS
-        insults = [*compress(suspects, landmarks.combine(suspects, dual) + _BIAS > _SURE_MARGIN)]
+        proven = compress(suspects, landmarks.combine(suspects, dual) + _BIAS > 0.5)
+        insults = [word for word in proven for _ in range(votes[word] - 1)]
+        insults = insults and random.choice(insults, _DISGUISES_PER_FIT).tolist()
 
     calibration = _fit_logistic(sentences.evidence(margins), toxic, plain_calibration)
     return SentenceSvm(landmarks, dual, calibration)
@@ -233,7 +249,9 @@ def _disguised(word: str, random: np.random.Generator) -> str:
 
 def _fit_linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     """Minimise the squared hinge loss by Newton steps on the support vectors (Chapelle, 2007)."""
-    signed, goals = features * signs[:, None].astype(np.float32), 1 - signs * _BIAS
+    scales = np.where(signs > 0, _TOXIC_WEIGHT**0.5, 1)
+    signed = features * (signs * scales)[:, None].astype(np.float32)
+    goals = (1 - signs * _BIAS) * scales
     penalty = np.eye(features.shape[1]) / cost
 
     def slack(solution: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ class SubsequenceKernel:
     length: int = 4
     most_gaps: int = 3
     decay: float = 0.7
-    degree: int = 3
+    degree: int = 2
 
     def features(
         self, words: Sequence[str]

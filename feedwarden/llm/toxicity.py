@@ -23,7 +23,7 @@ def train_toxicity(
     sample_rows: int = 3000,
     sample_bytes: int = 8 << 20,
     n_landmarks: int = 256,
-    cost: float = 3.0,
+    cost: float = 1.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
     id_col: str = "doc_id",
     text_col: str = "text",
