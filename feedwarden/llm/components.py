@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.operators.joins import lookup_join
 from feedwarden.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (`a`, `b`): each `node` with its `root`, the least node that it can reach.
 
-    Roots themselves get no row. The steps are partial aggregates and plain joins, so a node with
-    very many edges is combined before the shuffle or split by Spark's skew handling.
+    Roots themselves get no row. The steps are partial aggregates and joins that split hot keys, so
+    no task has to hold all the edges of one node.
     """
     downward = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     links = materialize(downward.where(F.col("node") != F.col("root")).distinct())
@@ -26,14 +27,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to its own least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    moved = links.join(onward, "root", "left")
+    moved = lookup_join(links, onward, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_least_neighbours(links), "node")
+    joined = lookup_join(links, _least_neighbours(links), ["node"])
     return joined.select(node.alias("node"), F.col("least").alias("root"))
 
 

@@ -80,9 +80,9 @@ def near_duplicates(
     members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
     groups = members.groupBy("root").agg(F.min("first").alias("leader"), F.sum("copies").alias("n"))
-    leaders = members.join(groups.where("n > 1"), "root").select("fingerprint", "leader")
+    led = lookup_join(members, groups.where("n > 1").drop("n"), ["root"])
     leader = F.coalesce("leader", rank)
-    return lookup_join(rows, leaders, ["fingerprint"], "left").select(
+    return lookup_join(rows, led.select("fingerprint", "leader"), ["fingerprint"], "left").select(
         *rows.columns, leader["doc_id"].alias("component_id"), (leader == rank).alias("kept")
     )
 
