@@ -195,15 +195,12 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     number = fields["warc-segment-number"].try_cast("int")
     origin = F.coalesce(fields["warc-segment-origin-id"], fields["warc-record-id"])
     records = segments.groupBy(origin).agg(
-        F.array_sort(F.collect_list(F.struct(number.alias("number"), "payload"))).alias("parts"),
+        F.array_sort(F.collect_set(F.struct(number.alias("number"), "payload"))).alias("parts"),
         F.min_by("path", number).alias("path"),
         F.min_by("fields", number).alias("fields"),
         F.max(fields["warc-segment-total-length"].try_cast("long")).alias("total_length"),
         F.count_if(number == 1).alias("copies"),
     )
-    parts = F.filter("parts", lambda part, n: ~part.eqNullSafe(F.get("parts", n - 1)))
-    records = records.withColumn("parts", parts)
-
     n_segments = F.size("parts")
     # Casting between bytes and text changes no byte, and only text has a linear-time join.
     block = F.array_join(F.col("parts.payload").cast("array<string>"), "").cast("binary")
