@@ -33,7 +33,10 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = read_warc(spark, folder).select(
         F.col("fields")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
-        *("payload_digest", "record_type", "record_id", "refers_to"),
+        "payload_digest",
+        "record_type",
+        "record_id",
+        "refers_to",
     )
     return resolve_revisits(records).select(
         "page_id",
@@ -130,29 +133,41 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, the rules that it fails and the standing of its source."""
     return assess_quality(read_table(spark, sf_dir, "documents")).select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
         F.arrays_overlap("failed_rules", F.lit(list(BASE_RULES))).alias("base_failed"),
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
-        *("host", "host_rate", "host_rejected"),
+        "host",
+        "host_rate",
+        "host_rejected",
     )
 
 
-def piece_digests(docs: DataFrame) -> DataFrame:
-    """Pack documents, and list each piece with the checksum of its ids in the packed sequence."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """Pack documents, and list each piece with its ids as they lie in the packed sequence."""
     sequences = pack_documents(docs, bpe.Vocabulary.load(BYTE_VOCABULARY))
     width = bpe.ID_TYPE.itemsize
     ids = F.substring("token_ids", F.col("offset") * width + 1, F.col("length") * width)
     return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
-        *("doc_id", "start", "length"),
+        "doc_id",
+        "start",
+        "length",
         F.crc32(ids).alias("ids_crc32"),
-        *("doc_tokens", "sequence_id", "offset"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        ids.alias("token_ids"),
     )
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the tokens of all documents lie in sequences of 1,024."""
-    return piece_digests(read_table(spark, sf_dir, "documents"))
+    return token_pieces(read_table(spark, sf_dir, "documents")).drop("token_ids")
 
 
 def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
