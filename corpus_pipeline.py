@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.llm.exact_dedup import drop_exact_duplicates
 from feedwarden.llm.quality import drop_low_quality
-from feedwarden.llm.queries import piece_digests, toxicity_model
+from feedwarden.llm.queries import token_pieces, toxicity_model
 from feedwarden.llm.simhash import drop_near_duplicates
 from feedwarden.llm.toxicity import drop_toxic
 from feedwarden.sources.formats import read_table, write_and_reread
@@ -39,8 +39,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, and return where each piece lies."""
-    return piece_digests(docs)
+    """Pack the documents into sequences, and return each piece with its place and its ids."""
+    return token_pieces(docs)
 
 
 STAGES = [
