@@ -1,4 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Nothing else in the library depends on this package.
+Every operator reads whole texts, however long, takes null text as empty, ignores the columns that
+it isn't given and turns an empty table into an empty result. Its docstring says what becomes of
+ties, repeated rows and other nulls. Nothing else in the library depends on this package.
 """

@@ -33,7 +33,8 @@ _UNSUPPORTED_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
 def encode(text: Column, vocabulary: "Vocabulary") -> Column:
     """The token ids of a whole text, none for null or empty text.
 
-    No special token is added, but one that is spelled out in the text gets its id.
+    No special token is added, but one that is spelled out in the text gets its id. The result
+    is a column, so repeated rows, other columns and empty tables need no rule of their own.
     """
 
     def compute(blocks: Iterator[list[bytes]]) -> Iterator[pa.Array]:

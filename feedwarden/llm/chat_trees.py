@@ -63,6 +63,7 @@ def build_chat_trees(
     A family over `max_tokens` or `max_conversations` becomes several trees. A conversation is never
     cut, however long. Null roles and texts are empty, and rows without an id are one conversation.
     Turns are ordered by `order_col` with nulls last, then role, then text; repeated rows all stay.
+    Other columns are ignored, and no rows give no tree.
     """
     if not vocabulary.lossless:
         raise ValueError("Conversations need a vocabulary that can restore every text")

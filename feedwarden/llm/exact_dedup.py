@@ -50,7 +50,8 @@ def exact_duplicates(
 
     Texts are equal if their UTF-8 is after `normalize`, which by default lower-cases A to Z. Null
     equals empty text. Exactly one row of a group is kept: that with the largest id, a null id
-    being the smallest. Repeated rows all count in `group_size`.
+    being the smallest. Repeated rows all count in `group_size`. A text longer than `bucket_bytes`
+    is still compared whole. Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
     prepare_workers(spark)

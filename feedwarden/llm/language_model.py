@@ -83,7 +83,7 @@ def train_language_model(
     counts = texts.mapInArrow(_count_tokens, "token binary, n long").groupBy("token")
     counts = write_and_reread(counts.agg(F.sum("n").alias("count")), work_folder(spark, "counts"))
 
-    suffix = F.substring("token", F.greatest(F.length("token") - _SUFFIX_BYTES, F.lit(0)) + 1, 99)
+    suffix = F.substring("token", -_SUFFIX_BYTES, _SUFFIX_BYTES)
     by_unit = counts.groupBy(_OWN_UNITS + F.crc32(suffix) % _SHARED_UNITS)
     totals = np.array(by_unit.agg(F.sum("count"), F.count("*")).collect(), np.int64).reshape(-1, 3)
     common = spark.sparkContext.broadcast(_common_tokens(counts, common_tokens, totals))
@@ -102,7 +102,8 @@ def score_documents(
     """Per row: `doc_id`, `text_hash`, `n_tokens`, `n_known`, `unigram_score` and `score`.
 
     `score` is the model's log10 probability of the whole text, and `unigram_score` that by the
-    smoothed counts alone. Null and empty texts consist of the end token. Repeats score alike.
+    smoothed counts alone. Null and empty texts consist of the end token. Repeats score alike,
+    other columns are ignored, and no rows give no rows.
     """
     common, parameters = model.common, model.parameters
 

@@ -37,7 +37,8 @@ def scan_licenses(
     A match has the index of its `template`, its `label`, the word that it would `start` at,
     counted from 0, and its `coverage`: the share of the template's words, weighted by IDF, that
     stand there. Every place with at least `min_coverage` is listed, and `score` is the best
-    coverage, or 0. Null and empty texts have no words; repeated rows get equal results.
+    coverage, or 0. Null and empty texts have no words; repeated rows get equal results. Texts are
+    scanned to their end, other columns are ignored, and no rows give no rows.
     """
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD_PATTERN), 0)
     files = identified(docs, id_col, text_col).select("doc_id", "text_hash", words.alias("words"))

@@ -49,6 +49,7 @@ def pack_documents(
     A document is its ids and then `end_id`, so null and empty texts take one token; a repeated row
     is packed again. `token_ids` holds little-endian 32-bit ids, and `pieces` says where they come
     from. `padding` is what is missing to `max_tokens`, or none if `n_tokens` is a power of two.
+    A long text spans many sequences. Other columns are ignored, and no rows give no sequence.
 
     Each task packs its own rows, without a shuffle and in the order of their ids, so that a task
     that is run again gives the same sequences. For `least_gap`, see `SumOfSquaresPacker`.

@@ -79,7 +79,8 @@ def assess_quality(
     """Per row: `doc_id`, `text_hash`, the measures, `failed_rules`, its host's verdict and `kept`.
 
     A document is kept if it fails no rule and its host isn't rejected. `host_col` holds URLs or
-    names; a row without one is judged by the rules alone. Repeated rows all count.
+    names; a row without one is judged by the rules alone. Null text fails as too short, and
+    repeated rows all count. Other columns are ignored, and no rows give no rows.
     """
     host = domain_of(column(host_col).cast("string")).alias("host")
     measured = identified(docs, id_col, text_col, host).select(

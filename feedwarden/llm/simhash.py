@@ -13,7 +13,7 @@ a large group of near copies spread over tasks.
 import math
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ MAX_DISTANCE = 4
 CELL_VARIANTS = 2_000_000
 
 _SEED = 42
+_HASHES_PER_STEP = 50_000
 _BITS_PER_LEVEL = 10
 _LINKS_PER_FOREST = 1_000_000
 # An odd multiplier that mixes well: 2**64 over the golden ratio.
@@ -66,7 +67,8 @@ def near_duplicates(
 
     Fingerprints that differ in at most `max_distance` bits are linked. `component_id` is the least
     id that links lead to, null counting as greatest, and `kept` marks that document. Repeats of a
-    row get equal results.
+    row get equal results, and null and blank texts are linked with each other. Other columns are
+    ignored, and no rows give no rows.
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     texts = identified(docs, id_col, text_col)
@@ -121,9 +123,13 @@ def fingerprint_links(
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[n:] for n in range(min(shingle_words, len(words))))))
+    shifted = (islice(words, n, None) for n in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    ones = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _HASHES_PER_STEP):
+        bits = np.unpackbits(hashes[start : start + _HASHES_PER_STEP].view(np.uint8))
+        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return np.packbits(ones > len(hashes) // 2).tobytes()
 
 

@@ -68,5 +68,8 @@ def toxicity(text: Column, model: SentenceSvm) -> Column:
 def drop_toxic(
     docs: DataFrame, model: SentenceSvm, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged and repeats included, that score below `threshold`. No shuffle."""
+    """The rows, unchanged and repeats included, that score below `threshold`.
+
+    Null and empty texts stay. No column is added, so none can clash, and nothing is shuffled.
+    """
     return docs.where(toxicity(column(text_col), model) < threshold)

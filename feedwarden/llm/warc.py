@@ -60,7 +60,8 @@ def write_warc(
     continuation records, maybe in the next file; no file holds over `file_bytes` of blocks.
 
     Null html is an empty payload and a null URL is ``about:blank``. A page without an id is always
-    a response. A repeated row is written again, under the same record id.
+    a response. A repeated row is written again, under the same record id. Other columns are
+    ignored, and no rows give no record.
     """
     prepare_workers(pages.sparkSession)
     payload = utf8(column(html_col))

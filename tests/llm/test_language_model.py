@@ -55,8 +55,11 @@ def test_tokens_that_are_joined_count_like_those_that_are_broadcast(spark, monke
     for common_tokens in (0, 20, 10_000):
         model = train_language_model(docs, rounds=1, common_tokens=common_tokens)
         assert len(model.common.value.tokens) <= common_tokens
-        smoothed = model.n_tokens + 0.1 * (model.n_distinct + language_model._SHARED_UNITS)
-        assert model.common.value.unit_mass.sum() == pytest.approx(smoothed)
+        tokens, counts = (column.combine_chunks() for column in model.counts.toArrow().columns)
+        units, _ = model.common.value.find(tokens.cast("large_binary"))
+        unseen = model.common.value.unit_mass - np.bincount(units, counts.to_numpy() + 0.1, UNITS)
+        is_shared = np.arange(UNITS) >= language_model._OWN_UNITS
+        np.testing.assert_allclose(unseen, 0.1 * is_shared, atol=1e-9)
         scores = score_documents(docs, model)
         results.append(bag(scores, "doc_id", "n_tokens", "n_known", "round(unigram_score, 6)"))
     assert results[0] == results[1] == results[2] and len(results[0]) == len(listed)
