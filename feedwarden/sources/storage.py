@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -86,6 +86,15 @@ class Storage:
         """Claim a folder with a new, unique name below `parent`."""
         return self.claim(f"{parent}/{prefix}-{uuid.uuid4().hex}")
 
+    @contextmanager
+    def discarded_on_error(self, folder: str) -> Iterator[str]:
+        """Give a claimed folder to a step, and delete it if that step fails."""
+        try:
+            yield folder
+        except Exception:
+            self.discard(folder)
+            raise
+
     def discard(self, folder: str) -> None:
         """Delete a folder that this object claimed."""
         if folder not in self._claimed:

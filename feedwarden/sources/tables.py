@@ -63,7 +63,8 @@ class StoredTable:
         """
         self._finish_swap()
         staged = self._storage.claim_below(self.folder, "_staged")
-        write_files(rows, "parquet", staged)
+        with self._storage.discarded_on_error(staged):
+            write_files(rows, "parquet", staged)
         return staged
 
     def commit(self, staged_folders: Iterable[str]) -> None:
@@ -82,7 +83,8 @@ class StoredTable:
         self._finish_swap()
         begun = (int(path.rpartition("/")[2]) for path in self._storage.find(self._versions, "*"))
         version = self._storage.claim(f"{self._versions}/{max(begun, default=0) + 1:012d}")
-        write_files(rows, "parquet", f"{version}/new")
+        with self._storage.discarded_on_error(version):
+            write_files(rows, "parquet", f"{version}/new")
 
         is_new = not self._storage.exists(self.folder)
         is_own = is_new or self._files() == self._own_files
@@ -152,9 +154,10 @@ class CommitLog:
     ) -> None:
         """Add rows, and side tables that become visible in the same step."""
         staged = self._storage.claim_below(self.folder, "_staged")
-        write_files(rows, "parquet", staged)
-        for name, attachment in (attachments or {}).items():
-            write_files(attachment, "parquet", f"{staged}/_attached/{name}")
+        with self._storage.discarded_on_error(staged):
+            write_files(rows, "parquet", staged)
+            for name, attachment in (attachments or {}).items():
+                write_files(attachment, "parquet", f"{staged}/_attached/{name}")
         self._storage.move(staged, self._commit_folder(number))
 
     def read(self) -> DataFrame:
