@@ -20,7 +20,6 @@ from feedwarden.sources.tables import KeyedTable, StoredTable
 from feedwarden.workspace import materialize
 
 _METRIC = ("name", "instance")
-_BASIS = ("run_timestamp", "late_files")
 _FILES_PER_SCAN = 2000
 
 
@@ -38,7 +37,7 @@ class CorrectedMetrics:
 
     def read(self) -> DataFrame:
         """Per run and metric: ``old_value``, ``new_value`` and the ``late_rows`` between them."""
-        return self._metrics.read().drop(*_BASIS)
+        return self._metrics.read().drop("basis")
 
     def merge(
         self, ledger: DataFrame, records: DataFrame, columns: Sequence[str], file_format: str
@@ -55,7 +54,7 @@ class CorrectedMetrics:
         uncounted = late.join(counted, list(FILE_KEY), "left_anti").select(*FILE_KEY)
         analyzers = profile_analyzers(columns)
         for some in batched(uncounted.toLocalIterator(), _FILES_PER_SCAN):
-            self._file_counts.append(measure(records_of(records, some), analyzers, FILE_KEY))
+            self._file_counts.append(measure(_records_of(records, some), analyzers, FILE_KEY))
         if not self._file_counts.exists():
             self._file_counts.append(measure(records.limit(0), analyzers, FILE_KEY))
 
@@ -64,12 +63,12 @@ class CorrectedMetrics:
             stale = stale.join(self._metrics.read(), stale.columns, "left_anti")
         stale = materialize(stale)
         if not (self._metrics.exists() and stale.isEmpty()):
-            touched = lookup_join(ledger, stale, [*RUN_KEY, "run_timestamp"])
+            touched = lookup_join(ledger, stale, RUN_KEY)
             late_counts = self._file_counts.read().join(late, list(FILE_KEY))
             self._metrics.upsert(_corrected(touched, late_counts))
 
 
-def records_of(records: DataFrame, files: Sequence[Row]) -> DataFrame:
+def _records_of(records: DataFrame, files: Sequence[Row]) -> DataFrame:
     """The records of some files, by filters that Spark pushes down to the scan."""
     for name in FILE_KEY:
         records = records.where(F.col(name).isin(sorted({file[name] for file in files})))
@@ -78,10 +77,11 @@ def records_of(records: DataFrame, files: Sequence[Row]) -> DataFrame:
 
 
 def _basis_of_runs(ledger: DataFrame, late: DataFrame) -> DataFrame:
-    """What each run's corrected metrics depend on."""
+    """Each run with the ``basis`` that its corrected metrics depend on."""
     newest = ledger.groupBy(*RUN_KEY).agg(F.max("run_timestamp").alias("run_timestamp"))
     late_files = late.groupBy(*RUN_KEY).agg(F.count("*").alias("late_files"))
-    return newest.join(late_files, list(RUN_KEY), "left").fillna({"late_files": 0})
+    basis = F.struct("run_timestamp", "late_files").alias("basis")
+    return newest.join(late_files, list(RUN_KEY), "left").select(*RUN_KEY, basis)
 
 
 def _late_files(ledger: DataFrame, files: DataFrame, file_format: str) -> DataFrame:
@@ -107,12 +107,12 @@ def _corrected(ledger: DataFrame, late_counts: DataFrame) -> DataFrame:
     recorded = (
         runs(ledger)
         .withColumn("size", size_metric()["value"])
-        .select(*RUN_KEY, *_BASIS, "size", F.inline("metrics"))
+        .select(*RUN_KEY, "basis", "size", F.inline("metrics"))
     )
     return lookup_join(recorded, added, [*RUN_KEY, *_METRIC], "left").selectExpr(
         *RUN_KEY,
         *_METRIC,
-        *_BASIS,
+        "basis",
         "coalesce(late_rows, 0) AS late_rows",
         "value AS old_value",
         """CASE
