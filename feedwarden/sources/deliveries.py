@@ -17,11 +17,12 @@ from feedwarden.sources import headers, task_files
 from feedwarden.sources.formats import file_uri, read_files
 from feedwarden.sources.storage import Storage
 from feedwarden.workers import ship_library
-from feedwarden.workspace import local_table, work_folder
+from feedwarden.workspace import local_table, session_settings, work_folder
 
 # Spark's readers pass over a file whose name begins with one of these, even if it is named to them.
 _HIDING_MARKS = ("_", ".")
 
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FINDINGS = (
     StructType()
     .add("address", "string")
@@ -74,7 +75,9 @@ def read_delivered(
 
     The details are broadcast if they are small enough, and then no record is shuffled.
     """
-    records = read_files(spark, file_format, [*details], schema, **options)
+    # By default Spark looks up each of many paths in a task of its own.
+    with session_settings(spark, {_LOOKUP_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        records = read_files(spark, file_format, [*details], schema, **options)
     rows = [{"_address": address, **own} for address, own in details.items()]
     lookup = local_table(spark, rows, with_types(detail_schema, _address=StringType()))
     is_small = sum(len(repr(row)) for row in rows) <= BROADCAST_BYTES
