@@ -13,7 +13,7 @@ a large group of near copies spread over tasks.
 import math
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations, islice, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -148,8 +148,10 @@ def _cells(fingerprints: DataFrame, half: int, cell_variants: int) -> Iterator[D
     """Rows of `bits`, `cell` and `fingerprint` that stand for each variant exactly once."""
     rows = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("flipped"))
     left = half - F.bit_count("flipped")
-    for low in range(0, 64, _BITS_PER_LEVEL):
-        bits = min(low + _BITS_PER_LEVEL, 64)
+    # The first level has so many cells that the average one is at most a quarter full.
+    n_cells = 4 * fingerprints.count() * len(_flips(0, 64, half)) // cell_variants
+    levels = range(max(n_cells.bit_length(), _BITS_PER_LEVEL), 64, _BITS_PER_LEVEL)
+    for low, bits in pairwise([0, *levels, 64]):
         flips = [_flips(low, bits, n).tolist() for n in range(half + 1)]
         rows = rows.withColumn("flip", F.explode(constant(flips, "array<array<long>>")[left]))
         flipped = F.col("flipped").bitwiseOR(F.col("flip"))
