@@ -7,104 +7,35 @@ A labelled text may be one sentence or many. All sentences of a clean text are c
 sentences make a text toxic is guessed first and revised after each fit (Andrews et al., 2002).
 """
 
-import re
 import string
-import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, compress, count
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
 
+from feedwarden.llm.sentences import LONGEST_WORD, Readings, Sentences, split_tokens
 from feedwarden.llm.string_kernel import Landmarks, SubsequenceKernel
-from feedwarden.llm.words import WordCache, Words, split_words, to_list
+from feedwarden.llm.words import WordCache, to_list
 
 # The margin of a sentence without words. It is fixed, so that only words can make one toxic.
 _BIAS = -1.1
-_LONGEST_WORD = 24
-_LONGEST_SENTENCE = 24
-_STEM_LENGTHS = (5, 6, 7, _LONGEST_WORD)
-_SUSPECTS_PER_TEXT = 3
-_FITS = 4
-# A greater margin is no further evidence.
-_SURE_MARGIN = 1.5
+# Margins from which a sentence is suspicious, a word is an insult, and no doubt is left.
+_SUSPICIOUS, _INSULTING, _CERTAIN = -0.5, 0.5, 1.5
 # What a missed toxic sentence costs, in clean ones that are blamed.
 _TOXIC_WEIGHT = 3
+# Before any label is seen, only a text's worst sentence counts.
+_PRIOR_CALIBRATION = np.array([0.0, 3.0, 0.0, 0.0])
+
+_STEM_LENGTHS = (5, 6, 7, LONGEST_WORD)
+_SUSPECTS_PER_TEXT = 3
+_FITS = 4
 _CLEAN_SENTENCES_PER_FIT = 2000
-_SENTENCES_PER_STEP = 1000
 _DISGUISES_PER_FIT = 500
-
-_WORD = re.compile(rf"[^\W_]{{1,{_LONGEST_WORD}}}")
-_LETTER = rb"(?:[A-Za-z]|[\xc3-\xdf][\x80-\xbf])"
-_SPACED_OUT = re.compile(rb" %b(?: %b){3,}(?![\w\x80-\xff])" % (_LETTER, _LETTER))
-
-
-def _tokens(texts: Sequence[bytes]) -> Words:
-    """The tokens between white space, with "s p a c e d" letters joined and every line closed."""
-    lines = (b" " + text.replace(b"\n", b" . ") + b" ." for text in texts)
-    return split_words([_SPACED_OUT.sub(_without_spaces, text) for text in lines])
-
-
-def _without_spaces(run: re.Match[bytes]) -> bytes:
-    return b" " + run[0].replace(b" ", b"")
-
-
-def _closes_sentence(tokens: Sequence[bytes]) -> np.ndarray:
-    return np.array([token[-1] in b".!?" for token in tokens], bool)
-
-
-def _words(token: bytes) -> list[str]:
-    """The token without its punctuation and, if that divides it, each of its parts as well."""
-    parts = _WORD.findall(unicodedata.normalize("NFKC", token.decode(errors="replace")).lower())
-    if len(parts) < 2:
-        return parts or [""]
-    return list(dict.fromkeys(_WORD.findall("".join(parts)) + parts))
-
-
-class _Readings:
-    """The distinct words of some tokens; `of_token` has each token's indexes into them."""
-
-    def __init__(self, tokens: Sequence[bytes]) -> None:
-        index = defaultdict(count().__next__)
-        self.of_token = [[index[word] for word in _words(token)] for token in tokens]
-        self.main_word = np.array([words[0] for words in self.of_token], np.int32)
-        self.words = list(index)
-
-    def token_sums(self, word_values: np.ndarray) -> np.ndarray:
-        owners = np.repeat(np.arange(len(self.of_token)), [*map(len, self.of_token)])
-        values = word_values[np.fromiter(chain.from_iterable(self.of_token), int)]
-        return np.bincount(owners, values, len(self.of_token)).astype(np.float32)
-
-
-class _Sentences:
-    """Where the sentences lie among the tokens of some texts. Overlong ones are divided."""
-
-    def __init__(self, words: np.ndarray, closes: np.ndarray, borders: np.ndarray) -> None:
-        """`words` has a number per token that is equal for equal words."""
-        places = np.arange(len(closes))
-        opened_at = np.maximum.accumulate(np.where(np.roll(closes, 1), places, 0))
-        depth = ((places - opened_at) % _LONGEST_SENTENCE).astype(np.uint8)
-        self.starts = np.flatnonzero(depth == 0)
-        self.ends = np.append(self.starts[1:], len(closes))
-        self.first = np.searchsorted(self.starts, borders[:-1])
-        self.per_text = np.diff(self.first, append=len(self.starts))
-        self.is_new = np.ones(len(closes), bool)
-        for lag in range(1, _LONGEST_SENTENCE):
-            self.is_new[lag:] &= (words[lag:] != words[:-lag]) | (depth[lag:] < lag)
-
-    def sums(self, token_values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(token_values * self.is_new, self.starts, dtype=float)
-
-    def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """Per text: its worst sentence, its sentences' excess over clean ones, and its length."""
-        margins = np.clip(margins, -1, _SURE_MARGIN)
-        worst = np.maximum.reduceat(margins, self.first)
-        excess = np.add.reduceat(np.maximum(margins + 0.5, 0), self.first)
-        diluted = np.minimum(excess, 1) * np.log(self.per_text)
-        return np.column_stack([np.ones(len(worst)), worst, np.log1p(excess), diluted])
+_SENTENCES_PER_STEP = 1000
 
 
 @dataclass(frozen=True)
@@ -119,34 +50,84 @@ class SentenceSvm:
         """For each block of UTF-8 texts, how likely each text is to be toxic."""
         cache = WordCache(self._describe)
         for texts in blocks:
-            tokens = _tokens(texts)
+            tokens = split_tokens(texts)
             weights, words, closes = map(np.asarray, cache.lookup(tokens.values).flatten())
-            sentences = _Sentences(words, closes, tokens.borders)
-            margins = sentences.sums(weights) + _BIAS
-            yield _sigmoid(sentences.evidence(margins) @ self.calibration)
+            sentences = Sentences(words, closes, tokens.borders)
+            yield _sigmoid(_evidence(sentences, sentences.sums(weights) + _BIAS) @ self.calibration)
 
     def _describe(self, tokens: list[bytes]) -> pa.Array:
-        readings = _Readings(tokens)
+        readings = Readings(tokens)
         weights = readings.token_sums(self.landmarks.combine(readings.words, self.dual))
         hashes = np.array([zlib.crc32(word.encode()) for word in readings.words], np.uint32)
-        columns = [weights, hashes[readings.main_word], _closes_sentence(tokens)]
+        columns = [weights, hashes[readings.main_word], readings.closes_sentence]
         return pa.StructArray.from_arrays(columns, ["weight", "word", "closes"])
 
 
+def fit_sentence_svm(
+    texts: Sequence[bytes],
+    toxic: Sequence[bool],
+    kernel: SubsequenceKernel,
+    n_landmarks: int,
+    cost: float,
+) -> SentenceSvm:
+    """Train on labelled UTF-8 texts. Without both labels, the model finds nothing toxic.
+
+    Three quarters of the landmarks are suspected insults, and the others harmless lookalikes.
+    """
+    if all(toxic) or not any(toxic):
+        return SentenceSvm(Landmarks([], kernel), np.zeros(0), _PRIOR_CALIBRATION)
+    sample, random = _Sample(texts, np.array(toxic, bool)), np.random.default_rng(0)
+    votes = sample.suspects()
+    suspects = [word for word, _ in votes.most_common(n_landmarks * 3 // 4)]
+    lookalikes = sample.lookalikes(Landmarks(suspects, kernel), n_landmarks // 4)
+    landmarks = Landmarks(suspects + lookalikes, kernel)
+    whitening = landmarks.whitening().astype(np.float32)
+
+    # The first guess blames the sentences that have a suspect, and orders the others at random.
+    has_suspect = sample.sentence_sums(np.array([word in votes for word in sample.words])) > 0
+    margins = np.where(has_suspect, 1, _BIAS - random.uniform(size=len(has_suspect)))
+    unused, clean_rows, disguises = np.flatnonzero(~sample.in_toxic_text), [], []
+    for _ in range(_FITS):
+        # Only clean sentences near the margin can be support vectors; each fit adds the nearest.
+        unused = unused[np.argsort(-margins[unused], kind="stable")]
+        hardest, unused = np.split(unused, [_CLEAN_SENTENCES_PER_FIT])
+        clean_rows.append(sample.kernel_rows(hardest, landmarks))
+        blamed = sample.kernel_rows(sample.blamed(margins), landmarks)
+        features = np.concatenate([blamed, landmarks.matrix(disguises), *clean_rows]) @ whitening
+        signs = np.where(np.arange(len(features)) < len(blamed) + len(disguises), 1, -1)
+
+        dual = whitening @ _fit_linear_svm(features, signs, cost).astype(np.float32)
+        margins = sample.sentence_sums(landmarks.combine(sample.words, dual)) + _BIAS
+        insults = compress(suspects, landmarks.combine(suspects, dual) + _BIAS > _INSULTING)
+        disguises = _disguises([word for word in insults for _ in range(votes[word] - 1)], random)
+
+    calibration = _fit_logistic(_evidence(sample.sentences, margins), sample.toxic)
+    return SentenceSvm(landmarks, dual, calibration)
+
+
 class _Sample:
     """Labelled texts, as indexes into their distinct tokens and words."""
 
     def __init__(self, texts: Sequence[bytes], toxic: np.ndarray) -> None:
-        tokens = _tokens(texts)
+        tokens = split_tokens(texts)
         coded = tokens.values.dictionary_encode()
-        distinct, self.stream = to_list(coded.dictionary), coded.indices.to_numpy()
-        self.readings, self.toxic = _Readings(distinct), toxic
-        self.words = self.readings.words
-        words = self.readings.main_word[self.stream]
-        self.texts = np.split(words, tokens.borders[1:-1])
-        self.sentences = _Sentences(words, _closes_sentence(distinct)[self.stream], tokens.borders)
+        self.stream, self.readings = coded.indices.to_numpy(), Readings(to_list(coded.dictionary))
+        self.words, self.toxic = self.readings.words, toxic
+        main_words = self.readings.main_word[self.stream]
+        self.texts = np.split(main_words, tokens.borders[1:-1])
+        closes = self.readings.closes_sentence[self.stream]
+        self.sentences = Sentences(main_words, closes, tokens.borders)
         self.in_toxic_text = np.repeat(toxic, self.sentences.per_text)
 
+    def blamed(self, margins: np.ndarray) -> np.ndarray:
+        """The sentences of toxic texts that have a positive margin, or are a text's worst.
+
+        A text whose worst sentence isn't even suspicious is taken to be mislabelled.
+        """
+        worst = self.sentences.highest(margins)[self.toxic]
+        worst = worst[margins[worst] > _SUSPICIOUS]
+        return np.union1d(worst, np.flatnonzero(self.in_toxic_text & (margins > 0)))
+
     def sentence_sums(self, word_values: np.ndarray) -> np.ndarray:
         return self.sentences.sums(self.readings.token_sums(word_values)[self.stream])
 
@@ -160,11 +141,12 @@ class _Sample:
             texts_with = np.zeros((2, len(index)))
             for text, toxic in zip(self.texts, self.toxic):
                 texts_with[int(toxic), stems[text]] += 1
-            lift = np.maximum(lift, (texts_with[1] / (texts_with[0] * odds + 1))[stems])
+            expected = texts_with[0] * odds
+            lift = np.maximum(lift, ((texts_with[1] - expected) / (expected + 1))[stems])
         votes = Counter()
         for text in map(np.unique, compress(self.texts, self.toxic)):
             best = text[np.argsort(-lift[text], kind="stable")[:_SUSPECTS_PER_TEXT]]
-            votes.update(self.words[n] for n in best if lift[n] >= lift[best[0]] / 2)
+            votes.update(self.words[n] for n in best if lift[n] >= max(lift[best[0]], 1) / 2)
         del votes[""]
         return votes
 
@@ -179,7 +161,7 @@ class _Sample:
         """The kernel values of the given sentences with the landmarks."""
         rows = np.zeros((len(sentences), len(landmarks.words)), np.float32)
         spans = map(slice, self.sentences.starts[sentences], self.sentences.ends[sentences])
-        tokens = [self.stream[span][self.sentences.is_new[span]] for span in spans]
+        tokens = [self.stream[span][self.sentences.is_first_use[span]] for span in spans]
         for first in range(0, len(tokens), _SENTENCES_PER_STEP):
             index = defaultdict(count().__next__)
             members = [
@@ -191,60 +173,22 @@ class _Sample:
         return rows
 
 
-def fit_sentence_svm(
-    texts: Sequence[bytes],
-    toxic: Sequence[bool],
-    kernel: SubsequenceKernel,
-    n_landmarks: int,
-    cost: float,
-) -> SentenceSvm:
-    """Train on labelled UTF-8 texts. Without both labels, the model finds nothing toxic."""
-    toxic = np.array(toxic, bool)
-    plain_calibration = np.array([0.0, 3.0, 0.0, 0.0])
-    if toxic.all() or not toxic.any():
-        return SentenceSvm(Landmarks([], kernel), np.zeros(0), plain_calibration)
-
-    sample, random = _Sample(texts, toxic), np.random.default_rng(0)
-    sentences = sample.sentences
-    votes = sample.suspects()
-    suspects = [word for word, _ in votes.most_common(n_landmarks * 3 // 4)]
-    lookalikes = sample.lookalikes(Landmarks(suspects, kernel), n_landmarks // 4)
-    landmarks = Landmarks(suspects + lookalikes, kernel)
-    whitening = landmarks.whitening()
-
-    is_suspect = np.array([word in votes for word in sample.words])
-    margins = 2 * sample.sentence_sums(is_suspect) - random.uniform(size=len(sentences.starts))
-    unused, clean_rows, insults = np.flatnonzero(~sample.in_toxic_text), [], []
-    for _ in range(_FITS):
-        worst = np.repeat(np.maximum.reduceat(margins, sentences.first), sentences.per_text)
-        blamed = sample.in_toxic_text & (margins > 0)
-        tied = np.flatnonzero(margins == worst)
-        blamed[tied[np.searchsorted(tied, sentences.first[toxic])]] = True
-        toxic_rows = [
-            sample.kernel_rows(np.flatnonzero(blamed), landmarks),
-            landmarks.matrix([_disguised(word, random) for word in insults]),
-        ]
-        # Only clean sentences near the margin can be support vectors; each fit adds the nearest.
-        unused = unused[np.argsort(-margins[unused], kind="stable")]
-        hardest, unused = np.split(unused, [_CLEAN_SENTENCES_PER_FIT])
-        clean_rows.append(sample.kernel_rows(hardest, landmarks))
-
-        features = np.concatenate(toxic_rows + clean_rows) @ whitening.astype(np.float32)
-        signs = np.where(np.arange(len(features)) < sum(map(len, toxic_rows)), 1, -1)
-        dual = (whitening @ _fit_linear_svm(features, signs, cost)).astype(np.float32)
-        margins = sample.sentence_sums(landmarks.combine(sample.words, dual)) + _BIAS
-        proven = compress(suspects, landmarks.combine(suspects, dual) + _BIAS > 0.5)
-        insults = [word for word in proven for _ in range(votes[word] - 1)]
-        insults = insults and random.choice(insults, _DISGUISES_PER_FIT).tolist()
-
-    calibration = _fit_logistic(sentences.evidence(margins), toxic, plain_calibration)
-    return SentenceSvm(landmarks, dual, calibration)
+def _disguises(insults: Sequence[str], random: np.random.Generator) -> list[str]:
+    """Further toxic examples: some of the insults, each with one letter inserted."""
+    disguised = []
+    for word in random.choice(insults, _DISGUISES_PER_FIT).tolist() if insults else []:
+        place, letter = random.integers(len(word) + 1), random.choice([*string.ascii_lowercase])
+        disguised.append(word[:place] + letter + word[place:])
+    return disguised
 
 
-def _disguised(word: str, random: np.random.Generator) -> str:
-    """The word with one letter inserted, as a further toxic example."""
-    place = random.integers(len(word) + 1)
-    return word[:place] + random.choice(list(string.ascii_lowercase)) + word[place:]
+def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
+    """Per text: 1, its worst margin, how suspicious all its sentences are, and over what length."""
+    margins = np.clip(margins, -1, _CERTAIN)
+    worst = np.maximum.reduceat(margins, sentences.first)
+    suspicion = np.add.reduceat(np.maximum(margins - _SUSPICIOUS, 0), sentences.first)
+    spread = np.minimum(suspicion, 1) * np.log(sentences.per_text)
+    return np.column_stack([np.ones(len(worst)), worst, np.log1p(suspicion), spread])
 
 
 def _fit_linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
@@ -272,8 +216,9 @@ def _fit_linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.
     return solution
 
 
-def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression whose weights stay near `prior` unless the labels say otherwise."""
+def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression whose weights stay near their prior unless the labels say otherwise."""
+    prior = _PRIOR_CALIBRATION
     curvature_bound = evidence.T @ evidence / 4 + np.eye(len(prior))
     step, weights = np.linalg.inv(curvature_bound), prior
     for _ in range(2000):
