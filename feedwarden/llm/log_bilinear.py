@@ -17,9 +17,9 @@ START = UNITS
 CONTEXT = 2
 
 _DIMENSIONS = 16
-_NOISE_SAMPLES = 8
-_LEARNING_RATE = 0.2
-_TOKENS_PER_STEP = 8192
+_NOISE_SAMPLES = 16
+_LEARNING_RATE = 0.15
+_TOKENS_PER_STEP = 4096
 # Choice 0 is among the classes, and choice 1 + c among the units of class c.
 _CHOICES = 1 + WIDTH
 _SHAPES = (
@@ -61,8 +61,7 @@ class LogBilinear:
     def log10_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
         """For each unit, its probability after its context. Over all units, those add up to 1."""
         result = np.zeros(len(units), np.float32)
-        step = _TOKENS_PER_STEP
-        for tokens in np.split(np.arange(len(units)), range(step, len(units), step)):
+        for tokens in _in_steps(np.arange(len(units))):
             tokens, outputs, choices = _by_class(tokens, units)
             predicted = self._context_vectors(contexts[tokens]) @ self._positions
             log_p = np.einsum("nd,knd->n", predicted, self._outputs.take(outputs, axis=0))
@@ -77,9 +76,10 @@ class LogBilinear:
 
     def train(self, contexts: np.ndarray, units: np.ndarray, random: np.random.Generator) -> None:
         """One AdaGrad pass over the tokens, in random order."""
-        steps = range(_TOKENS_PER_STEP, len(units), _TOKENS_PER_STEP)
-        for tokens in np.split(random.permutation(len(units)), steps):
-            draws = random.random((_CHOICES, _NOISE_SAMPLES, 1))
+        for tokens in _in_steps(random.permutation(len(units))):
+            # Evenly spaced draws cover the noise distribution better than independent ones.
+            offsets = random.random((_CHOICES, 1, 1))
+            draws = (np.arange(_NOISE_SAMPLES)[:, None] + offsets) / _NOISE_SAMPLES
             noise = (draws > self._cumulative_prior[:, None, :-1]).sum(axis=2)
             gradient = self._contrast(contexts, units, tokens, noise)
             self._squared_gradients += gradient * gradient
@@ -112,6 +112,7 @@ class LogBilinear:
             to_predicted[rows] -= pushes @ noise_vectors[choice]
             to_noise[choice] = pushes.T @ predicted[rows]
             if choice:
+                # These tokens all have the same true class, so its row needs no scattering.
                 to_outputs[choice - 1] = pulls[0, rows] @ predicted[rows]
         np.subtract.at(to_outputs, noise, to_noise)
 
@@ -127,6 +128,10 @@ def _views(flat: np.ndarray) -> list[np.ndarray]:
     return [part.reshape(shape) for part, shape in zip(parts, _SHAPES)]
 
 
+def _in_steps(tokens: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(tokens, math.ceil(len(tokens) / _TOKENS_PER_STEP))
+
+
 def _by_class(
     tokens: np.ndarray, units: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[int, slice]]]:
