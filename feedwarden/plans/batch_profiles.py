@@ -18,7 +18,7 @@ from feedwarden.operators.metrics import measure
 from feedwarden.schemas import BATCH_KEY, with_types
 from feedwarden.sources.avro_files import EmbeddedSchemas
 from feedwarden.sources.csv_files import Selection, columns_of, read_selections, selected
-from feedwarden.sources.deliveries import inspect, read_delivered, refuse_damage
+from feedwarden.sources.deliveries import inspect, read_addressed, refuse_damage, with_details
 from feedwarden.sources.landing import Landing, file_name
 from feedwarden.workspace import local_table, materialize
 
@@ -130,7 +130,7 @@ def _column_counts(spark: SparkSession, schema: StructType, files: list[Row]) ->
     per_batch = Counter((row.location, row.batch) for row in files)
     counted = [{"_batch": key, "files": number} for key, number in per_batch.items()]
     expected = local_table(spark, counted, with_types(_BATCH, files=IntegerType()))
-    records = read_delivered(spark, "avro", schema, details, _BATCH)
+    records = with_details(read_addressed(spark, "avro", details, schema), details, _BATCH)
     types = constant([field.dataType.json().strip('"') for field in schema], "array<string>")
     return (
         measure(records, [*map(Completeness, schema.names)], ["_batch"], expected)

@@ -12,13 +12,14 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from feedwarden.functions.paths import decoded_uri
 from feedwarden.operators.joins import BROADCAST_BYTES
-from feedwarden.schemas import with_types
 from feedwarden.sources import headers, task_files
 from feedwarden.sources.formats import file_uri, read_files
 from feedwarden.sources.storage import Storage
 from feedwarden.workers import ship_library
 from feedwarden.workspace import local_table, session_settings, work_folder
 
+ADDRESS = "_address"
+
 # Spark's readers pass over a file whose name begins with one of these, even if it is named to them.
 _HIDING_MARKS = ("_", ".")
 
@@ -63,27 +64,31 @@ def inspect(files: DataFrame, datatype: Column, *, check_blocks: bool = True) ->
     return spread.withColumn("file", findings).drop("address")
 
 
-def read_delivered(
+def read_addressed(
     spark: SparkSession,
     file_format: str,
+    addresses: Iterable[str],
     schema: StructType | str,
-    details: Mapping[str, Mapping[str, Any]],
-    detail_schema: StructType,
     **options: Any,
 ) -> DataFrame:
-    """The records of the files at the addresses in `details`, each with its file's details.
+    """The records of these files, each with its file's `ADDRESS`."""
+    # By default Spark looks up each of many paths in a task of its own.
+    with session_settings(spark, {_LOOKUP_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        records = read_files(spark, file_format, list(addresses), schema, **options)
+    return records.withColumn(ADDRESS, decoded_uri(file_uri()))
+
+
+def with_details(
+    records: DataFrame, details: Mapping[str, Mapping[str, Any]], schema: StructType
+) -> DataFrame:
+    """Replace each record's `ADDRESS` by the `details` of its file, which have this schema.
 
     The details are broadcast if they are small enough, and then no record is shuffled.
     """
-    # By default Spark looks up each of many paths in a task of its own.
-    with session_settings(spark, {_LOOKUP_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        records = read_files(spark, file_format, [*details], schema, **options)
-    rows = [{"_address": address, **own} for address, own in details.items()]
-    lookup = local_table(spark, rows, with_types(detail_schema, _address=StringType()))
+    rows = [{ADDRESS: address, **own} for address, own in details.items()]
+    lookup = local_table(records.sparkSession, rows, StructType([*schema]).add(ADDRESS, "string"))
     is_small = sum(len(repr(row)) for row in rows) <= BROADCAST_BYTES
-    addressed = records.withColumn("_address", decoded_uri(file_uri()))
-    joined = addressed.join(lookup.hint("broadcast" if is_small else "merge"), "_address")
-    return joined.drop("_address")
+    return records.join(lookup.hint("broadcast" if is_small else "merge"), ADDRESS).drop(ADDRESS)
 
 
 def refuse_damage(files: Iterable[DeliveredFile]) -> None:
