@@ -10,6 +10,7 @@ import xxhash
 from feedwarden.llm.components import connected_components
 from feedwarden.llm.queries import near_copies
 from feedwarden.llm.simhash import drop_near_duplicates, fingerprint_links
+from feedwarden.operators import joins
 from tests.helpers import bag, rows, table
 from tests.llm.odd_corpus import by_id, documents, prose, texts_of
 
@@ -57,6 +58,13 @@ def test_long_chain_is_one_component(spark):
     assert dict(rows(connected_components(edges))) == dict.fromkeys(range(1, 200), 0) | {601: 600}
 
 
+def test_hub_is_split_where_nothing_may_be_broadcast_whole(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    edges = table(spark, "a long, b long", (0, 1), (300, 301), *((1, n) for n in range(2, 200)))
+    assert dict(rows(connected_components(edges))) == dict.fromkeys(range(1, 200), 0) | {301: 300}
+
+
 def test_one_row_stays_of_each_group(spark):
     text = prose(1, 3000)
     listed = [(5, text), (4, text + " more"), (4, text + " more"), (None, text), (None, "alone")]
