@@ -5,6 +5,7 @@ visible only when they are complete.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import ClassVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,12 @@ class StoredTable:
     stops in between, the next use of the table takes that last step. So any reader finds the old
     table or the new one, given storage that renames a folder in one step.
 
-    Replaced tables stay as `backups`, except for one that this very object wrote in full.
+    Replaced tables stay as `backups`, except for one that this same process wrote in full.
     """
 
+    # By table, the files of the last replacement that this process made.
+    _own_files: ClassVar[dict[str, list[str]]] = {}
+
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None) -> None:
         self.spark = spark
         self.folder = folder
@@ -37,7 +41,6 @@ class StoredTable:
         self._storage = Storage(spark)
         parent, _, name = self._storage.qualified(folder).rpartition("/")
         self._versions = f"{parent}/.{name}.versions"
-        self._own_files: list[str] | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever committed. Leftovers of unfinished writes don't count."""
@@ -87,11 +90,11 @@ class StoredTable:
             write_files(rows, "parquet", f"{version}/new")
 
         is_new = not self._storage.exists(self.folder)
-        is_own = is_new or self._files() == self._own_files
+        is_own = is_new or self._files() == self._own_files.get(self._versions)
         if not is_new:
             self._storage.move(self.folder, f"{version}/old")
         self._move_in(version)
-        self._own_files = self._files()
+        self._own_files[self._versions] = self._files()
         if is_own:
             self._storage.discard(version)
 

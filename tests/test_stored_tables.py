@@ -57,13 +57,13 @@ def test_ledger_in_a_single_file_is_not_taken_for_a_missing_one(spark, odd_table
 
 def test_only_tables_of_the_same_run_are_removed(spark, tmp_path):
     folder = str(tmp_path / "t")
-    StoredTable(spark, folder).replace(spark.range(1))
-    later_run = StoredTable(spark, folder)
+    write_files(spark.range(1), "parquet", folder)
     for size in (2, 3):
-        later_run.replace(spark.range(size))
+        StoredTable(spark, folder).replace(spark.range(size))
     write_files(spark.range(1), "parquet", folder, append=True)
-    later_run.replace(spark.range(9))
-    assert [spark.read.parquet(backup).count() for backup in later_run.backups()] == [1, 4]
+    stored = StoredTable(spark, folder)
+    stored.replace(spark.range(9))
+    assert [spark.read.parquet(backup).count() for backup in stored.backups()] == [1, 4]
     assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 9
 
 
