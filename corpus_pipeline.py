@@ -4,8 +4,12 @@ Each stage reads all that the one before it kept. The first four return their ro
 whatever columns they have. Null text counts as empty text, which the quality rules reject; a
 repeated row passes the two filters as often as it occurs and leaves exact deduplication once. An
 empty table stays empty.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.llm.exact_dedup import drop_exact_duplicates
@@ -13,7 +17,7 @@ from feedwarden.llm.quality import drop_low_quality
 from feedwarden.llm.queries import token_pieces, toxicity_model
 from feedwarden.llm.simhash import drop_near_duplicates
 from feedwarden.llm.toxicity import drop_toxic
-from feedwarden.sources.formats import read_table, write_and_reread
+from feedwarden.sources.formats import read_table, write_and_reread, write_files
 from feedwarden.sources.storage import Storage
 from feedwarden.workspace import work_folder
 
@@ -63,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             storage.discard(previous)
         previous = folder
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write the packed pieces to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output")
+    options = parser.parse_args(arguments)
+    write_files(run(SparkSession.builder.getOrCreate(), options.tables), "parquet", options.output)
+
+
+if __name__ == "__main__":
+    main()
