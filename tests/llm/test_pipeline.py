@@ -29,5 +29,6 @@ def test_stages_keep_columns_through_odd_repeated_rows(spark, odd_corpus, tmp_pa
     assert set(rows(corpus_pipeline.pack(spark, docs, odd_corpus), "doc_id")) == {15, 17, 20}
 
 
-def test_empty_corpus_gives_no_piece(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+def test_empty_corpus_gives_no_piece(spark, empty_corpus, tmp_path):
+    corpus_pipeline.main([empty_corpus, str(tmp_path / "pieces")])
+    assert spark.read.parquet(str(tmp_path / "pieces")).isEmpty()
