@@ -33,6 +33,8 @@ BUCKET_BYTES = 16 << 20
 _RECORD_BYTES = 200
 # So many records always fit, whatever their size.
 _FEW_RECORDS = 8
+# With fewer, chance gives some tasks far more buckets than others.
+_BUCKETS_PER_TASK = 50
 _SPILLED = """record long, doc_id long, text_hash long, head long, copies long, hash long,
     size long, content binary"""
 _SETTLED = "record long, winner long, keep_id long, group_size long, text_sha256 string"
@@ -93,7 +95,7 @@ def _group(collapsed: DataFrame, level: int, folder: str, bucket_bytes: int) ->
     heads = spilled.where(F.col("record") == F.col("head"))
     total_bytes = heads.agg(F.sum("size")).first()[0] or 0
     tasks = int(spilled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(math.ceil(2 * total_bytes / bucket_bytes), 4 * tasks)
+    n_buckets = max(math.ceil(2 * total_bytes / bucket_bytes), _BUCKETS_PER_TASK * tasks)
     heads = heads.withColumn("bucket", F.pmod("hash", F.lit(n_buckets)))
 
     blocks = F.ceil(F.least(F.sum("size") / bucket_bytes, F.count("*") / _FEW_RECORDS))
