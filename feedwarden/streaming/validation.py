@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructType
 from feedwarden.functions.paths import decoded_uri
 from feedwarden.operators.checks import Level, Suite
 from feedwarden.operators.joins import union_all
+from feedwarden.operators.verification import verify
 from feedwarden.plans.faults import fault_in, isolate
 from feedwarden.plans.file_groups import (
     FILES_PER_SCAN,
@@ -65,6 +66,8 @@ class FileValidation:
     ) -> None:
         if landing.root is None:
             raise ValueError("A stream watches one folder, so the locations need a common root")
+        # A suite that can't even be planned must fail here, and not be blamed on every file.
+        verify(landing.spark.range(0), checks)
         self.ledger = CommitLog(landing.spark, ledger_folder, "micro_batch", FILE_LEDGER)
         self._spark = landing.spark
         self._landing = landing
@@ -73,15 +76,15 @@ class FileValidation:
 
     def start_avro(self, schema: StructType, progress: Progress) -> StreamingQuery:
         """Start or resume on the ``.avro`` files, read as `schema`."""
-        verify = partial(verify_avro_groups, self._spark, checks=self._checks, schema=schema)
-        return self._start("avro", verify, progress)
+        verifier = partial(verify_avro_groups, self._spark, checks=self._checks, schema=schema)
+        return self._start("avro", verifier, progress)
 
     def start_csv(self, progress: Progress) -> StreamingQuery:
         """Start or resume on the ``.csv`` files, each with the columns of its own header."""
-        verify = partial(verify_csv_groups, self._spark, checks=self._checks)
-        return self._start("csv", verify, progress)
+        verifier = partial(verify_csv_groups, self._spark, checks=self._checks)
+        return self._start("csv", verifier, progress)
 
-    def _start(self, datatype: str, verify: _Verifier, progress: Progress) -> StreamingQuery:
+    def _start(self, datatype: str, verifier: _Verifier, progress: Progress) -> StreamingQuery:
         """The one source announces files without reading them, so one without records shows too."""
         if self.ledger.has(0) and not Storage(self._spark).exists(progress.folder):
             # A new stream counts from 0 again, and its micro-batches would pass for replays.
@@ -90,11 +93,11 @@ class FileValidation:
         def record(arrived: DataFrame, number: int) -> None:
             if not self.ledger.has(number):
                 files = inspect(self._landing.locate(arrived), F.lit(datatype))
-                self._record(number, files.collect(), verify)
+                self._record(number, files.collect(), verifier)
             if progress.interval:
-                self._record_hidden(datatype, verify)
+                self._record_hidden(datatype, verifier)
 
-        self._record_hidden(datatype, verify)
+        self._record_hidden(datatype, verifier)
         announced = arriving(
             self._spark,
             "binaryFile",
@@ -105,7 +108,7 @@ class FileValidation:
         ).select(decoded_uri(file_uri()).alias("address"))
         return start(self._spark, announced.writeStream.foreachBatch(record), progress)
 
-    def _record_hidden(self, datatype: str, verify: _Verifier) -> None:
+    def _record_hidden(self, datatype: str, verifier: _Verifier) -> None:
         below_root = F.substr("address", F.lit(len(self._landing.root) + 1))
         hidden = (
             self._landing.listing()
@@ -117,33 +120,33 @@ class FileValidation:
             new = hidden.join(self.ledger.read(), list(FILE_KEY), "left_anti")
             if not (files := inspect(new.limit(self._files_per_batch), F.lit(datatype)).collect()):
                 return
-            self._record(min([0, *self.ledger.numbers()]) - 1, files, verify)
+            self._record(min([0, *self.ledger.numbers()]) - 1, files, verifier)
 
-    def _record(self, number: int, files: Sequence[Row], verify: _Verifier) -> None:
+    def _record(self, number: int, files: Sequence[Row], verifier: _Verifier) -> None:
         by_address = {row.file.address: row for row in files}
         causes = {row.file.address: row.file.damage for row in files if row.file.damage}
 
         def try_out(addresses: Sequence[str]) -> None:
-            rows = self._ledger_rows([by_address[address] for address in addresses], {}, verify)
+            rows = self._ledger_rows([by_address[address] for address in addresses], {}, verifier)
             rows.write.format("noop").mode("append").save()
 
         try:
-            self.ledger.commit(number, self._ledger_rows(files, causes, verify))
+            self.ledger.commit(number, self._ledger_rows(files, causes, verifier))
         except Exception as error:
             if not fault_in(error):
                 raise
             causes |= isolate([address for address in by_address if address not in causes], try_out)
-            self.ledger.commit(number, self._ledger_rows(files, causes, verify))
+            self.ledger.commit(number, self._ledger_rows(files, causes, verifier))
 
     def _ledger_rows(
-        self, files: Sequence[Row], causes: Mapping[str, str], verify: _Verifier
+        self, files: Sequence[Row], causes: Mapping[str, str], verifier: _Verifier
     ) -> DataFrame:
         sound = {row.file.address: [row.file] for row in files if row.file.address not in causes}
         failures = [
             {GROUP: address, "metrics": [], "validation": [_failure(cause)]}
             for address, cause in causes.items()
         ]
-        results = union_all([*verify(sound), local_table(self._spark, failures, _RESULTS)])
+        results = union_all([*verifier(sound), local_table(self._spark, failures, _RESULTS)])
         names = [row.asDict() | {GROUP: row.file.address} for row in files]
         # A shuffled join, because Spark then merges the few rows into few files.
         named = results.join(local_table(self._spark, names, _NAMES).hint("merge"), GROUP)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwarden import default_suite, write_files
+from feedwarden import Check, default_suite, write_files
 from feedwarden.plans.ledger import compact, open_ledger
 from feedwarden.schemas import LEDGER
 from feedwarden.sources.formats import read_table
@@ -86,6 +86,11 @@ def test_unusable_files_are_recorded_and_stall_nothing(spark, tmp_path, progress
     ]
 
 
+def test_suite_that_cannot_be_planned_is_refused_at_once(spark, tmp_path):
+    with pytest.raises(ValueError, match="needs a constraint"):
+        FileValidation(Landing(spark, [], str(tmp_path)), str(tmp_path / "ledger"), [Check("Idle")])
+
+
 def test_each_csv_file_is_recorded_once_by_its_own_header(spark, tmp_path, monkeypatch, progress):
     def start():
         return validation(spark, tmp_path).start_csv(progress)
