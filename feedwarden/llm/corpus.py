@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.columns import column
+from feedwarden.operators.joins import lookup_join
+from feedwarden.workspace import materialize
 
 
 def identified(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
@@ -19,15 +21,26 @@ def identified(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> Da
 
 
 def keep_rows(
-    docs: DataFrame, survivors: DataFrame, id_col: str, text_col: str, *, once: bool = False
+    docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str, *, once: bool = False
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, that `survivors` names; with `once`, one row per name."""
+    """The rows of `docs`, unchanged, whose verdict is `kept`; with `once`, no row twice.
+
+    Only the exceptions are joined. If they are few enough to broadcast, no text is shuffled.
+    """
     rows = docs.select(
         F.struct(*_identity(id_col, text_col)).alias("identity"), F.struct("*").alias("row")
     )
-    names = survivors.select(F.struct("doc_id", "text_hash").alias("identity"))
-    kept = rows.join(names, "identity", "left_semi")
-    return (kept.dropDuplicates(["identity"]) if once else kept).select("row.*")
+    exceptions = materialize(
+        verdicts.groupBy("doc_id", "text_hash")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats"))
+        .where(~F.col("kept") | (F.lit(once) & (F.col("repeats") > 1)))
+        .select(F.struct("doc_id", "text_hash").alias("identity"), "kept")
+    )
+    plain = lookup_join(rows, exceptions, ["identity"], "left_anti")
+    if (repeated := exceptions.where("kept")).isEmpty():
+        return plain.select("row.*")
+    single = lookup_join(rows, repeated, ["identity"], "left_semi").dropDuplicates(["identity"])
+    return plain.union(single).select("row.*")
 
 
 def ascii_lower(text: Column) -> Column:

@@ -85,8 +85,8 @@ def drop_exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, that `exact_duplicates` keeps."""
-    kept = exact_duplicates(docs, id_col=id_col, text_col=text_col).where("kept")
-    return keep_rows(docs, kept, id_col, text_col, once=True)
+    verdicts = exact_duplicates(docs, id_col=id_col, text_col=text_col)
+    return keep_rows(docs, verdicts, id_col, text_col, once=True)
 
 
 def _group(collapsed: DataFrame, level: int, folder: str, bucket_bytes: int) -> DataFrame:

@@ -102,7 +102,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, unchanged and repeats included, that `assess_quality` keeps."""
     verdicts = assess_quality(docs, id_col=id_col, text_col=text_col, host_col=host_col)
-    return keep_rows(docs, verdicts.where("kept"), id_col, text_col)
+    return keep_rows(docs, verdicts, id_col, text_col)
 
 
 def _measure(text: bytes) -> tuple[int, ...]:

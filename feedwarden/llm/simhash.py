@@ -93,8 +93,8 @@ def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row, unchanged, of each group that `near_duplicates` finds."""
-    kept = near_duplicates(docs, id_col=id_col, text_col=text_col).where("kept")
-    return keep_rows(docs, kept, id_col, text_col, once=True)
+    verdicts = near_duplicates(docs, id_col=id_col, text_col=text_col)
+    return keep_rows(docs, verdicts, id_col, text_col, once=True)
 
 
 def fingerprint_links(

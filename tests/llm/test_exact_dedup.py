@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from feedwarden.llm import exact_dedup
 from feedwarden.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from feedwarden.llm.queries import EXACT_COPIES_SQL, exact_copies
+from feedwarden.operators import joins
 from feedwarden.workspace import shared_folder
 from tests.comparison import assert_matches_sql
 from tests.helpers import bag
@@ -44,7 +46,9 @@ def test_equal_hashes_do_not_make_contents_equal():
     assert heads.tolist() == [2, 1, 2, 1]
 
 
-def test_one_row_stays_of_repeated_rows_and_of_rows_without_ids(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_one_row_stays_of_repeated_rows_and_rows_without_ids(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     listed = [(1, "a"), (1, "a"), (1, "b"), (None, "B"), (None, "c"), (None, "c")]
     docs = documents(spark, *listed, (2, None), (3, ""))
     kept = drop_exact_duplicates(docs)
