@@ -27,7 +27,7 @@ from feedwarden.sources.formats import write_and_reread
 from feedwarden.sources.storage import Storage
 from feedwarden.workspace import materialize, work_folder
 
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 # What a record costs in memory beside its content.
 _RECORD_BYTES = 200

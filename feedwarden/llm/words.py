@@ -44,7 +44,7 @@ class WordCache:
     """Remembers a costly function of words, which is computed for many of them at once."""
 
     def __init__(
-        self, compute: Callable[[list[bytes]], pa.Array], capacity_bytes: int = 16 << 20
+        self, compute: Callable[[list[bytes]], pa.Array], capacity_bytes: int = 8 << 20
     ) -> None:
         self._compute = compute
         self._capacity_bytes = capacity_bytes

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from feedwarden.workers import ship_library
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _ROW_BYTES = 64
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -49,7 +49,10 @@ def in_blocks[T](
 def text_blocks(arrays: Iterable[pa.Array]) -> Iterator[list[bytes]]:
     """The texts of binary arrays, about `BLOCK_BYTES` at a time. No text is divided."""
     texts = (text.as_py() for array in arrays for text in array)
-    return in_blocks(texts, lambda text: len(text) + _ROW_BYTES)
+    yield from in_blocks(texts, lambda text: len(text) + _ROW_BYTES)
+    # A worker outlives its task, and its allocators would keep what the blocks needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8(text: Column) -> Column:
