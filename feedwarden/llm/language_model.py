@@ -36,7 +36,7 @@ _OWN_UNITS = UNITS - _SHARED_UNITS
 _SUFFIX_BYTES = 3
 _LONGEST_COMMON_TOKEN = 48
 _COUNT_BUFFER_BYTES = 16 << 20
-_MODELS_PER_SUM = 64
+_MODELS_PER_SUM = 16
 
 
 @dataclass(frozen=True)
@@ -202,7 +202,7 @@ def _train_round(
         yield from _weighted_sum(seen, network.parameters.astype(float) * seen)
 
     sums, tasks = texts.mapInArrow(train, "tokens long, sum binary"), texts.rdd.getNumPartitions()
-    while tasks > _MODELS_PER_SUM:
+    while tasks > 1:
         tasks = math.ceil(tasks / _MODELS_PER_SUM)
         sums = sums.repartition(tasks).mapInArrow(lambda b: _weighted_sum(*_add_up(b)), sums.schema)
     seen, total = _add_up(sums.toArrow().to_batches())
