@@ -1,10 +1,14 @@
 """Writing web pages to WARC archives, and reading archives with their segments reassembled."""
 
 import base64
+import io
 import string
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from itertools import batched
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,6 +20,7 @@ from feedwarden.functions.columns import column
 from feedwarden.llm import warc_format
 from feedwarden.llm.workers import in_blocks, prepare_workers, utf8
 from feedwarden.operators.joins import lookup_join
+from feedwarden.sources import task_files
 from feedwarden.sources.formats import Paths, read_files, write_files
 from feedwarden.sources.storage import Storage
 from feedwarden.workspace import materialize
@@ -24,6 +29,7 @@ from feedwarden.workspace import materialize
 PAGE_ID_FIELD = "X-Page-ID"
 
 _CHUNK_BYTES = 4096
+_RENAMES_AT_ONCE = 32
 _HTTP_HEADER = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     b"Transfer-Encoding: chunked\r\n\r\n"
@@ -87,12 +93,10 @@ def write_warc(
     lines = rows.mapInArrow(serialize, "line binary").select(F.col("line").cast("string"))
     per_file = max(file_bytes // segment_bytes, 1)
     write_files(lines, "text", folder, lineSep="\0", maxRecordsPerFile=per_file, compression="none")
-    storage = Storage(pages.sparkSession)
-    for path in storage.find(folder, "part-*.txt"):
-        storage.move(path, f"{path.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(Storage(pages.sparkSession), folder)
 
 
-def read_warc(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_warc(spark: SparkSession, paths: Paths, *, whole_file_bytes: int = 64 << 20) -> DataFrame:
     """The records of plain or gzip archives, each segmented one put together again.
 
     The columns are `record_id`, `record_type`, `refers_to`, `target_uri`, `path`, all `fields` by
@@ -102,11 +106,16 @@ def read_warc(spark: SparkSession, paths: Paths) -> DataFrame:
     Damage raises nothing. A record with missing or conflicting segments, a wrong total length, bad
     chunks or a wrong digest has a `problem` and no payload, and a file that breaks off gives its
     records so far and one row with a `problem`. A record that is stored twice is returned twice.
-    A task holds one file at a time, as it is stored.
+
+    Spark's reader hands a task the files of up to `whole_file_bytes`, from any storage. The task
+    streams larger ones through Arrow's file systems into the same parser, so it never holds more
+    than that, or one record.
     """
     prepare_workers(spark)
-    files = read_files(spark, "binaryFile", paths, recursiveFileLookup=True)
-    files = files.select("path", "content")
+    listed = read_files(spark, "binaryFile", paths, recursiveFileLookup=True)
+    small = listed.where(F.col("length") <= whole_file_bytes).select("path", "content")
+    large = listed.where(F.col("length") > whole_file_bytes).select("path")
+    files = small.unionByName(large, allowMissingColumns=True)
     whole = files.mapInArrow(lambda b: _batches(map(_decoded, _parsed(b, False))), _PARSED)
     segments = files.mapInArrow(lambda b: _batches(_parsed(b, True)), _PARSED)
 
@@ -177,19 +186,35 @@ def _as_line(member: bytes) -> bytes:
     return (member + warc_format.gzip_member(b"") if member[-1] else member)[:-1]
 
 
+def _name_as_archives(storage: Storage, folder: str) -> None:
+    """The text writer can give its files no other ending than its own."""
+
+    def rename(path: str) -> None:
+        storage.move(path, f"{path.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as threads:
+        for paths in batched(storage.find(folder, "part-*.txt"), _RENAMES_AT_ONCE):
+            list(threads.map(rename, paths))
+
+
 def _parsed(files: Iterable[pa.RecordBatch], segmented: bool) -> Iterator[dict]:
     """The files' segments, or all their other records, with the block as `payload`."""
     for path, content in (pair for batch in files for pair in zip(*batch.columns)):
         row = {"path": path.as_py(), "n_segments": 1, "problem": None}
         try:
-            for fields, block in warc_format.parse_records(content.as_py()):
-                if ("warc-segment-number" in fields) == segmented:
-                    yield row | {"fields": fields, "payload": block}
+            with _opened(row["path"], content.as_py()) as file:
+                for fields, block in warc_format.parse_records(file):
+                    if ("warc-segment-number" in fields) == segmented:
+                        yield row | {"fields": fields, "payload": block}
         except ValueError as error:
             if not segmented:
                 yield row | {"fields": {}, "payload": None, "problem": f"damaged file: {error}"}
 
 
+def _opened(path: str, content: bytes | None) -> BinaryIO:
+    return task_files.open_file(path) if content is None else io.BytesIO(content)
+
+
 def _reassemble(segments: DataFrame) -> DataFrame:
     """One row per origin record, with its segments' blocks joined in order and verified."""
     fields = F.col("fields")

@@ -5,6 +5,9 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import chain
+from typing import BinaryIO
 
 _GZIP = 16 + zlib.MAX_WBITS
 _INFLATE_STEP = 1 << 14
@@ -31,7 +34,7 @@ def gzip_member(data: bytes) -> bytes:
     return zlib.compress(data, 1, _GZIP)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's fields, by lower-case name, and block. Damage raises ValueError in its turn."""
     buffer, fields, length = bytearray(), None, 0
     for data in _inflate(archive):
@@ -63,10 +66,11 @@ def _parse_fields(header: str) -> dict[str, str]:
     return fields
 
 
-def _inflate(archive: bytes) -> Iterator[bytes]:
+def _inflate(archive: BinaryIO) -> Iterator[bytes]:
     """The content of a plain or gzip file, a little at a time."""
-    steps = (archive[n : n + _INFLATE_STEP] for n in range(0, len(archive), _INFLATE_STEP))
-    if not archive.startswith(b"\x1f\x8b"):
+    first = archive.read(_INFLATE_STEP)
+    steps = chain([first], iter(partial(archive.read, _INFLATE_STEP), b""))
+    if not first.startswith(b"\x1f\x8b"):
         yield from steps
         return
     member = zlib.decompressobj(_GZIP)

@@ -1,6 +1,7 @@
 """Archives that are written and read back, and hand-made ones with made-up damage."""
 
 import gzip
+import io
 import zlib
 
 import pytest
@@ -37,10 +38,11 @@ def test_round_trip_matches_its_sql(spark, corpus):
     assert_matches_sql(warc_round_trip(spark, corpus), WARC_ROUND_TRIP_SQL, corpus)
 
 
-def test_segments_are_ordered_across_files_and_verified(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20], ids=["streamed", "whole"])
+def test_segments_are_ordered_across_files_and_verified(spark, tmp_path, whole_file_bytes):
     sound, gapped = segments("sound"), segments("gap")
     assert len(sound) > 10, "numbers must not be ordered as text"
-    (tmp_path / "a.warc").write_bytes(b"".join(sound[::-2] + sound[3:5]))
+    (tmp_path / "a %20+.warc").write_bytes(b"".join(sound[::-2] + sound[3:5]))
     others = [
         *sound[-2::-2],
         *gapped[:4],
@@ -55,7 +57,8 @@ def test_segments_are_ordered_across_files_and_verified(spark, tmp_path):
         record(MESSAGE, Type="response", Record_ID="lost")[:-9],
     ]
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(others)))
-    assert by_id(read_warc(spark, str(tmp_path)), "record_id", "payload", "problem") == {
+    records = read_warc(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    assert by_id(records, "record_id", "payload", "problem") == {
         "sound": (PAYLOAD, None),
         "plain": (b"5\r\nplain", None),
         "gap": (None, "missing segments"),
@@ -94,4 +97,10 @@ def test_tiny_segments_and_files_lose_nothing(spark, tmp_path):
 )
 def test_parser_refuses_what_is_no_whole_archive(archive):
     with pytest.raises(ValueError):
-        list(warc_format.parse_records(archive))
+        list(warc_format.parse_records(io.BytesIO(archive)))
+
+
+def test_parser_gives_a_record_before_it_has_read_the_file():
+    archive = io.BytesIO(record(MESSAGE) * 10_000)
+    assert next(warc_format.parse_records(archive))[1] == MESSAGE
+    assert archive.tell() < len(archive.getvalue()) / 50
