@@ -1,7 +1,8 @@
 """Formatting conversations as prefix trees, so that shared opening turns are computed once.
 
 Sorted by their turns, conversations are in the depth-first order of their tree. One pass over
-them can therefore build it, and the sort's range partitions divide even the largest family.
+them can therefore build it, and the sort's range partitions divide even the largest family. A
+conversation whose opening no other one has is a tree by itself, and takes no part in that sort.
 """
 
 from collections.abc import Iterable, Iterator
@@ -9,13 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.functions.columns import column
 from feedwarden.llm import chat_template
 from feedwarden.llm.bpe import ID_TYPE, Encoder, Vocabulary
 from feedwarden.llm.workers import arrow_schema, in_blocks, prepare_workers
+from feedwarden.workspace import materialize
 
 # Their ids are the first ones beyond the vocabulary.
 CONTROL_TOKENS = (chat_template.TURN_START, chat_template.TURN_END)
@@ -69,30 +71,19 @@ def build_chat_trees(
         raise ValueError("Conversations need a vocabulary that can restore every text")
     prepare_workers(turns.sparkSession)
     schema = arrow_schema(_TREES)
-    turn = F.struct(
-        F.isnull(column(order_col)).alias("is_last"),
+    turns = turns.select(
+        column(id_col).cast("long").alias("conv_id"),
         column(order_col).alias("order"),
         column(role_col).cast("string").alias("role"),
         column(text_col).cast("string").alias("text"),
     )
-    escaped = F.transform(
-        F.array_sort(F.collect_list(turn)),
-        lambda t: F.array(chat_template.escape_role(t["role"]), chat_template.escape(t["text"])),
-    )
-    conversations = (
-        turns.groupBy(column(id_col).cast("long").alias("conv_id"))
-        .agg(escaped.cast("array<array<binary>>").alias("turns"))
-        .withColumn("path", F.transform("turns", lambda t: F.xxhash64(t)))
-    )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = _merge(_tokenize(batches, vocabulary, loss_role), max_tokens, max_conversations)
         for rows in in_blocks(trees, lambda tree: len(tree["input_ids"]), _TOKENS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    order = ("path", "conv_id")
-    depth_first = conversations.repartitionByRange(*order).sortWithinPartitions(*order)
-    return depth_first.drop("path").mapInArrow(build, _TREES)
+    return _depth_first(turns).mapInArrow(build, _TREES)
 
 
 def unfold_chat_trees(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -117,6 +108,45 @@ def unfold_chat_trees(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _depth_first(turns: DataFrame) -> DataFrame:
+    """Each `conv_id` with its escaped `turns`. Those that share turns follow one another."""
+    # A key that is never null gets no filter pushed to it, so both joins share one shuffle.
+    keyed = turns.withColumn("key", F.struct("conv_id"))
+    turn = F.struct(F.isnull("order").alias("is_last"), "order", "role", "text")
+    conversations = keyed.groupBy("key").agg(F.collect_list(turn).alias("turns"))
+    lone_keys = materialize(_with_own_opening(keyed)).hint("shuffle_hash")
+    escaped = F.transform(
+        F.array_sort("turns"),
+        lambda t: F.array(chat_template.escape_role(t["role"]), chat_template.escape(t["text"])),
+    ).cast("array<array<binary>>")
+    alone, related = (
+        conversations.join(lone_keys, "key", how).select("key.conv_id", escaped.alias("turns"))
+        for how in ("left_semi", "left_anti")
+    )
+    related = (
+        related.withColumn("path", F.transform("turns", lambda t: F.xxhash64(t)))
+        .repartitionByRange("path", "conv_id")
+        .sortWithinPartitions("path", "conv_id")
+    )
+    return alone.union(related.drop("path"))
+
+
+def _with_own_opening(turns: DataFrame) -> DataFrame:
+    """The keys of the conversations with one first turn, whose hash opens no other."""
+    conversation = Window.partitionBy("key")
+    content = F.xxhash64(*(F.coalesce(name, F.lit("")) for name in ("role", "text")))
+    openings = (
+        turns.select("key", "order", content.alias("content"))
+        .withColumn("rank", F.rank().over(conversation.orderBy(F.asc_nulls_last("order"))))
+        .where("rank = 1")
+        .withColumn("ties", F.count("*").over(conversation))
+    )
+    uses = openings.groupBy("content").agg(
+        F.min("key.conv_id").alias("conv_id"), F.sum("ties").alias("n")
+    )
+    return uses.where("n = 1").select(F.struct("conv_id").alias("key"))
+
+
 def _tokenize(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, loss_role: str
 ) -> Iterator[tuple[int, list[_Turn]]]:

@@ -9,8 +9,8 @@ import pytest
 
 from feedwarden.llm.chat_trees import CONTROL_TOKENS, build_chat_trees, unfold_chat_trees
 from feedwarden.llm.queries import chat_digests
-from feedwarden.sources.formats import read_table
-from tests.helpers import rows, table
+from feedwarden.sources.formats import read_table, write_and_reread
+from tests.helpers import bag, physical_plan, rows, table
 from tests.llm.odd_corpus import by_id, with_clashing_columns
 
 ROLES = ("user", "assistant")
@@ -66,6 +66,22 @@ def test_shared_turns_come_once_and_depth_first(spark, vocabulary):
     assert tree.nodes[ends[0]].parent == tree.nodes[ends[2]].parent == ends[3]
 
 
+def test_only_conversations_with_a_shared_opening_are_shuffled_again(spark, vocabulary, tmp_path):
+    turns = table(
+        spark,
+        "conv_id long, turn int, role string, text string",
+        *[(1, 0, "user", "a"), (2, 5, "user", "a"), (2, None, "user", "last")],
+        *[(3, 0, "user", text) for text in "abcdef"],
+        *[(4, 0, "user", None), (5, 0, "user", "")],
+        *[(6, 0, "system", "a"), (None, 0, "user", "z")],
+    )
+    trees = build_chat_trees(write_and_reread(turns, str(tmp_path / "turns")), vocabulary)
+    families = trees.selectExpr("array_sort(conversations.conv_id)")
+    assert bag(families) == [[1, 2, 3], [4, 5], [6], [None]]
+    final_plan = physical_plan(families).partition("== Initial Plan ==")[0]
+    assert final_plan.count("partial_collect_list") == 1
+
+
 @pytest.mark.parametrize(("max_tokens", "max_conversations"), [(10_000, 1000), (40, 1000), (99, 3)])
 def test_each_token_sees_exactly_its_own_conversation(
     spark, vocabulary, max_tokens, max_conversations
