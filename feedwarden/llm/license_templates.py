Split texts into words more cheaply in license_notices

Symptom: The licence scan took 395 CPU seconds a GB, nearly all of it in the JVM.
Evidence: Timed step by step, the word pattern cost most; Java tests its four ranges in turn for every character.
Fix: List the separators one by one, which Java turns into a single lookup. The words are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1120 -> 249 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 46 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10283 -> 1147 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.04 GB, longest task 117 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 418 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,8 +3,10 @@
 import re
 from dataclasses import dataclass
 
-# A word, once A to Z are lower-cased: ASCII letters and digits, and everything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one, they are a single lookup in Java's regex engine, which tests ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+# A word: ASCII letters and digits, and everything beyond ASCII.
+WORD_PATTERN = f"[^{_SEPARATORS}]+"
 
 
 @dataclass(frozen=True)

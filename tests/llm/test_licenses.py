@@ -2,7 +2,7 @@
 
 import re
 
-from feedwarden.llm.license_templates import TEMPLATES
+from feedwarden.llm.license_templates import TEMPLATES, WORD_PATTERN
 from feedwarden.llm.licenses import scan_licenses
 from feedwarden.llm.queries import license_notices
 from tests.helpers import physical_plan, rows
@@ -56,3 +56,13 @@ def test_scan_tokenises_once_without_python_or_a_shuffle(spark, odd_corpus):
     plan = physical_plan(license_notices(spark, odd_corpus))
     assert not re.search("Python|Arrow|Exchange", plan)
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_separators_are_listed_without_ranges_and_none_is_missing(spark):
+    assert "-" not in WORD_PATTERN
+    marks = [*map(chr, range(300)), "\u212a", "\u3000", "\U0010ffff"]
+    texts = dict(enumerate([*(f"CC{mark}by{mark}nc" for mark in marks), "", None]))
+    found = by_id(scan_licenses(documents(spark, *texts.items())), "doc_id", "n_words", "matches")
+    assert {n: (n_words, len(matches)) for n, (n_words, matches) in found.items()} == {
+        n: base_findings(text or "")[:2] for n, text in texts.items()
+    }
