Read and tokenise the corpus once in license_notices

Symptom: The licence scan read, lower-cased and split every text twice, to weigh the words and again to match them.
Evidence: On 0.51 GB it read 512,820 rows for 256,410 documents, in two stages of 58 and 65 JVM CPU seconds.
Fix: One pass checkpoints each file's word count and template words, and its text only if it has all key words of a template. The weights and the positional index work from that.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1120 -> 249 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 46 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10283 -> 1147 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.04 GB, longest task 117 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 418 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,12 +4,15 @@ Each template is indexed under its words that are rarest in the corpus, with the
 Every such word in a file votes for the place where its template would have to begin. Where several
 votes agree, the surrounding words are checked for the template's key phrases.
 
-The index is as large as the templates and travels in the plan, so no text is ever shuffled.
+The index is as large as the templates and travels in the plan, so no text is ever shuffled. The
+corpus is read once. Until the rare words are known, shared storage holds a summary of each file,
+and the texts of those that can match.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions.columns import constant
 from feedwarden.llm.corpus import ascii_lower, identified
 from feedwarden.llm.license_templates import TEMPLATES, WORD_PATTERN, Template
+from feedwarden.workspace import materialize
 
 _ANCHORS_PER_TEMPLATE = 6
 _POSTINGS = "map<string, array<struct<template int, offset int>>>"
@@ -41,32 +45,56 @@ def scan_licenses(
     scanned to their end, other columns are ignored, and no rows give no rows.
     """
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD_PATTERN), 0)
-    files = identified(docs, id_col, text_col).select("doc_id", "text_hash", words.alias("words"))
-    postings, entries = _index(templates, _idf(files, templates))
+    files = identified(docs, id_col, text_col).withColumn("words", words)
+    summaries = materialize(_summaries(files, templates))
+    postings, entries = _index(templates, _idf(summaries, templates))
     entries = constant(entries, _ENTRIES)
 
     verified = F.transform(_agreeing(F.col("votes"), entries), lambda at: _verify(at, entries))
     matched = (
-        files.withColumn("votes", _votes(F.col("words"), postings))
+        summaries.withColumn("words", words)
+        .withColumn("votes", _votes(F.col("words"), postings))
         .withColumn("found", F.filter(verified, lambda match: match["coverage"] >= min_coverage))
         .withColumn("matches", _without_echoes(F.col("found"), entries))
     )
     return matched.select(
         "doc_id",
         "text_hash",
-        F.size("words").cast("long").alias("n_words"),
+        "n_words",
         "matches",
         F.array_sort(F.array_distinct("matches.label")).alias("labels"),
         F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("score"),
     )
 
 
-def _idf(files: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
+def _vocabulary(templates: Sequence[Template]) -> list[str]:
+    return sorted({word for template in templates for word in template.words})
+
+
+def _summaries(files: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Per file, `n_words` and which words of the templates are `present`.
+
+    A match needs every word of a template's key phrases, so the `text` of other files is emptied.
+    """
+    vocabulary = constant(_vocabulary(templates), "array<string>")
+    key_words = [list(chain(*template.key_phrases)) for template in templates]
+    can_match = F.exists(
+        constant(key_words, "array<array<string>>"),
+        lambda needed: F.forall(needed, lambda word: F.array_contains("present", word)),
+    )
+    counted = files.withColumns({
+        "n_words": F.size("words").cast("long"),
+        "present": F.array_intersect("words", vocabulary),
+    })
+    text = F.when(can_match, F.col("text")).otherwise("")
+    return counted.select("doc_id", "text_hash", "n_words", "present", text.alias("text"))
+
+
+def _idf(summaries: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
     """The inverse document frequency, over all files, of each word in the templates."""
-    vocabulary = sorted({word for template in templates for word in template.words})
+    vocabulary = _vocabulary(templates)
     # The empty word is added to every file, so its count is that of the files.
-    present = F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary)))
-    uses = files.select(F.explode(F.array_append(present, "")).alias("word"))
+    uses = summaries.select(F.explode(F.array_append("present", "")).alias("word"))
     files_with = defaultdict(int, uses.groupBy("word").count().collect())
     return {word: math.log((files_with[""] + 2) / (files_with[word] + 1)) for word in vocabulary}
 

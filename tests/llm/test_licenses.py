@@ -1,8 +1,9 @@
 """The licence scan against a plain search for phrases, and on made-up notices."""
 
+import math
 import re
 
-from feedwarden.llm.license_templates import TEMPLATES, WORD_PATTERN
+from feedwarden.llm.license_templates import TEMPLATES, WORD_PATTERN, Template
 from feedwarden.llm.licenses import scan_licenses
 from feedwarden.llm.queries import license_notices
 from tests.helpers import physical_plan, rows
@@ -66,3 +67,20 @@ def test_separators_are_listed_without_ranges_and_none_is_missing(spark):
     assert {n: (n_words, len(matches)) for n, (n_words, matches) in found.items()} == {
         n: base_findings(text or "")[:2] for n, text in texts.items()
     }
+
+
+def test_corpus_is_not_read_again_once_its_words_are_counted(spark, odd_corpus):
+    assert "FileScan" not in physical_plan(license_notices(spark, odd_corpus))
+
+
+def test_files_that_cannot_match_still_count_for_the_weights(spark):
+    # The notice and its template are made up.
+    template = Template("own", "{{für alle}} gratis")
+    notice = (1, "Frei Für ALLE")
+    listed = [notice, notice, (1, "FÜR alle gratis"), (None, "gratis gratis"), (2, None), (3, "")]
+    scanned = scan_licenses(documents(spark, *listed, (4, "gratis")), [template], min_coverage=0.5)
+
+    in_two, in_three = math.log(9 / 3), math.log(9 / 4)
+    found = (1, 3, [1], round((in_two + in_three) / (in_two + 2 * in_three), 6))
+    plain = [(*row, [], 0.0) for row in ((1, 3), (None, 2), (2, 0), (3, 0), (4, 1))]
+    assert rows(scanned, "doc_id", "n_words", "matches.start", "score") == [found, found, *plain]
