Read the nested Avro files back once in nest_flatten_profile

Symptom: The job made four full passes where its three steps, nest, flatten and profile, need three.
Evidence: It read 2,800,008 rows for 700,000 users; one stage decoded every Avro record only to list the letter map's keys.
Fix: Observe the largest letter map while the records are written and find the keys in that, since it has the positions of all the others.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 665 -> 620 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.52 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2591 -> 2488 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.72 -> 15.03 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 644 -> 643 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.49 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,17 +1,26 @@
 """The jobs that nest delivered users and flatten a nested dataset again."""
 
 import logging
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedwarden.functions.text import name_record
 from feedwarden.operators.duplicates import count_copies
-from feedwarden.operators.nested import MOST_MAP_KEYS, describe_schema, flatten, widen_map
+from feedwarden.operators.nested import (
+    MOST_MAP_KEYS,
+    describe_schema,
+    find_map_keys,
+    flatten,
+    widen_map,
+)
 from feedwarden.sources.avro_files import read_avro
 from feedwarden.sources.formats import Paths, read_files, write_files
-from feedwarden.workspace import materialize
+from feedwarden.sources.storage import Storage
+from feedwarden.workspace import local_table, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -26,9 +35,15 @@ class WideTable(NamedTuple):
     schema_after: DataFrame
 
 
-def append_nested(users: DataFrame, output_folder: str) -> None:
-    """Give each user the nested record ``name`` and append all to an Avro dataset."""
+def append_nested(users: DataFrame, output_folder: str, written: Observation | None = None) -> None:
+    """Give each user the nested record ``name`` and append all to an Avro dataset.
+
+    `written` receives, as `LETTER_MAP`, the largest letter map of the appended records.
+    """
     nested = users.withColumn("name", name_record(F.col("first_name"), F.col("last_name")))
+    if written is not None:
+        letters = F.col("name.last_letters")
+        nested = nested.observe(written, F.max_by(letters, F.size(letters)).alias(LETTER_MAP))
     write_files(nested, "avro", output_folder, append=True)
 
 
@@ -56,15 +71,35 @@ def read_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_files(
-    spark: SparkSession, folder: str, map_column: str, most_keys: int = MOST_MAP_KEYS
+    spark: SparkSession,
+    folder: str,
+    map_column: str,
+    most_keys: int = MOST_MAP_KEYS,
+    *,
+    keys: Iterable[str] | None = None,
 ) -> WideTable:
-    """Flatten a nested Avro dataset and widen `map_column`, a flattened name, by all its keys."""
+    """Flatten a nested Avro dataset and widen `map_column`, a flattened name, by all its keys.
+
+    Finding them takes a pass over the dataset, unless they are known and given as `keys`.
+    """
     nested = read_avro(spark, folder)
-    wide = widen_map(flatten(nested), map_column, most_keys=most_keys)
+    wide = widen_map(flatten(nested), map_column, keys, most_keys=most_keys)
     _log.info("Flattened\n%s\nto\n%s", nested.schema.treeString(), wide.schema.treeString())
     return WideTable(wide, describe_schema(nested), describe_schema(wide))
 
 
+def nest_and_flatten(users: DataFrame, new_folder: str) -> WideTable:
+    """Store the users as a new nested dataset and flatten that, reading it back only once.
+
+    The keys of a letter map are positions, so the largest map has those of all the others.
+    """
+    spark, written = users.sparkSession, Observation()
+    append_nested(users, Storage(spark).claim(new_folder), written)
+    schema = StructType.fromDDL(f"{LETTER_MAP} map<string, string>")
+    keys = find_map_keys(local_table(spark, [written.get], schema), LETTER_MAP)
+    return flatten_files(spark, new_folder, LETTER_MAP, keys=keys)
+
+
 def store_distinct(rows: DataFrame, output_folder: str, file_format: str) -> DataFrame:
     """Write each distinct row once, which undoes a rerun; returns them with their ``copies``."""
     distinct = materialize(count_copies(rows))

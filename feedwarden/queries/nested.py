@@ -14,7 +14,7 @@ from feedwarden.operators.nested import (
 )
 from feedwarden.operators.ordering import number_rows
 from feedwarden.operators.verification import verify
-from feedwarden.plans.nesting import LETTER_MAP, append_nested, flatten_files, store_distinct
+from feedwarden.plans.nesting import LETTER_MAP, nest_and_flatten, store_distinct
 from feedwarden.queries import sql_parts as sql
 from feedwarden.schemas import RECORD_KEY, USER_COLUMNS
 from feedwarden.sources.formats import read_table, write_and_reread
@@ -131,8 +131,8 @@ NESTED_FIELD_CHECKS_SQL = f"FROM {sql.verdicts(_LEAF_COUNTS)}"
 def nest_flatten_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nest the users into Avro, flatten that into Parquet, and profile the stored wide table."""
     folder = work_folder(spark, "nest-and-flatten")
-    append_nested(read_table(spark, sf_dir, "avro_users").drop(*RECORD_KEY), f"{folder}/nested")
-    flattened = flatten_files(spark, f"{folder}/nested", LETTER_MAP)
+    users = read_table(spark, sf_dir, "avro_users").drop(*RECORD_KEY)
+    flattened = nest_and_flatten(users, f"{folder}/nested")
     return column_overview(write_and_reread(flattened.table, f"{folder}/wide")).drop("data_type")
 
 

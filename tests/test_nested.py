@@ -1,15 +1,25 @@
 """Building, flattening, widening and describing nested data."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from feedwarden import describe_schema, flatten, read_files, widen_map
 from feedwarden.functions.text import letter_map, name_record
-from feedwarden.operators.nested import find_map_keys
-from feedwarden.plans.nesting import LETTER_MAP, flatten_files, nest_files, store_distinct
+from feedwarden.operators.nested import MOST_MAP_KEYS, find_map_keys
+from feedwarden.plans.nesting import (
+    LETTER_MAP,
+    flatten_files,
+    nest_and_flatten,
+    nest_files,
+    store_distinct,
+)
+from feedwarden.queries.nested import nest_flatten_profile
 from feedwarden.queries.profiles import schema_listing
 from feedwarden.schemas import NESTED_USER, RECORD_KEY
 from feedwarden.sources.formats import read_table
+from feedwarden.workspace import collect_bounded
 from tests.helpers import bag, deliver_avro, physical_plan, rows, table
 
 
@@ -100,3 +110,30 @@ def test_nest_twice_then_deduplicate_and_flatten(spark, odd_tables, tmp_path):
     assert bag(wide.table, spelled) == bag(users, "last_name")
     assert "name.name.full" in rows(wide.schema_before, "path")
     assert "name__name__full" in rows(wide.schema_after, "path")
+
+
+def test_keys_of_freshly_nested_users_are_found_without_a_scan(spark, odd_tables):
+    with patch("feedwarden.operators.nested.collect_bounded", wraps=collect_bounded) as collect:
+        nest_flatten_profile(spark, odd_tables)
+    collect.assert_called_once()
+    assert collect.call_args.args[0].inputFiles() == []
+
+
+@pytest.mark.parametrize(
+    "last_names", [[], [None], ["", None], ["Oak", "Oak", None, "🌿" * 5, " e\u0301\n" * 3]]
+)
+def test_nesting_and_flattening_together_equals_flattening_the_files(spark, tmp_path, last_names):
+    people = ((1, None, name) for name in last_names)
+    users = table(spark, "id int, first_name string, last_name string", *people)
+    folder = str(tmp_path / "nested")
+    together = nest_and_flatten(users, folder).table
+    apart = flatten_files(spark, folder, LETTER_MAP).table
+    assert (together.schema, bag(together)) == (apart.schema, bag(apart))
+
+
+def test_nesting_and_flattening_refuses_too_many_keys_and_an_earlier_dataset(spark, tmp_path):
+    users = table(spark, "first_name string, last_name string", ("a", "b" * (MOST_MAP_KEYS + 1)))
+    with pytest.raises(ValueError, match=f"more than {MOST_MAP_KEYS} keys"):
+        nest_and_flatten(users, str(tmp_path / "nested"))
+    with pytest.raises(FileExistsError):
+        nest_and_flatten(users, str(tmp_path / "nested"))
