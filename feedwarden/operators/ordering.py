Shuffle runs instead of exploded metrics in metric_history

Symptom: The report wrote and read 68 MB of shuffle for an 11 MB ledger.
Evidence: 46 MB were the 1,106,161 exploded metric rows, and 10 MB were partial totals of those rows.
Fix: Partition the runs by location and block of 128 batches while their metrics are still lists, and find previous values in place. Only a series' first row in each block is shuffled again; nothing is broadcast.
Effect: at 1 GB of input CPU 328 -> 371 s, shuffle 0.89 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 201 -> 103 MB; at 6 GB of input CPU 967 -> 914 s, shuffle 5.26 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 839 -> 554 MB; with hot keys, at 1 GB of input CPU 303 -> 366 s, shuffle 0.89 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 201 -> 103 MB.

@@ -14,6 +14,9 @@ from feedwarden.workspace import materialize
 Order = Sequence[Column | str]
 
 NUMBERS_PER_BLOCK = 4096
+# Few enough that a block stays small when each of its rows is exploded into dozens.
+_NUMBERS_PER_SHORT_BLOCK = 128
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _MICROS_PER_HOUR = 3_600_000_000
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
@@ -83,10 +86,40 @@ def running(
 def with_previous(
     df: DataFrame, keys: Sequence[str], position: str, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the struct ``previous``: `position` and `carry` of the key's nearest lower row."""
-    previous = Running(F.max, F.struct(position, *carry))
-    rows = materialize(df)
-    return running(rows, keys, F.col(position), {"previous": previous}, include_current=False)
+    """Add the struct ``previous``: `position` and `carry` of the key's nearest lower row.
+
+    Rows find it within their block, which takes one shuffle, or none after `partition_by_block`.
+    Only the first row of each block is shuffled again, to get the last row of the block before.
+    Rows without a position are left out.
+    """
+    row = F.struct(position, *carry)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(position)
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = materialize(
+        df.withColumn("_block", _short_block(position))
+        .withColumns({"previous": F.max(row).over(earlier), "_last": F.max(row).over(whole)})
+        .drop("_block")
+    )
+    is_first = F.col("previous").isNull()
+    previous = {"previous": Running(F.max, F.col("_last"))}
+    firsts = running(rows.where(is_first), keys, F.col(position), previous, include_current=False)
+    return rows.where(~is_first & F.col(position).isNotNull()).unionByName(firsts).drop("_last")
+
+
+def partition_by_block(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Partition rows for a later `with_previous` over these `keys` and any further ones.
+
+    This is for rows with lists that are still to be exploded, which shuffle far smaller as lists.
+    Spark would merge partitions by that small size, so they keep the session's full count.
+    """
+    settings = df.sparkSession.conf
+    count = settings.get(_INITIAL_PARTITIONS, None) or settings.get("spark.sql.shuffle.partitions")
+    return df.repartition(int(count), *keys, _short_block(position))
+
+
+def _short_block(position: str) -> Column:
+    return F.floor(F.col(position) / _NUMBERS_PER_SHORT_BLOCK)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

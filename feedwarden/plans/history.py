@@ -5,22 +5,29 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.columns import utc_date
 from feedwarden.functions.results import failed_checks, profiled_columns, size_metric
-from feedwarden.operators.ordering import Running, running, with_previous
+from feedwarden.operators.ordering import Running, partition_by_block, running, with_previous
 from feedwarden.plans.ledger import RUN_KEY, runs
 from feedwarden.workspace import materialize
 
 METRIC_KEY = ("location", "name", "instance")
 
 
-def run_metrics(ledger: DataFrame) -> DataFrame:
-    """One row per run and metric that was computed. The 0 of a failed metric is no value."""
-    entries = runs(ledger).select(*RUN_KEY, "run_timestamp", F.inline("metrics"))
+def run_metrics(ledger: DataFrame, *, by_block: bool = False) -> DataFrame:
+    """One row per run and metric that was computed. The 0 of a failed metric is no value.
+
+    With `by_block`, a location's neighbouring runs are brought together before they are exploded.
+    """
+    latest = runs(ledger)
+    if by_block:
+        latest = partition_by_block(latest, ["location"], "new_checkpoint")
+    entries = latest.select(*RUN_KEY, "run_timestamp", F.inline("metrics"))
     return entries.where("success").drop("success")
 
 
 def metric_series(ledger: DataFrame) -> DataFrame:
     """`run_metrics`, each beside the last value that the same metric had before."""
-    return with_previous(run_metrics(ledger), METRIC_KEY, "new_checkpoint", ["value"]).selectExpr(
+    metrics = run_metrics(ledger, by_block=True)
+    return with_previous(metrics, METRIC_KEY, "new_checkpoint", ["value"]).selectExpr(
         *RUN_KEY,
         "name",
         "instance",

@@ -12,7 +12,7 @@ from feedwarden.plans.expectations import (
     forecast_sizes,
     learn_suite,
 )
-from feedwarden.plans.history import incidents
+from feedwarden.plans.history import incidents, metric_series
 from feedwarden.plans.ledger import audit
 from feedwarden.schemas import LEDGER
 from feedwarden.workspace import local_table
@@ -41,6 +41,35 @@ def files(spark, modified: dict[str, int]):
     return manifest(table(spark, columns, *entries))
 
 
+def test_previous_metric_is_the_nearest_one_that_was_computed(spark):
+    failed = {"name": "Size", "instance": "*", "success": False, "value": 0}
+    unnamed = {"location": None, "metrics": [{"success": True, "value": 8}, None]}
+    ledger = [
+        *[run(1, size=1)] * 2,
+        run(2, 20, size=9),
+        run(2, 21, size=2),
+        run(3) | {"metrics": [failed]},
+        run(127, size=None),
+        run(128, 5, size=3),
+        run(300) | {"metrics": []},
+        run(5000) | {"metrics": None},
+        run(9000, size=4),
+        run(1) | unnamed,
+        run(200) | unnamed,
+    ]
+    series = metric_series(local_table(spark, ledger, LEDGER)).orderBy("location", "new_checkpoint")
+    assert rows(series, "new_checkpoint", "value", "previous_checkpoint", "previous_value") == [
+        (1, 8, None, None),
+        (200, 8, 1, 8),
+        (1, 1, None, None),
+        (2, 2, 1, 1),
+        (127, None, 2, 2),
+        (128, 3, 127, None),
+        (9000, 4, 128, 3),
+    ]
+    assert rows(metric_series(local_table(spark, [], LEDGER))) == []
+
+
 def test_only_a_passing_run_ends_an_incident(spark):
     failing = [run(number, passed=False) for number in (2, 3, 5000, 9000)]
     superseded = run(3, second=1)

@@ -11,6 +11,7 @@ from feedwarden.operators.ordering import (
     Running,
     latest_per_key,
     number_rows,
+    partition_by_block,
     rank_newest_first,
     running,
     with_previous,
@@ -54,6 +55,20 @@ def test_previous_row_is_found_across_blocks_even_if_its_value_is_null(series):
     assert bag(actual, "k", "p", "previous.p", "previous.x") == bag(series, "k", "p", *lagged)
 
 
+def test_previous_row_with_repeated_and_missing_positions(spark):
+    records = [("a", None, 1), ("a", None, 2), *[("a", 5, 3), ("a", 9000, 4)] * 2]
+    actual = with_previous(table(spark, "k string, p int, x int", *records), ["k"], "p", ["x"])
+    expected = [(5, 5, 3), (5, None, 2), (9000, 5, 3), (9000, 9000, 4)]
+    assert bag(actual, "p", "previous.p", "previous.x") == expected
+
+
+def test_blocks_of_a_hot_key_are_spread_over_all_partitions(spark):
+    spread = partition_by_block(spark.range(20_000).withColumn("k", F.lit("hot")), ["k"], "id")
+    sizes = rows(spread.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_dense_ranks_span_hours_and_keep_ties(spark):
     df = spark.range(300).selectExpr("id % 2 AS k", "timestamp_seconds(id * id % 97 * 500) AS t")
     expected = bag(df, "k", "t", "dense_rank() OVER (PARTITION BY k ORDER BY t DESC)")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the library's behaviour at scale rests on."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -9,7 +10,7 @@ from feedwarden.plans.ledger import runs
 from feedwarden.queries import deliveries, launches, nested, profiles, raw_text, trends
 from feedwarden.queries.verifications import default_suite_rows, unique_keys_by_batch
 from feedwarden.sources.formats import read_table
-from feedwarden.workspace import session_settings
+from feedwarden.workspace import materialize, session_settings
 from tests.helpers import physical_plan
 
 
@@ -70,3 +71,15 @@ def test_no_window_holds_all_rows_of_a_location(plan_of, query):
     within_one_run = re.compile(r"location#\d+, new_checkpoint#\d+, run_timestamp")
     assert windows
     assert all("_block" in window or within_one_run.match(window) for window in windows)
+
+
+def test_metrics_find_their_predecessors_without_a_shuffle_of_all_exploded_rows(plan_of):
+    with patch("feedwarden.operators.ordering.materialize", wraps=materialize) as stored:
+        across_blocks = plan_of(trends.metric_history)
+    within_blocks = physical_plan(*stored.call_args.args).rpartition("Initial Plan")[2]
+    after_exploding, before_exploding = within_blocks.split("Generate")
+    assert "Window" in after_exploding
+    assert "Exchange" not in after_exploding
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", before_exploding)
+    shuffled = across_blocks.partition("Exchange")[2]
+    assert len(re.findall(r"Filter.*isnull\(previous", shuffled)) == shuffled.count("Scan") > 0
